@@ -1,0 +1,56 @@
+"""Keyed tables updated once per micro-batch, stored as versioned snapshots.
+
+Batch ``n`` reads the newest committed snapshot older than ``n`` and writes
+snapshot ``n``. A snapshot counts only once its ``_SUCCESS`` marker exists,
+so a batch interrupted mid-write is simply redone, and a replayed batch id
+overwrites its own snapshot with the same content. Readers never see a
+half-applied batch.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pricewright.sources.storage import list_children, path_exists
+
+VERSION_PREFIX = "batch="
+
+
+class SnapshotTable:
+    def __init__(self, spark: SparkSession, root: str, initial: Callable[[], DataFrame]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.initial = initial
+
+    def _folder(self, version: int) -> str:
+        return f"{self.root}/{VERSION_PREFIX}{version:012d}"
+
+    def committed_versions(self) -> list[int]:
+        found = []
+        for name in list_children(self.spark, self.root):
+            if name.startswith(VERSION_PREFIX):
+                version = int(name[len(VERSION_PREFIX):])
+                if path_exists(self.spark, f"{self._folder(version)}/_SUCCESS"):
+                    found.append(version)
+        return sorted(found)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The newest committed snapshot older than ``before`` (or the initial table)."""
+        versions = [v for v in self.committed_versions() if before is None or v < before]
+        if not versions:
+            return self.initial()
+        return self.spark.read.parquet(self._folder(versions[-1]))
+
+    def write(self, content: DataFrame, version: int) -> None:
+        content.write.mode("overwrite").parquet(self._folder(version))
+
+    def batch_writer(self, merge: Callable[[DataFrame, DataFrame], DataFrame]):
+        """A ``foreachBatch`` function applying ``merge(previous_state, batch)``."""
+
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            previous = self.read(before=batch_id)
+            self.write(merge(previous, batch), batch_id)
+
+        return apply
