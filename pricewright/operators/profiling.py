@@ -17,6 +17,7 @@ from pricewright.functions.names import with_name_key
 from pricewright.functions.pricing import gross_price
 from pricewright.operators.features import FEATURES, LABEL
 from pricewright.operators.pricing import distinct_clean
+from pricewright.operators.skew import broadcast_if_small
 
 # Rank accuracy of percentile_approx: the relative rank error is at most 1/accuracy.
 QUANTILE_ACCURACY = 10_000
@@ -24,6 +25,10 @@ QUANTILE_ACCURACY = 10_000
 DISTINCT_RSD = 0.005
 # Below this estimate the distinct count is recomputed exactly.
 EXACT_DISTINCT_BELOW = 10_000
+# Candidate quantile levels on each side of a target quantile.
+CANDIDATE_STEPS = 50
+# How far candidate levels reach, in multiples of the allowed tolerance.
+CANDIDATE_REACH = 5
 
 
 def _stack(pairs: list[tuple[str, list]], names: list[str]) -> str:
@@ -105,24 +110,94 @@ def zipcode_price_stats(prepared: DataFrame) -> DataFrame:
     )
 
 
-def approx_zipcode_median_price(prepared: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Per zipcode: exact sales count and an approximate median price (a sketch per zipcode)."""
-    return prepared.groupBy("zipcode").agg(
+def candidate_levels(q: float, tolerance: float, steps: int = CANDIDATE_STEPS) -> list[float]:
+    """Quantile levels spread over q +- CANDIDATE_REACH * tolerance, nearest to q first.
+
+    The reach goes beyond the tolerance because in a small group the value
+    just below a run of equal values can sit further from q than the
+    tolerance in level while still lying inside the allowed rank band.
+    """
+    reach = CANDIDATE_REACH * tolerance
+    span = [q - reach + 2 * reach * i / (2 * steps) for i in range(2 * steps + 1)]
+    return [q] + sorted((lv for lv in span if 0.0 <= lv <= 1.0 and lv != q), key=lambda lv: abs(lv - q))
+
+
+def _pick_checked(counts: list, values: list, n, low: float, high: float):
+    """The first candidate whose count at or below lies in [floor(low), ceil(high)]."""
+    lo, hi = F.floor(low), F.ceil(high)
+    choice = values[0]
+    for count, value in reversed(list(zip(counts, values))):
+        choice = F.when((count >= lo) & (count <= hi), value).otherwise(choice)
+    return choice
+
+
+def approx_zipcode_median_price(
+    prepared: DataFrame, accuracy: int = QUANTILE_ACCURACY, tolerance: float = 0.01
+) -> DataFrame:
+    """Per zipcode: exact sales count and a median price whose rank is checked.
+
+    A sketch per zipcode proposes candidate prices at quantile levels around
+    0.5; a second pass counts each zipcode's prices at or below every
+    candidate, and the first candidate whose count lies within
+    ``sales * (0.5 +- tolerance)`` is returned. Checking the counts keeps the
+    answer within its rank bound even when many sales share one price, where
+    the sketch's nearest value alone can overshoot. Both passes aggregate
+    partially, so a zipcode holding a large share of sales is not handled by
+    one task; the candidate table has one row per zipcode.
+    """
+    levels = candidate_levels(0.5, tolerance)
+    price = F.col(LABEL)
+    candidates = prepared.groupBy("zipcode").agg(
         F.count(F.lit(1)).alias("sales"),
-        F.percentile_approx(F.col(LABEL), 0.5, accuracy).alias("median_price"),
+        F.percentile_approx(price, levels, accuracy).alias("_c"),
+    )
+    with_candidates = prepared.select("zipcode", LABEL).join(broadcast_if_small(candidates), "zipcode")
+    counted = with_candidates.groupBy("zipcode", "sales", "_c").agg(
+        *[F.count(F.when(price <= F.col("_c")[i], F.lit(1))).alias(f"_n{i}") for i in range(len(levels))]
     )
+    n = F.col("sales")
+    median = _pick_checked(
+        [F.col(f"_n{i}") for i in range(len(levels))],
+        [F.col("_c")[i] for i in range(len(levels))],
+        n,
+        n * F.lit(0.5 - tolerance),
+        n * F.lit(0.5 + tolerance),
+    )
+    return counted.select("zipcode", n.alias("sales"), median.alias("median_price"))
+
 
+def approx_gross_price_quantiles(
+    products: DataFrame, quantiles=(0.5, 0.9, 0.99), accuracy: int = QUANTILE_ACCURACY, tolerance: float = 0.01
+) -> DataFrame:
+    """Quantiles of the non-NULL gross prices of distinct clean products, rank-checked.
 
-def approx_gross_price_quantiles(products: DataFrame, quantiles=(0.5, 0.9, 0.99), accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Approximate quantiles of the non-NULL gross prices of distinct clean products."""
+    One sketch proposes candidates around each quantile; their (few) values
+    are inlined into a second aggregation that counts the prices at or below
+    each, and the first candidate within ``n * (q +- tolerance)`` is kept.
+    No row is returned when there is no price.
+    """
     priced = distinct_clean(products).select(gross_price().alias("g")).where(F.col("g").isNotNull())
-    values = priced.agg(F.percentile_approx("g", list(quantiles), accuracy).alias("_v"))
-    pairs = F.arrays_zip(F.array(*[F.lit(float(q)) for q in quantiles]).alias("quantile"), F.col("_v").alias("value"))
-    return (
-        values.where(F.col("_v").isNotNull())
-        .select(F.explode(pairs).alias("_p"))
-        .select(F.col("_p.quantile").alias("quantile"), F.col("_p.value").alias("value"))
-    )
+    plan = [(q, candidate_levels(q, tolerance)) for q in quantiles]
+    flat = [lv for _, levels in plan for lv in levels]
+    proposed = priced.agg(F.percentile_approx("g", flat, accuracy), F.count(F.lit(1))).first()
+    if proposed is None or not proposed[1]:
+        return priced.sparkSession.createDataFrame([], "quantile double, value double")
+    values, total = proposed[0], proposed[1]
+    g = F.col("g")
+    counts = priced.agg(*[F.count(F.when(g <= F.lit(v), F.lit(1))).alias(f"_n{i}") for i, v in enumerate(values)])
+    rows, start = [], 0
+    for q, levels in plan:
+        idx = range(start, start + len(levels))
+        start += len(levels)
+        value = _pick_checked(
+            [F.col(f"_n{i}") for i in idx],
+            [F.lit(float(values[i])) for i in idx],
+            F.lit(total),
+            F.lit(total * (q - tolerance)),
+            F.lit(total * (q + tolerance)),
+        )
+        rows.append(F.struct(F.lit(float(q)).alias("quantile"), value.cast("double").alias("value")))
+    return counts.select(F.explode(F.array(*rows)).alias("_r")).select("_r.quantile", "_r.value")
 
 
 def name_keys(products: DataFrame) -> DataFrame:
