@@ -18,13 +18,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.operators.skew import ordered_neighbours, salted_join
+from pricewright.operators.skew import hot_keys, ordered_neighbours, salted_join
 from pricewright.session import ensure_checkpoint_dir
 
 ORDER_COLUMNS = ("updated_time", "landed_at", "price_product_unique_id", "price", "active")
 
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
+# Rows of one hot product handled by one join task.
+HOT_ROWS_PER_TASK = 1_000_000
 
 
 def record_order() -> Column:
@@ -161,13 +163,17 @@ def enriched_price_history(prices: DataFrame, products: DataFrame, hot_share: fl
 
     Records of products missing from the catalogue keep NULL attributes. The
     join salts products that hold at least ``hot_share`` of the records, so
-    a very frequent product is joined by many tasks.
+    a very frequent product is joined by many tasks. Hot products are found
+    on the feed before the dedupe (copies do not change which product is
+    hot), which costs one partial count per product and no extra shuffle of
+    whole records.
     """
     records = distinct_records(prices)
     attributes = products.select(
         "product_id", "name", "product_classification", "elasticity", "competitive_intensity"
     ).dropDuplicates(["product_id"])
-    joined = salted_join(records, attributes, "product_id", "left", share=hot_share)
+    hot = hot_keys(prices, "product_id", hot_share, HOT_ROWS_PER_TASK)
+    joined = salted_join(records, attributes, "product_id", "left", hot=hot)
     return joined.select(
         "product_id",
         "updated_time",

@@ -4,11 +4,15 @@ approximate quantiles and distinct counts, and repeated product names.
 Every summary is a grouped or global aggregation with partial (map-side)
 aggregation, so a large group (one zipcode, one name) never concentrates
 rows in one task. Approximate answers use Spark's sketch aggregates
-(``percentile_approx`` and HyperLogLog++).
+(``percentile_approx`` and theta sketches).
 """
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,10 +25,8 @@ from pricewright.operators.skew import broadcast_if_small
 
 # Rank accuracy of percentile_approx: the relative rank error is at most 1/accuracy.
 QUANTILE_ACCURACY = 10_000
-# Relative standard deviation of the HyperLogLog++ distinct count.
-DISTINCT_RSD = 0.005
-# Below this estimate the distinct count is recomputed exactly.
-EXACT_DISTINCT_BELOW = 10_000
+# Theta sketch size for distinct counts: exact below 2^16 keys, about 0.4% error above.
+THETA_LG_ENTRIES = 16
 # Candidate quantile levels on each side of a target quantile.
 CANDIDATE_STEPS = 50
 # How far candidate levels reach, in multiples of the allowed tolerance.
@@ -166,38 +168,61 @@ def approx_zipcode_median_price(
     return counted.select("zipcode", n.alias("sales"), median.alias("median_price"))
 
 
+def count_at_or_below(values: DataFrame, column: str, thresholds: list[float]) -> list[int]:
+    """How many values are at or below each threshold, from one bucketed pass.
+
+    Each value is placed by binary search among the sorted thresholds (the
+    ``Bucketizer``), and only the per-bucket counts (at most one per
+    threshold) reach the driver.
+    """
+    cuts = sorted(set(float(t) for t in thresholds))
+    # bucket k holds values in [up(cut[k-1]), up(cut[k])), so values <= cut[k] lie in buckets 0..k
+    splits = [-math.inf] + [float(np.nextafter(c, math.inf)) for c in cuts] + [math.inf]
+    bucketizer = Bucketizer(splits=splits, inputCol=column, outputCol="_bucket", handleInvalid="keep")
+    histogram = dict(
+        bucketizer.transform(values.select(F.col(column).cast("double").alias(column)))
+        .groupBy("_bucket")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .collect()
+    )
+    running, at_or_below = 0, {}
+    for k, cut in enumerate(cuts):
+        running += histogram.get(float(k), 0)
+        at_or_below[cut] = running
+    return [at_or_below[float(t)] for t in thresholds]
+
+
 def approx_gross_price_quantiles(
     products: DataFrame, quantiles=(0.5, 0.9, 0.99), accuracy: int = QUANTILE_ACCURACY, tolerance: float = 0.01
 ) -> DataFrame:
     """Quantiles of the non-NULL gross prices of distinct clean products, rank-checked.
 
-    One sketch proposes candidates around each quantile; their (few) values
-    are inlined into a second aggregation that counts the prices at or below
-    each, and the first candidate within ``n * (q +- tolerance)`` is kept.
-    No row is returned when there is no price.
+    One sketch proposes candidates around each quantile; one bucketed pass
+    counts the prices at or below every candidate, and the first candidate
+    within ``n * (q +- tolerance)`` is kept. No row is returned when there is
+    no price.
     """
+    spark = products.sparkSession
     priced = distinct_clean(products).select(gross_price().alias("g")).where(F.col("g").isNotNull())
     plan = [(q, candidate_levels(q, tolerance)) for q in quantiles]
     flat = [lv for _, levels in plan for lv in levels]
     proposed = priced.agg(F.percentile_approx("g", flat, accuracy), F.count(F.lit(1))).first()
+    schema = "quantile double, value double"
     if proposed is None or not proposed[1]:
-        return priced.sparkSession.createDataFrame([], "quantile double, value double")
-    values, total = proposed[0], proposed[1]
-    g = F.col("g")
-    counts = priced.agg(*[F.count(F.when(g <= F.lit(v), F.lit(1))).alias(f"_n{i}") for i, v in enumerate(values)])
+        return spark.createDataFrame([], schema)
+    values, total = [float(v) for v in proposed[0]], proposed[1]
+    counts = count_at_or_below(priced, "g", values)
     rows, start = [], 0
     for q, levels in plan:
-        idx = range(start, start + len(levels))
+        chosen = values[start]
+        low, high = math.floor(total * (q - tolerance)), math.ceil(total * (q + tolerance))
+        for i in range(start, start + len(levels)):
+            if low <= counts[i] <= high:
+                chosen = values[i]
+                break
         start += len(levels)
-        value = _pick_checked(
-            [F.col(f"_n{i}") for i in idx],
-            [F.lit(float(values[i])) for i in idx],
-            F.lit(total),
-            F.lit(total * (q - tolerance)),
-            F.lit(total * (q + tolerance)),
-        )
-        rows.append(F.struct(F.lit(float(q)).alias("quantile"), value.cast("double").alias("value")))
-    return counts.select(F.explode(F.array(*rows)).alias("_r")).select("_r.quantile", "_r.value")
+        rows.append((float(q), chosen))
+    return spark.createDataFrame(rows, schema)
 
 
 def name_keys(products: DataFrame) -> DataFrame:
@@ -216,15 +241,14 @@ def duplicate_product_names(products: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_names(products: DataFrame, rsd: float = DISTINCT_RSD, exact_below: int = EXACT_DISTINCT_BELOW) -> DataFrame:
-    """Estimated number of distinct name keys (HyperLogLog++).
+def approx_distinct_names(products: DataFrame, lg_entries: int = THETA_LG_ENTRIES) -> DataFrame:
+    """Estimated number of distinct name keys, from a theta sketch in one pass.
 
-    Small answers are recounted exactly: when the estimate is below
-    ``exact_below`` the distinct keys are few, so an exact distinct count is
-    cheap.
+    A theta sketch keeps every key hash until it holds ``2^lg_entries`` of
+    them, so smaller answers are exact; beyond that its relative standard
+    error is about ``2^(-lg_entries/2)`` (0.4% at the default). Sketches are
+    built per partition and merged, so no task sees all keys.
     """
-    keys = name_keys(products).select("name_key")
-    estimate = keys.agg(F.approx_count_distinct("name_key", rsd).alias("distinct_names"))
-    if estimate.first()[0] < exact_below:
-        return keys.agg(F.count_distinct("name_key").cast("long").alias("distinct_names"))
-    return estimate.select(F.col("distinct_names").cast("long"))
+    keys = name_keys(products)
+    sketch = keys.agg(F.theta_sketch_agg("name_key", lg_entries).alias("_s"))
+    return sketch.select(F.theta_sketch_estimate("_s").cast("long").alias("distinct_names"))

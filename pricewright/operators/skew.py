@@ -42,16 +42,19 @@ def salted_join(
     how: str = "inner",
     share: float = 0.01,
     rows_per_task: int = 1_000_000,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join on ``key`` that splits keys holding at least ``share`` of ``left``.
 
     ``how`` is 'inner' or 'left'. Rows of a hot key are spread by a hash of
     the whole row over ``ceil(rows / rows_per_task)`` salts; the right side's
     rows for that key are repeated once per salt. Other keys join as usual.
+    ``hot`` may give the hot keys (``key``, ``_salts``) when they are cheaper
+    to find elsewhere, for example on the input before a dedupe.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports 'inner' and 'left' joins")
-    hot = F.broadcast(hot_keys(left, key, share, rows_per_task))
+    hot = F.broadcast(hot if hot is not None else hot_keys(left, key, share, rows_per_task))
     left_cols = [F.col(c) for c in left.columns]
     salted_left = left.join(hot, key, "left").withColumn(
         "_salt",

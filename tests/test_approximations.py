@@ -72,8 +72,9 @@ def test_distinct_names_estimate(spark, data_dir, scale):
     products = read_table(spark, os.path.join(data_dir, scale), "products")
     exact = len(_exact_keys(r.name for r in products.select("name").collect()))
     assert profiling.approx_distinct_names(products).first()[0] == exact
-    sketched = profiling.approx_distinct_names(products, exact_below=0).first()[0]
-    assert abs(sketched - exact) <= 0.02 * exact
+    # a sketch far smaller than the key count estimates instead of counting
+    sketched = profiling.approx_distinct_names(products, lg_entries=10).first()[0]
+    assert abs(sketched - exact) <= 0.1 * exact
 
 
 def test_name_keys_ignore_case_padding_and_unicode_form(spark):

@@ -1,6 +1,7 @@
 """Hand-written validation and pricing cases, and the laws that tie the outputs together."""
 
 import math
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -137,6 +138,6 @@ def test_every_distinct_row_lands_in_exactly_one_output(spark, rows):
     assert not clean_rows & set(rejected_rows)
     assert clean_rows | set(rejected_rows) == {tuple(r) for r in df.collect()}
     # with unique rows the set-algebra form gives the same clean rows
-    assert sorted(map(tuple, validation.subtract_rows(df.distinct()).collect())) == sorted(
+    assert Counter(map(tuple, validation.subtract_rows(df.distinct()).collect())) == Counter(
         map(tuple, validation.clean_products(df.distinct()).collect())
     )
