@@ -21,12 +21,14 @@ from pricewright.functions.names import with_name_key
 from pricewright.functions.pricing import gross_price
 from pricewright.operators.features import FEATURES, LABEL
 from pricewright.operators.pricing import distinct_clean
-from pricewright.operators.skew import broadcast_if_small
+from pricewright.operators.skew import salted_join
 
 # Rank accuracy of percentile_approx: the relative rank error is at most 1/accuracy.
 QUANTILE_ACCURACY = 10_000
 # Theta sketch size for distinct counts: exact below 2^16 keys, about 0.4% error above.
 THETA_LG_ENTRIES = 16
+# Largest per-group table that is broadcast (checked by counting it first).
+BROADCAST_GROUPS = 100_000
 # Candidate quantile levels on each side of a target quantile.
 CANDIDATE_STEPS = 50
 # How far candidate levels reach, in multiples of the allowed tolerance.
@@ -145,7 +147,8 @@ def approx_zipcode_median_price(
     answer within its rank bound even when many sales share one price, where
     the sketch's nearest value alone can overshoot. Both passes aggregate
     partially, so a zipcode holding a large share of sales is not handled by
-    one task; the candidate table has one row per zipcode.
+    one task. The candidate table has one row per zipcode: it is broadcast
+    when its counted size allows, otherwise joined with hot zipcodes salted.
     """
     levels = candidate_levels(0.5, tolerance)
     price = F.col(LABEL)
@@ -153,7 +156,11 @@ def approx_zipcode_median_price(
         F.count(F.lit(1)).alias("sales"),
         F.percentile_approx(price, levels, accuracy).alias("_c"),
     )
-    with_candidates = prepared.select("zipcode", LABEL).join(broadcast_if_small(candidates), "zipcode")
+    rows = prepared.select("zipcode", LABEL)
+    if candidates.count() <= BROADCAST_GROUPS:
+        with_candidates = rows.join(F.broadcast(candidates), "zipcode")
+    else:
+        with_candidates = salted_join(rows, candidates, "zipcode", "inner")
     counted = with_candidates.groupBy("zipcode", "sales", "_c").agg(
         *[F.count(F.when(price <= F.col("_c")[i], F.lit(1))).alias(f"_n{i}") for i in range(len(levels))]
     )

@@ -65,3 +65,31 @@ def test_index_upserts_by_id_and_deletes(spark, tmp_dir):
     assert docs == {2: 7.0}
     actions = [r.value for r in bulk_actions(index.documents(), "id").collect()]
     assert actions[0] == '{"index":{"_id":"2"}}'
+
+
+def test_landing_an_empty_catalogue(spark, tmp_dir):
+    from pricewright.plans.file_queries import land_catalogue
+    from pricewright.schemas import INGESTED_PRODUCT, LANDED_PRODUCT
+
+    empty = spark.createDataFrame([], LANDED_PRODUCT)
+    path = os.path.join(tmp_dir, "landing")
+    land_catalogue(empty, path, num_ranges=3)
+    assert read_avro(spark, path, INGESTED_PRODUCT).count() == 0
+
+
+def test_landing_does_not_depend_on_the_number_of_ranges(spark, tmp_dir):
+    from collections import Counter
+
+    from pricewright.plans.file_queries import land_catalogue
+
+    rows = [product(i % 7, f"n{i}", start_date=dt.datetime(2021, 1, 1, 0, 0, 0, 1000 * i)) for i in range(40)]
+    rows.append(product(99, "none", start_date=None))
+    df = products_df(spark, rows)
+    bags = []
+    for ranges in (1, 5):
+        path = os.path.join(tmp_dir, f"landing-{ranges}")
+        land_catalogue(df, path, num_ranges=ranges)
+        bags.append(Counter(tuple(r) for r in read_avro(spark, path).collect()))
+    assert bags[0] == bags[1]
+    ms = {r.name: r.start_date_ms for r in read_avro(spark, os.path.join(tmp_dir, "landing-1")).collect()}
+    assert ms["none"] is None and ms["n3"] == int(dt.datetime(2021, 1, 1, tzinfo=dt.timezone.utc).timestamp() * 1000) + 3
