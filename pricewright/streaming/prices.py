@@ -8,10 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pricewright.operators.price_history import record_order
 from pricewright.streaming.common import with_trigger
-from pricewright.streaming.snapshots import SnapshotTable
+from pricewright.streaming.merge_log import MergeLog
 
 
-def empty_current_state(spark: SparkSession) -> DataFrame:
+def empty_versions(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(
         [],
         "product_id bigint, _r struct<updated_time:timestamp,landed_at:timestamp,"
@@ -19,24 +19,22 @@ def empty_current_state(spark: SparkSession) -> DataFrame:
     )
 
 
-def merge_price_batch(state: DataFrame, batch: DataFrame) -> DataFrame:
-    """Keep, per product, the later of the held record and the batch's latest record.
+def latest_in_batch(batch: DataFrame) -> DataFrame:
+    """Each product's last record of the batch in record order (a partial aggregation)."""
+    return batch.groupBy("product_id").agg(F.max(record_order()).alias("_r"))
 
-    The comparison uses record order, so a record landing late with an older
-    effective time never replaces a newer one, and a repeated record changes
-    nothing.
+
+def resolve_latest(versions: DataFrame) -> DataFrame:
+    """The later record per product across batches.
+
+    Record order decides, so a record landing late with an older effective
+    time never replaces a newer one, and a repeated record changes nothing.
     """
-    latest = batch.groupBy("product_id").agg(F.max(record_order()).alias("_r"))
-    s, b = state.alias("s"), latest.alias("b")
-    joined = s.join(b, F.col("s.product_id") == F.col("b.product_id"), "full_outer")
-    return joined.select(
-        F.coalesce(F.col("b.product_id"), F.col("s.product_id")).alias("product_id"),
-        F.greatest(F.col("s._r"), F.col("b._r")).alias("_r"),
-    )
+    return versions.groupBy("product_id").agg(F.max("_r").alias("_r"))
 
 
-def current_from_state(state: DataFrame) -> DataFrame:
-    return state.select(
+def current_from_versions(resolved: DataFrame) -> DataFrame:
+    return resolved.select(
         "product_id",
         F.col("_r.price").alias("price"),
         F.col("_r.updated_time").alias("updated_time"),
@@ -45,12 +43,17 @@ def current_from_state(state: DataFrame) -> DataFrame:
     )
 
 
-def current_price_table(spark: SparkSession, table_root: str) -> SnapshotTable:
-    return SnapshotTable(spark, table_root, lambda: empty_current_state(spark))
+def current_price_log(spark: SparkSession, root: str) -> MergeLog:
+    return MergeLog(spark, root, lambda: empty_versions(spark), resolve_latest)
+
+
+def current_prices(log: MergeLog) -> DataFrame:
+    return current_from_versions(log.current())
 
 
-def start_current_prices(price_stream: DataFrame, table: SnapshotTable, checkpoint: str, once: bool = True) -> StreamingQuery:
-    writer = price_stream.writeStream.foreachBatch(table.batch_writer(merge_price_batch)).option(
+def start_current_prices(price_stream: DataFrame, log: MergeLog, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Each batch writes its latest record per product; the log keeps the later one."""
+    writer = price_stream.writeStream.foreachBatch(log.batch_writer(latest_in_batch)).option(
         "checkpointLocation", checkpoint
     )
     return with_trigger(writer, once).start()

@@ -23,10 +23,10 @@ from pricewright.schemas import PRODUCT_CHANGE
 def streaming_merge_product_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the change feed as a stream to the starting catalogue; return the final catalogue."""
     root = scratch_path(spark, "stream-catalogue")
-    table = catalogue.catalogue_table(spark, f"{root}/table", lambda: read_table(spark, tables_dir, "products"))
+    log = catalogue.catalogue_log(spark, f"{root}/table", lambda: read_table(spark, tables_dir, "products"))
     feed = file_stream(spark, stream_glob(tables_dir, "product_changes"), PRODUCT_CHANGE)
-    finish(catalogue.start_catalogue_merge(feed, table, f"{root}/checkpoint"))
-    return catalogue.catalogue_from_state(table.read())
+    finish(catalogue.start_catalogue_merge(feed, log, f"{root}/checkpoint"))
+    return catalogue.current_catalogue(log)
 
 
 def streaming_validate_products(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,10 +54,10 @@ def streaming_price_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streaming_current_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Maintain each product's current price from the price feed; return the final table."""
     root = scratch_path(spark, "stream-current-prices")
-    table = prices.current_price_table(spark, f"{root}/table")
+    log = prices.current_price_log(spark, f"{root}/table")
     feed = file_stream(spark, stream_glob(tables_dir, "prices"), PRICE)
-    finish(prices.start_current_prices(feed, table, f"{root}/checkpoint"))
-    return prices.current_from_state(table.read())
+    finish(prices.start_current_prices(feed, log, f"{root}/checkpoint"))
+    return prices.current_prices(log)
 
 
 def streaming_dedupe_price_events(spark: SparkSession, tables_dir: str) -> DataFrame:
