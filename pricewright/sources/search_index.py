@@ -1,11 +1,13 @@
-"""A keyed document index with upsert and delete, stored as versioned snapshots.
+"""A keyed document index with upsert and delete.
 
 Documents are keyed by an id column, so publishing the same product twice
-replaces its document instead of adding a copy. Each change (upsert or
-delete) writes a complete new snapshot folder next to the previous ones and
-never touches the folder being read, so a failed publish leaves the last
-committed snapshot current. A snapshot counts once its ``_SUCCESS`` marker
-is written.
+replaces its document instead of adding a copy. Each publish appends one
+delta holding its upserted documents and delete markers, tagged with the
+publish's sequence number; the index content is the newest version of every
+id that is not deleted (merge on read, see
+:class:`pricewright.sources.merge_log.MergeLog`). A publish therefore
+costs in proportion to what it publishes, never to the size of the index,
+and ``compact`` folds the history into a new base.
 
 ``bulk_actions`` renders documents as newline-delimited bulk actions
 (``{"index": {"_id": ...}}`` followed by the document) for loading into an
@@ -16,65 +18,95 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from pricewright.sources.storage import list_children, path_exists
-
-SNAPSHOT_PREFIX = "snapshot="
+from pricewright.sources.merge_log import MergeLog
 
 
 class DocumentIndex:
     def __init__(self, spark: SparkSession, root: str, schema: StructType, id_column: str):
         self.spark = spark
-        self.root = root.rstrip("/")
         self.schema = schema
         self.id_column = id_column
-
-    def _versions(self) -> list[int]:
-        versions = []
-        for name in list_children(self.spark, self.root):
-            if name.startswith(SNAPSHOT_PREFIX):
-                number = int(name[len(SNAPSHOT_PREFIX):])
-                if path_exists(self.spark, f"{self._folder(number)}/_SUCCESS"):
-                    versions.append(number)
-        return sorted(versions)
-
-    def _folder(self, version: int) -> str:
-        return f"{self.root}/{SNAPSHOT_PREFIX}{version:08d}"
+        self.fields = [f.name for f in schema.fields if f.name != id_column]
+        version_type = StructType(
+            [StructField("_seq", LongType()), StructField("_deleted", BooleanType())]
+            + [f for f in schema.fields if f.name != id_column]
+        )
+        id_type = schema[id_column].dataType
+        empty_schema = StructType([StructField(id_column, id_type), StructField("_v", version_type)])
+        self.log = MergeLog(spark, root, lambda: spark.createDataFrame([], empty_schema), self._resolve)
+
+    def _resolve(self, versions: DataFrame) -> DataFrame:
+        return versions.groupBy(self.id_column).agg(F.max("_v").alias("_v"))
 
     def documents(self) -> DataFrame:
-        """The documents of the latest committed snapshot (empty before the first publish)."""
-        versions = self._versions()
-        if not versions:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._folder(versions[-1]))
-
-    def _commit(self, content: DataFrame) -> None:
-        versions = self._versions()
-        following = (versions[-1] + 1) if versions else 1
-        content.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self._folder(following))
+        """The documents currently in the index."""
+        resolved = self.log.current()
+        return resolved.where(~F.col("_v._deleted")).select(
+            self.id_column, *[F.col(f"_v.{c}").alias(c) for c in self.fields]
+        )
+
+    def _next_sequence(self) -> int:
+        batches = self.log.delta_batches()
+        return (batches[-1] + 1) if batches else 0
+
+    def apply(self, upserts: DataFrame | None = None, deletes: DataFrame | None = None) -> None:
+        """Replace documents by id and remove deleted ids, as one publish.
+
+        When one publish holds several documents for an id, the greatest
+        (field by field) is kept, so the outcome does not depend on row
+        order.
+        """
+        seq = self._next_sequence()
+        key = self.id_column
+        parts = []
+        if upserts is not None:
+            docs = upserts.select(*self.schema.fieldNames()).where(F.col(key).isNotNull())
+            parts.append(
+                docs.select(
+                    key,
+                    F.struct(
+                        F.lit(seq).cast("long").alias("_seq"),
+                        F.lit(False).alias("_deleted"),
+                        *[F.col(c) for c in self.fields],
+                    ).alias("_v"),
+                )
+            )
+        if deletes is not None:
+            gone = deletes.select(F.col(deletes.columns[0]).cast(self.schema[key].dataType).alias(key))
+            parts.append(
+                gone.where(F.col(key).isNotNull()).select(
+                    key,
+                    F.struct(
+                        F.lit(seq).cast("long").alias("_seq"),
+                        F.lit(True).alias("_deleted"),
+                        *[F.lit(None).cast(self.schema[c].dataType).alias(c) for c in self.fields],
+                    ).alias("_v"),
+                )
+            )
+        if not parts:
+            return
+        delta = parts[0]
+        for p in parts[1:]:
+            delta = delta.unionByName(p)
+        # an id both upserted and deleted in one publish ends deleted
+        self.log.write_delta(self._resolve_publish(delta), seq)
+
+    def _resolve_publish(self, delta: DataFrame) -> DataFrame:
+        deleted_first = F.struct(F.col("_v._deleted").alias("_d"), F.col("_v").alias("_v"))
+        return delta.groupBy(self.id_column).agg(F.max(deleted_first).alias("_p")).select(
+            self.id_column, F.col("_p._v").alias("_v")
+        )
 
     def upsert(self, docs: DataFrame) -> None:
-        """Insert or replace documents by id; one document per id is kept."""
-        key = self.id_column
-        incoming = docs.select(*self.schema.fieldNames()).where(F.col(key).isNotNull()).dropDuplicates([key])
-        kept = self.documents().join(incoming.select(key), key, "left_anti")
-        self._commit(kept.unionByName(incoming))
+        self.apply(upserts=docs)
 
     def delete(self, ids: DataFrame) -> None:
-        """Remove the documents whose id is in ``ids`` (a one-column frame)."""
-        key = self.id_column
-        gone = ids.select(F.col(ids.columns[0]).alias(key)).distinct()
-        self._commit(self.documents().join(gone, key, "left_anti"))
+        self.apply(deletes=ids)
 
-    def apply(self, upserts: DataFrame, deletes: DataFrame) -> None:
-        """Replace changed documents and remove deleted ones in one new snapshot."""
-        key = self.id_column
-        incoming = upserts.select(*self.schema.fieldNames()).where(F.col(key).isNotNull()).dropDuplicates([key])
-        gone = deletes.select(F.col(deletes.columns[0]).alias(key))
-        touched = incoming.select(key).unionByName(gone).distinct()
-        kept = self.documents().join(touched, key, "left_anti")
-        self._commit(kept.unionByName(incoming))
+    def compact(self) -> None:
+        self.log.compact()
 
 
 def bulk_actions(docs: DataFrame, id_column: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pricewright.operators.price_history import record_order
 from pricewright.streaming.common import with_trigger
-from pricewright.streaming.merge_log import MergeLog
+from pricewright.sources.merge_log import MergeLog
 
 
 def empty_versions(spark: SparkSession) -> DataFrame:

@@ -65,6 +65,9 @@ def test_index_upserts_by_id_and_deletes(spark, tmp_dir):
     assert docs == {2: 7.0}
     actions = [r.value for r in bulk_actions(index.documents(), "id").collect()]
     assert actions[0] == '{"index":{"_id":"2"}}'
+    index.compact()
+    index.upsert(raw_documents(products_df(spark, [product(3, "c", cost="1")])))
+    assert {r.id: r.cost for r in index.documents().collect()} == {2: 7.0, 3: 1.0}
 
 
 def test_landing_an_empty_catalogue(spark, tmp_dir):
