@@ -112,6 +112,34 @@ def validation_summary(df: DataFrame) -> DataFrame:
     )
 
 
+def validation_by_segment(df: DataFrame, segment: str = "product_classification") -> DataFrame:
+    """Validation outcome counts per segment (labels trimmed and lower-cased; NULL is a segment).
+
+    Like ``validation_summary`` but broken down by a category column, to see
+    where rejected rows come from. Rows are collapsed to distinct rows with
+    copy counts first, so repeated rows never travel.
+    """
+    label = F.lower(F.regexp_replace(F.col(segment), r"^\s+|\s+$", ""))
+    counted = count_copies(df, "_n").select(
+        label.alias(segment),
+        "_n",
+        bad_name_flag().alias("_bn"),
+        bad_discount_flag().alias("_bd"),
+    )
+    n, bn, bd = F.col("_n"), F.col("_bn"), F.col("_bd")
+
+    def total(cond):
+        return F.coalesce(F.sum(F.when(cond, n).otherwise(F.lit(0))), F.lit(0)).cast("long")
+
+    return counted.groupBy(segment).agg(
+        F.sum(n).cast("long").alias("input_rows"),
+        total(~(bn | bd)).alias("clean_rows"),
+        F.count(F.when(bn | bd, F.lit(1))).cast("long").alias("rejected_rows"),
+        total(bn).alias("invalid_name_rows"),
+        total(bd).alias("invalid_discount_rows"),
+    )
+
+
 __all__ = [
     "CLEAN",
     "REJECTED",
@@ -126,5 +154,6 @@ __all__ = [
     "rule_violations",
     "subtract_rows",
     "validate",
+    "validation_by_segment",
     "validation_summary",
 ]

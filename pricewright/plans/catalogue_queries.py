@@ -83,6 +83,11 @@ def validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validation.validation_summary(products(spark, tables_dir))
 
 
+def validation_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean and rejected row counts per product classification."""
+    return validation.validation_by_segment(products(spark, tables_dir))
+
+
 def rejection_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct rejected rows with their rule flags, written to a quarantine folder."""
     reasons = validation.rejection_reasons(products(spark, tables_dir))

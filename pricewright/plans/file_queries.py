@@ -19,7 +19,7 @@ from pricewright.schemas import INGESTED_PRODUCT, LANDED_PRODUCT, PRICED_DOCUMEN
 from pricewright.session import scratch_path
 from pricewright.sources.catalog import declare_avro_table, declare_csv_table, declare_table, insert_overwrite
 from pricewright.sources.formats import read_avro, write_avro
-from pricewright.sources.search_index import DocumentIndex
+from pricewright.sources.search_index import DocumentIndex, bulk_entries
 from pricewright.sources.storage import check_destinations
 from pricewright.sources.tables import read_table
 
@@ -112,6 +112,23 @@ def publish_raw_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return index.documents()
 
 
+def publish_bulk_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bulk-load payload of the product index: one action and document per product id.
+
+    Publishes the landed catalogue to the index (as publish_raw_products
+    does), then renders the index content as bulk entries and writes them as
+    text, ready for a search engine's bulk endpoint.
+    """
+    index_root = f"{scratch_path(spark, 'search-index')}/raw"
+    landed = declare_avro_table(spark, _table_name("product_landed"), RAW_TABLE_COLUMNS, _landed_avro(spark, tables_dir))
+    index = DocumentIndex(spark, index_root, RAW_DOCUMENT, "id")
+    index.upsert(raw_documents(landed))
+    entries = bulk_entries(index.documents(), "id")
+    out = f"{scratch_path(spark, 'bulk')}/products"
+    entries.select("entry").write.text(out)
+    return entries
+
+
 def publish_price_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the written price list to the search index, keyed by product id."""
     table = external_price_table(spark, tables_dir)
@@ -128,6 +145,7 @@ __all__ = [
     "ingest_products",
     "land_catalogue",
     "price_list_csv",
+    "publish_bulk_entries",
     "publish_price_list",
     "publish_raw_products",
     "table_copy",

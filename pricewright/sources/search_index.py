@@ -109,6 +109,18 @@ class DocumentIndex:
         self.log.compact()
 
 
+def bulk_entries(docs: DataFrame, id_column: str) -> DataFrame:
+    """One bulk entry per document: the index action line and the document line.
+
+    Keeping both lines in one row means a text file of entries is a valid
+    bulk body whatever order the rows are written in. NULL fields are left
+    out of the document.
+    """
+    action = F.to_json(F.struct(F.struct(F.col(id_column).cast("string").alias("_id")).alias("index")))
+    source = F.to_json(F.struct(*[F.col(c) for c in docs.columns]))
+    return docs.select(F.col(id_column), F.concat_ws("\n", action, source).alias("entry"))
+
+
 def bulk_actions(docs: DataFrame, id_column: str) -> DataFrame:
     """Two lines per document, an index action carrying the id and the document itself."""
     action = F.to_json(F.struct(F.struct(F.col(id_column).cast("string").alias("_id")).alias("index")))

@@ -96,3 +96,20 @@ def test_landing_does_not_depend_on_the_number_of_ranges(spark, tmp_dir):
     assert bags[0] == bags[1]
     ms = {r.name: r.start_date_ms for r in read_avro(spark, os.path.join(tmp_dir, "landing-1")).collect()}
     assert ms["none"] is None and ms["n3"] == int(dt.datetime(2021, 1, 1, tzinfo=dt.timezone.utc).timestamp() * 1000) + 3
+
+
+def test_bulk_entries_round_trip_to_documents(spark, tmp_dir):
+    import json
+
+    from pricewright.sources.search_index import bulk_entries
+
+    df = products_df(spark, [product(1, "a, \"b\"", cost="5", markup="x"), product(2, "c", cost="1e2", markup="2")])
+    docs = raw_documents(df)
+    entries = {r.id: r.entry for r in bulk_entries(docs, "id").collect()}
+    for doc in docs.collect():
+        action, source = entries[doc.id].split("\n")
+        assert json.loads(action) == {"index": {"_id": str(doc.id)}}
+        parsed = json.loads(source)
+        assert parsed["id"] == doc.id and parsed["description"] == doc.description
+        assert parsed.get("markup") == (None if doc.markup is None else doc.markup)
+        assert abs(parsed["cost"] - doc.cost) < 1e-3
