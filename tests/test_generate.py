@@ -77,3 +77,21 @@ def test_seeding_twice_fails_on_the_key(spark, data_dir, tmp_dir):
     else:
         raise AssertionError("a second load with the same keys must fail")
     assert spark.table("seedtest_product").count() == products.count()
+
+
+def test_generated_catalogue_validates_to_four_rejected(spark, tmp_dir):
+    """1,000 listed names give 1,004 products: the 4 blank ones are rejected, 1,000 are priced."""
+    from pricewright.operators import pricing, validation
+
+    # made-up product names for the test, padded like a word list, some with commas
+    names = [f"{'Tea' if i % 3 else 'Soup, hot'} - Blend {i}".ljust(38) for i in range(1000)]
+    lines = spark.createDataFrame([(i, "product", n) for i, n in enumerate(names)], "line_id long, list_name string, line string")
+    products = generate.generate_products(lines, seed=11)
+    landed = products.select(
+        *[F.col(c).cast("string").alias(c) if t.startswith("decimal") else F.col(c) for c, t in products.dtypes]
+    )
+    clean, rejected = validation.validate(landed)
+    assert landed.count() == 1004
+    assert rejected.count() == 4
+    assert clean.count() == 1000
+    assert pricing.price_list(clean).where(F.col("gross_price").isNotNull()).count() == 1000
