@@ -91,10 +91,12 @@ def hourly_stats(price_stream: DataFrame, lateness: str = "1 day") -> DataFrame:
 
     An hour is closed, and emitted once, when the watermark (the newest
     effective time seen minus ``lateness``) passes its end; records arriving
-    for an already closed hour are not counted.
+    for an already closed hour are not counted. Repeated deliveries of a
+    record within the lateness allowance count once.
     """
     windowed = (
         price_stream.withWatermark("updated_time", lateness)
+        .dropDuplicatesWithinWatermark()
         .groupBy(F.window("updated_time", "1 hour").alias("hour"))
         .agg(F.count(F.lit(1)).alias("updates"), F.avg(F.col("price").cast("double")).alias("avg_price"))
     )
