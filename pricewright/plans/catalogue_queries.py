@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewright.functions.measures import measure_as_decimal, MEASURE_COLUMNS
+from pricewright.functions.measures import MEASURE_COLUMNS, measure_as_decimal
 from pricewright.operators import pricing, profiling, validation
 from pricewright.plans.catalogue_jobs import validate_and_price as run_validate_and_price
 from pricewright.plans.catalogue_jobs import write_price_list, write_validated

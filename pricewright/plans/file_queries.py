@@ -3,6 +3,8 @@ CSV round trips, external tables, the publish-table copy and search documents.""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from pricewright.operators.publish import (
     raw_documents,
 )
 from pricewright.plans.catalogue_jobs import validate_and_price
-from pricewright.schemas import INGESTED_PRODUCT, LANDED_PRODUCT, PRICED_DOCUMENT, RAW_DOCUMENT
+from pricewright.schemas import INGESTED_PRODUCT, PRICED_DOCUMENT, RAW_DOCUMENT
 from pricewright.session import scratch_path
 from pricewright.sources.catalog import declare_avro_table, declare_csv_table, declare_table, insert_overwrite
 from pricewright.sources.formats import read_avro, write_avro
@@ -28,8 +30,6 @@ IMPORT_RANGES = 4
 
 
 def _table_name(prefix: str) -> str:
-    import uuid
-
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
 
 
@@ -138,7 +138,6 @@ def publish_price_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 __all__ = [
-    "LANDED_PRODUCT",
     "avro_roundtrip",
     "external_avro_table",
     "external_price_table",

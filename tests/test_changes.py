@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import Row
 
 from helpers import product, products_df
 from pricewright.operators import changes
