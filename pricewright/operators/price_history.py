@@ -107,6 +107,11 @@ def price_change_deltas(prices: DataFrame) -> DataFrame:
     )
 
 
+def exact_mean(price: Column) -> Column:
+    """Mean of a decimal column: an exact decimal sum, rounded once to double, divided by the count."""
+    return F.sum(price).cast("double") / F.count(price)
+
+
 def price_volatility(prices: DataFrame) -> DataFrame:
     """Per product: distinct records, priced records and the spread of prices."""
     records = distinct_records(prices)
@@ -116,7 +121,7 @@ def price_volatility(prices: DataFrame) -> DataFrame:
         F.count(price).alias("priced"),
         F.min(price).alias("min_price"),
         F.max(price).alias("max_price"),
-        F.avg(price.cast("double")).alias("avg_price"),
+        exact_mean(price).alias("avg_price"),
         F.stddev_samp(price.cast("double")).alias("stddev_price"),
     )
 
@@ -134,7 +139,7 @@ def daily_price_activity(prices: DataFrame) -> DataFrame:
     return records.groupBy("day").agg(
         F.count(F.lit(1)).alias("updates"),
         F.count_distinct("product_id").alias("products"),
-        F.avg(F.col("price").cast("double")).alias("avg_price"),
+        exact_mean(F.col("price")).alias("avg_price"),
     )
 
 

@@ -4,7 +4,7 @@ SELECT product_id,
        CAST(count(price) AS BIGINT) AS priced,
        min(price) AS min_price,
        max(price) AS max_price,
-       avg(CAST(price AS DOUBLE)) AS avg_price,
+       CAST(sum(price) AS DOUBLE) / count(price) AS avg_price,
        stddev_samp(CAST(price AS DOUBLE)) AS stddev_price
 FROM (SELECT DISTINCT * FROM prices) p
 GROUP BY product_id

@@ -50,7 +50,7 @@ def same_value(a, b, rel=1e-9) -> bool:
         if isinstance(a, (int, float)) and isinstance(b, (int, float)):
             if math.isnan(a) or math.isnan(b):
                 return math.isnan(a) and math.isnan(b)
-            return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
+            return a == b if rel == 0 else math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(same_value(x, y, rel) for x, y in zip(a, b))
     return a == b
