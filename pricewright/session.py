@@ -39,8 +39,10 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job-owned intermediate data.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). If
-    neither is set, a fresh local folder is created and registered as the
-    checkpoint folder; that only suits a single-machine session.
+    neither is set and the session runs in local mode, a fresh local folder
+    is created and registered as the checkpoint folder. On a cluster a
+    machine-local folder would not be visible to other executors, so an unset
+    folder is an error there.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
@@ -51,6 +53,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on a shared file system")
     local = tempfile.mkdtemp(prefix="pricewright-")
     sc.setCheckpointDir(local)
     return local
