@@ -13,6 +13,7 @@ import math
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from pricewright.functions.pricing import gross_price
 from pricewright.operators.features import FEATURES, LABEL
 from pricewright.operators.pricing import distinct_clean
 from pricewright.operators.skew import salted_join
+from pricewright.session import ensure_checkpoint_dir
 
 # Rank accuracy of percentile_approx: the relative rank error is at most 1/accuracy.
 QUANTILE_ACCURACY = 10_000
@@ -152,6 +154,9 @@ def approx_zipcode_median_price(
     """
     levels = candidate_levels(0.5, tolerance)
     price = F.col(LABEL)
+    ensure_checkpoint_dir(prepared.sparkSession)
+    # the sales are read twice (sketch, then counts); keep just the two columns needed
+    prepared = prepared.select("zipcode", LABEL).checkpoint()
     candidates = prepared.groupBy("zipcode").agg(
         F.count(F.lit(1)).alias("sales"),
         F.percentile_approx(price, levels, accuracy).alias("_c"),
@@ -211,14 +216,19 @@ def approx_gross_price_quantiles(
     """
     spark = products.sparkSession
     priced = distinct_clean(products).select(gross_price().alias("g")).where(F.col("g").isNotNull())
-    plan = [(q, candidate_levels(q, tolerance)) for q in quantiles]
-    flat = [lv for _, levels in plan for lv in levels]
-    proposed = priced.agg(F.percentile_approx("g", flat, accuracy), F.count(F.lit(1))).first()
-    schema = "quantile double, value double"
-    if proposed is None or not proposed[1]:
-        return spark.createDataFrame([], schema)
-    values, total = [float(v) for v in proposed[0]], proposed[1]
-    counts = count_at_or_below(priced, "g", values)
+    # both passes read the one-column prices; keep them instead of re-parsing the catalogue
+    priced = priced.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        plan = [(q, candidate_levels(q, tolerance)) for q in quantiles]
+        flat = [lv for _, levels in plan for lv in levels]
+        proposed = priced.agg(F.percentile_approx("g", flat, accuracy), F.count(F.lit(1))).first()
+        schema = "quantile double, value double"
+        if proposed is None or not proposed[1]:
+            return spark.createDataFrame([], schema)
+        values, total = [float(v) for v in proposed[0]], proposed[1]
+        counts = count_at_or_below(priced, "g", values)
+    finally:
+        priced.unpersist()
     rows, start = [], 0
     for q, levels in plan:
         chosen = values[start]

@@ -11,7 +11,7 @@ from pricewright.operators import changes
 from pricewright.operators.publish import raw_documents
 from pricewright.plans.catalogue_jobs import validate_and_price
 from pricewright.schemas import RAW_DOCUMENT
-from pricewright.session import scratch_path
+from pricewright.session import ensure_checkpoint_dir, scratch_path
 from pricewright.sources.search_index import DocumentIndex
 from pricewright.sources.tables import read_table
 
@@ -40,11 +40,15 @@ def catalogue_as_of(spark: SparkSession, tables_dir: str, as_of: dt.datetime = D
 
 
 def price_current_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validate and price the current catalogue, writing clean, rejected and price-list outputs."""
+    """Validate and price the current catalogue, writing clean, rejected and price-list outputs.
+
+    The merged catalogue feeds three writes, so it is checkpointed once
+    rather than merged three times.
+    """
     out = scratch_path(spark, "current-catalogue")
-    return validate_and_price(
-        current_catalogue(spark, tables_dir), f"{out}/clean", f"{out}/rejected", f"{out}/price-list"
-    )
+    ensure_checkpoint_dir(spark)
+    current = current_catalogue(spark, tables_dir).checkpoint()
+    return validate_and_price(current, f"{out}/clean", f"{out}/rejected", f"{out}/price-list")
 
 
 def index_changes(index: DocumentIndex, products: DataFrame, feed: DataFrame) -> None:
