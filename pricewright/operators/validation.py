@@ -4,8 +4,8 @@
 input (one scan, no shuffle, every copy kept) and rejected rows are the
 distinct rows that break a rule. The set-algebra forms (``rule_violations``,
 ``rejected_products``, ``subtract_rows``) express the same rules as union,
-distinct and bag difference; ``subtract_rows`` keeps the original job's
-behaviour of removing one copy per rejected row.
+distinct and bag difference; ``subtract_rows`` is the plain bag difference,
+which removes only one copy of each rejected row.
 """
 
 from __future__ import annotations

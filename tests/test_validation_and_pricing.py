@@ -62,7 +62,7 @@ def test_three_copies_of_rejected_row(spark):
     clean, rejected = validation.validate(df)
     assert clean.count() == 2
     assert rejected.count() == 1
-    # the original bag difference keeps two of the three copies
+    # the plain bag difference keeps two of the three copies
     assert validation.subtract_rows(df).where(F.col("product_id") == 1).count() == 2
     assert validation.subtract_rows(df).where(F.col("product_id") == 2).count() == 2
     assert validation.rule_violations(df).count() == 3
