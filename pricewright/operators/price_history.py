@@ -9,8 +9,8 @@ is still placed by when it took effect:
 
 One product may hold a large share of all records. Per-product results are
 therefore computed with partial aggregation (``max`` of an ordered struct),
-and per-record neighbours with :func:`ordered_neighbours`, never with a
-window over a whole product.
+and per-record neighbours with :func:`ordered_neighbours` over balanced
+ranges of records, never with a window over a whole product.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.operators.skew import hot_keys, ordered_neighbours, salted_join
+from pricewright.operators.skew import hot_keys, ordered_neighbours, salted_join, with_range_buckets
 from pricewright.session import ensure_checkpoint_dir
 
 ORDER_COLUMNS = ("updated_time", "landed_at", "price_product_unique_id", "price", "active")
@@ -67,16 +67,21 @@ def current_active_prices(prices: DataFrame) -> DataFrame:
     )
 
 
-def _hour(ts: str) -> Column:
-    return F.date_trunc("hour", F.col(ts))
+def _with_neighbours(prices: DataFrame, carry: list[str]) -> DataFrame:
+    """Distinct records with ``_prev`` / ``_next`` (structs of ``carry``) in record order.
+
+    Records are cut into balanced ranges of (product, record order), so a
+    product or an instant holding most of the records is spread over many
+    tasks.
+    """
+    order = [F.col(c) for c in ORDER_COLUMNS]
+    records = with_range_buckets(distinct_records(prices), "product_id", order)
+    return ordered_neighbours(records, "product_id", order, F.col("_rb"), carry).drop("_rb")
 
 
 def price_history_intervals(prices: DataFrame) -> DataFrame:
     """Each distinct record valid from its effective time until the next record's."""
-    records = distinct_records(prices)
-    with_next = ordered_neighbours(
-        records, "product_id", [F.col(c) for c in ORDER_COLUMNS], _hour("updated_time"), ["updated_time"]
-    )
+    with_next = _with_neighbours(prices, ["updated_time"])
     return with_next.select(
         "product_id",
         "updated_time",
@@ -91,10 +96,7 @@ def price_history_intervals(prices: DataFrame) -> DataFrame:
 
 def price_change_deltas(prices: DataFrame) -> DataFrame:
     """Each distinct record with its product's previous price and the change from it."""
-    records = distinct_records(prices)
-    with_prev = ordered_neighbours(
-        records, "product_id", [F.col(c) for c in ORDER_COLUMNS], _hour("updated_time"), ["price"]
-    )
+    with_prev = _with_neighbours(prices, ["price"])
     previous = F.col("_prev.price")
     return with_prev.select(
         "product_id",

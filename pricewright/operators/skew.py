@@ -10,8 +10,9 @@ third of the data. The operators here split such *hot* keys:
   list is bounded (at most ``1 / share`` keys), so broadcasting it is safe.
 * :func:`ordered_neighbours` gives each row its predecessor and successor in
   a per-key order without a window over the whole key: rows are windowed per
-  (key, time bucket), and the rows at bucket edges are completed from a small
-  per-bucket summary.
+  (key, bucket), and the rows at bucket edges are completed from a small
+  per-bucket summary. :func:`with_range_buckets` makes buckets of balanced
+  size even when one key or one instant holds most rows.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricewright.session import ensure_checkpoint_dir
+
 
 def hot_keys(df: DataFrame, key: str, share: float, rows_per_task: int) -> DataFrame:
     """Keys holding at least ``share`` of the rows, with the salt count each needs.
@@ -118,6 +121,24 @@ def ordered_neighbours(
     )
 
 
+def with_range_buckets(df: DataFrame, key: str, order: list[Column], parts: int | None = None) -> DataFrame:
+    """Add ``_rb``: the index of a contiguous range of (key, order) holding a
+    balanced share of the rows.
+
+    Range partitioning samples the sort key and cuts it into ranges of about
+    equal size, so one key, or one instant of one key, holding a large share
+    of the rows is itself cut into many ranges. ``_rb`` never decreases along
+    (key, order), which makes it a valid bucket for :func:`ordered_neighbours`.
+    The result is checkpointed so the range numbers are fixed data, not
+    something a retried task could compute differently.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, F.col(key), *order)
+    return ranged.withColumn("_rb", F.spark_partition_id()).checkpoint()
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Broadcast ``df`` only after counting it under ``max_rows``; otherwise leave it to a shuffle join."""
     return F.broadcast(df) if df.count() <= max_rows else df

@@ -55,3 +55,26 @@ def test_salted_join_matches_a_plain_join(spark):
         got = Counter(tuple(r) for r in salted_join(left, right, "k", how, share=0.1, rows_per_task=16).select("k", "x", "name").collect())
         want = Counter(tuple(r) for r in left.join(right, "k", how).select("k", "x", "name").collect())
         assert got == want
+
+
+def test_neighbours_over_range_buckets_when_one_instant_holds_most_rows(spark):
+    from pricewright.operators.skew import with_range_buckets
+
+    base = dt.datetime(2021, 1, 1)
+    # one key, and most rows of it at the very same instant, told apart by a second column
+    rows = [(1, base, i, i) for i in range(400)] + [(1, base + dt.timedelta(hours=i), -i, i) for i in range(1, 30)]
+    rows += [(2, base, 0, 7)]
+    df = spark.createDataFrame(rows, "k long, t timestamp, s int, v int")
+    order = [F.col("t"), F.col("s")]
+    ranged = with_range_buckets(df, "k", order, parts=8)
+    assert ranged.select("_rb").distinct().count() > 4
+    got = ordered_neighbours(ranged, "k", order, F.col("_rb"), ["v"]).select(
+        "k", "t", "s", F.col("_prev.v").alias("pv"), F.col("_next.v").alias("nv")
+    )
+    ordered = sorted(rows)
+    expected = []
+    for idx, (k, t, s, v) in enumerate(ordered):
+        prev = ordered[idx - 1] if idx > 0 and ordered[idx - 1][0] == k else None
+        nxt = ordered[idx + 1] if idx + 1 < len(ordered) and ordered[idx + 1][0] == k else None
+        expected.append((k, t, s, prev[3] if prev else None, nxt[3] if nxt else None))
+    assert sorted(tuple(r) for r in got.collect()) == sorted(expected)
