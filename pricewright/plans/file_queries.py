@@ -38,9 +38,12 @@ def land_catalogue(source: DataFrame, landing_path: str, num_ranges: int = IMPOR
 
     The source is split into ``num_ranges`` ranges of product_id that are
     written in parallel; the result does not depend on the number of ranges.
+    The source partition breaks ties within a product id, so a row imported
+    very many times is spread over several ranges instead of one.
     """
     check_destinations(source.sparkSession, [landing_path], mode)
-    landed = source.repartitionByRange(max(1, num_ranges), "product_id").select(
+    ranged = source.repartitionByRange(max(1, num_ranges), F.col("product_id"), F.spark_partition_id())
+    landed = ranged.select(
         "product_id",
         "name",
         "description",
