@@ -141,3 +141,25 @@ def test_every_distinct_row_lands_in_exactly_one_output(spark, rows):
     assert Counter(map(tuple, validation.subtract_rows(df.distinct()).collect())) == Counter(
         map(tuple, validation.clean_products(df.distinct()).collect())
     )
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.decimals(allow_nan=False, allow_infinity=False, min_value=-1e9, max_value=1e9, places=4),
+            st.sampled_from(["", " ", "\t", "  \t"]),
+            st.sampled_from(["", " ", "\t\n"]),
+            st.booleans(),
+        ),
+        min_size=1,
+        max_size=20,
+    )
+)
+def test_measure_parsing_agrees_with_python(spark, values):
+    texts = []
+    for number, lead, trail, scientific in values:
+        body = f"{float(number):e}" if scientific else str(number)
+        texts.append((lead + body + trail,))
+    got = [r[0] for r in spark.createDataFrame(texts, "v string").select(parse_measure("v")).collect()]
+    assert got == [float(t.strip()) for (t,) in texts]
