@@ -103,11 +103,14 @@ def ordered_neighbours(
         F.lead("_first").over(by_bucket).alias("_after_bucket"),
     )
 
-    joined = base.join(edges, [key, "_b"], "inner")
+    # NULL keys form a group of their own, as in the grouping above
+    edges = edges.withColumnRenamed(key, "_ek").withColumnRenamed("_b", "_eb")
+    same = base[key].eqNullSafe(edges["_ek"]) & base["_b"].eqNullSafe(edges["_eb"])
+    joined = base.join(edges, same, "inner").drop("_ek", "_eb")
     within = Window.partitionBy(key, "_b").orderBy("_o")
     prev = F.coalesce(F.lag(carried).over(within), F.col("_before_bucket"))
     nxt = F.coalesce(F.lead(carried).over(within), F.col("_after_bucket"))
-    keep = [c for c in df.columns]
+    keep = df.columns
     return joined.select(
         *keep,
         F.struct(*[prev[c].alias(c) for c in carry]).alias("_prev_s"),

@@ -29,6 +29,7 @@ def _events(spark):
     for i in range(300):
         rows.append((1, base + dt.timedelta(minutes=17 * i), i if i % 7 else None))
     rows.append((2, base, 5))
+    rows += [(None, base, 1), (None, base + dt.timedelta(hours=3), 2)]
     for i in range(5):
         rows.append((3, base + dt.timedelta(minutes=i), i))
     return spark.createDataFrame(rows, "k long, t timestamp, v int")
@@ -39,13 +40,13 @@ def test_ordered_neighbours_match_a_plain_window(spark):
     got = ordered_neighbours(df, "k", [F.col("t")], F.date_trunc("hour", "t"), ["v", "t"]).select(
         "k", "t", F.col("_prev.v").alias("pv"), F.col("_prev.t").alias("pt"), F.col("_next.t").alias("nt")
     )
-    rows = sorted(tuple(r) for r in df.collect())
+    rows = sorted((tuple(r) for r in df.collect()), key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
     expected = []
     for idx, (k, t, v) in enumerate(rows):
         prev = rows[idx - 1] if idx > 0 and rows[idx - 1][0] == k else None
         nxt = rows[idx + 1] if idx + 1 < len(rows) and rows[idx + 1][0] == k else None
         expected.append((k, t, prev[2] if prev else None, prev[1] if prev else None, nxt[1] if nxt else None))
-    assert sorted(tuple(r) for r in got.collect()) == sorted(expected)
+    assert sorted((tuple(r) for r in got.collect()), key=str) == sorted(expected, key=str)
 
 
 def test_salted_join_matches_a_plain_join(spark):
