@@ -50,7 +50,9 @@ def number_lines(lines: DataFrame, group: str = "list_name", order: str = "line_
     spans = spans.select(
         "_part", group, (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_offset")
     )
-    numbered = tagged.join(broadcast_if_small(spans), ["_part", group])
+    spans = spans.withColumnRenamed("_part", "_sp").withColumnRenamed(group, "_sg")
+    same = (tagged["_part"] == F.col("_sp")) & tagged[group].eqNullSafe(F.col("_sg"))
+    numbered = tagged.join(broadcast_if_small(spans), same).drop("_sp", "_sg")
     return numbered.select(
         *[c for c in lines.columns], (F.col("_offset") + F.col("_pos")).cast("long").alias("ordinal")
     )

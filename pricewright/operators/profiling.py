@@ -163,9 +163,11 @@ def approx_zipcode_median_price(
     )
     rows = prepared.select("zipcode", LABEL)
     if candidates.count() <= BROADCAST_GROUPS:
-        with_candidates = rows.join(F.broadcast(candidates), "zipcode")
+        small = F.broadcast(candidates.withColumnRenamed("zipcode", "_z"))
+        # a NULL zipcode is a group of its own, so it must meet its own candidates
+        with_candidates = rows.join(small, rows["zipcode"].eqNullSafe(F.col("_z"))).drop("_z")
     else:
-        with_candidates = salted_join(rows, candidates, "zipcode", "inner")
+        with_candidates = salted_join(rows, candidates, "zipcode", "inner", null_safe=True)
     counted = with_candidates.groupBy("zipcode", "sales", "_c").agg(
         *[F.count(F.when(price <= F.col("_c")[i], F.lit(1))).alias(f"_n{i}") for i in range(len(levels))]
     )

@@ -46,6 +46,7 @@ def salted_join(
     share: float = 0.01,
     rows_per_task: int = 1_000_000,
     hot: DataFrame | None = None,
+    null_safe: bool = False,
 ) -> DataFrame:
     """Equi-join on ``key`` that splits keys holding at least ``share`` of ``left``.
 
@@ -53,25 +54,34 @@ def salted_join(
     the whole row over ``ceil(rows / rows_per_task)`` salts; the right side's
     rows for that key are repeated once per salt. Other keys join as usual.
     ``hot`` may give the hot keys (``key``, ``_salts``) when they are cheaper
-    to find elsewhere, for example on the input before a dedupe.
+    to find elsewhere, for example on the input before a dedupe. With
+    ``null_safe`` a NULL key matches a NULL key, as in grouping.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports 'inner' and 'left' joins")
-    hot = F.broadcast(hot if hot is not None else hot_keys(left, key, share, rows_per_task))
+    hot = hot if hot is not None else hot_keys(left, key, share, rows_per_task)
+    hot = F.broadcast(hot.withColumnRenamed(key, "_hk"))
+
+    def attach(side: DataFrame) -> DataFrame:
+        return side.join(hot, side[key].eqNullSafe(F.col("_hk")), "left").drop("_hk")
+
     left_cols = [F.col(c) for c in left.columns]
-    salted_left = left.join(hot, key, "left").withColumn(
+    salted_left = attach(left).withColumn(
         "_salt",
         F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
             F.pmod(F.xxhash64(*left_cols), F.col("_salts").cast("long")).cast("int")
         ),
     ).drop("_salts")
-    salted_right = right.join(hot, key, "left").withColumn(
+    salted_right = attach(right).withColumn(
         "_salt",
         F.explode(
             F.when(F.col("_salts").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("_salts") - 1))
         ),
     ).drop("_salts")
-    return salted_left.join(salted_right, [key, "_salt"], how).drop("_salt")
+    renamed = salted_right.withColumnRenamed(key, "_rk").withColumnRenamed("_salt", "_rs")
+    same_key = salted_left[key].eqNullSafe(renamed["_rk"]) if null_safe else salted_left[key] == renamed["_rk"]
+    joined = salted_left.join(renamed, same_key & (salted_left["_salt"] == renamed["_rs"]), how)
+    return joined.drop("_rk", "_rs", "_salt")
 
 
 def ordered_neighbours(

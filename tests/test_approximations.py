@@ -33,7 +33,9 @@ def test_zipcode_medians_within_rank_error(spark, data_dir, scale):
     by_zip = {}
     for r in prepared.select("zipcode", "price").collect():
         by_zip.setdefault(r.zipcode, []).append(r.price)
-    for row in profiling.approx_zipcode_median_price(prepared).collect():
+    result = profiling.approx_zipcode_median_price(prepared).collect()
+    assert {r.zipcode for r in result} == set(by_zip)
+    for row in result:
         prices = by_zip[row.zipcode]
         assert row.sales == len(prices)
         at_or_below = sum(1 for p in prices if p <= row.median_price)

@@ -56,6 +56,11 @@ def test_salted_join_matches_a_plain_join(spark):
         got = Counter(tuple(r) for r in salted_join(left, right, "k", how, share=0.1, rows_per_task=16).select("k", "x", "name").collect())
         want = Counter(tuple(r) for r in left.join(right, "k", how).select("k", "x", "name").collect())
         assert got == want
+    # null-safe: a NULL key meets a NULL key
+    right_with_null = right.unionByName(spark.createDataFrame([(None, "none")], "k long, name string"))
+    got = Counter(tuple(r) for r in salted_join(left, right_with_null, "k", "inner", share=0.1, rows_per_task=16, null_safe=True).select("k", "x", "name").collect())
+    want = Counter(tuple(r) for r in left.join(right_with_null, left["k"].eqNullSafe(right_with_null["k"])).select(left["k"], "x", "name").collect())
+    assert got == want and (None, 2, "none") in got
 
 
 def test_neighbours_over_range_buckets_when_one_instant_holds_most_rows(spark):
