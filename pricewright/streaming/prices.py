@@ -51,9 +51,11 @@ def current_prices(log: MergeLog) -> DataFrame:
     return current_from_versions(log.current())
 
 
-def start_current_prices(price_stream: DataFrame, log: MergeLog, checkpoint: str, once: bool = True) -> StreamingQuery:
+def start_current_prices(
+    price_stream: DataFrame, log: MergeLog, checkpoint: str, once: bool = True, compact_every: int | None = None
+) -> StreamingQuery:
     """Each batch writes its latest record per product; the log keeps the later one."""
-    writer = price_stream.writeStream.foreachBatch(log.batch_writer(latest_in_batch)).option(
+    writer = price_stream.writeStream.foreachBatch(log.batch_writer(latest_in_batch, compact_every)).option(
         "checkpointLocation", checkpoint
     )
     return with_trigger(writer, once).start()
