@@ -77,3 +77,36 @@ def test_null_feature_fails_the_job(spark, data_dir):
     odd = read_table(spark, os.path.join(data_dir, "odd"), "house_sales")
     with pytest.raises(Exception):
         features.assembled(features.prepared_sales(odd)).collect()
+
+
+def test_sales_csv_reader_infers_and_widens(spark, tmp_dir):
+    from pricewright.plans.regression_job import read_sales_csv
+    from pricewright.schemas import HOUSE_SALE
+
+    header = ",".join(HOUSE_SALE.fieldNames())
+    # made-up sales for the test; the second has an empty (NULL) price and renovation year
+    lines = [
+        header,
+        "1001,2021-03-16,796000.0,4,2.5,3280,6557,2.0,0,0,4,11,2320,960,1999,0,98096,47.3,-122.257,3344,5603",
+        "5000000000,2024-01-02,,3,1.75,1500,4000,1.0,1,2,3,7,1500,0,2021,,98001,47.51,-122.2,1400,4100",
+    ]
+    path = os.path.join(tmp_dir, "sales.csv")
+    with open(path, "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    df = read_sales_csv(spark, path)
+    assert df.columns == HOUSE_SALE.fieldNames()
+    types = dict(df.dtypes)
+    assert types["id"] == "bigint" and types["sale_date"] == "date" and types["price"] == "double"
+    assert types["bedrooms"] == "int" and types["bathrooms"] == "double" and types["yr_renovated"] == "int"
+    rows = {r.id: r for r in df.collect()}
+    assert rows[5000000000].price is None and rows[5000000000].yr_renovated is None
+    assert rows[1001].lat == 47.3
+
+
+def test_small_ids_are_widened_to_bigint(spark, tmp_dir):
+    from pricewright.plans.regression_job import read_sales_csv
+
+    path = os.path.join(tmp_dir, "small.csv")
+    with open(path, "w") as fh:
+        fh.write("id,price\n1,2.0\n2,3.5\n")
+    assert dict(read_sales_csv(spark, path).dtypes) == {"id": "bigint", "price": "double"}
