@@ -113,3 +113,20 @@ def test_bulk_entries_round_trip_to_documents(spark, tmp_dir):
         assert parsed["id"] == doc.id and parsed["description"] == doc.description
         assert parsed.get("markup") == (None if doc.markup is None else doc.markup)
         assert abs(parsed["cost"] - doc.cost) < 1e-3
+
+
+def test_applying_the_change_feed_twice_leaves_the_index_unchanged(spark, data_dir, tmp_dir):
+    from collections import Counter
+
+    from pricewright.plans.change_queries import index_changes
+    from pricewright.sources.tables import read_table
+
+    tables = os.path.join(data_dir, "sf0.001")
+    products = read_table(spark, tables, "products")
+    feed = read_table(spark, tables, "product_changes")
+    index = DocumentIndex(spark, os.path.join(tmp_dir, "index"), RAW_DOCUMENT, "id")
+    index.upsert(raw_documents(products))
+    index_changes(index, products, feed)
+    once = Counter(tuple(r) for r in index.documents().collect())
+    index_changes(index, products, feed)
+    assert Counter(tuple(r) for r in index.documents().collect()) == once
