@@ -130,3 +130,69 @@ def test_applying_the_change_feed_twice_leaves_the_index_unchanged(spark, data_d
     once = Counter(tuple(r) for r in index.documents().collect())
     index_changes(index, products, feed)
     assert Counter(tuple(r) for r in index.documents().collect()) == once
+
+
+def _trim(text):
+    # the CSV writer trims control characters and blanks (code points up to U+0020) at both ends
+    start, end = 0, len(text)
+    while start < end and ord(text[start]) <= 32:
+        start += 1
+    while end > start and ord(text[end - 1]) <= 32:
+        end -= 1
+    return text[start:end]
+
+
+def _fields(line):
+    """Split one CSV line into (text, quoted) pairs: quotes with backslash escapes."""
+    fields, i = [], 0
+    while True:
+        if i < len(line) and line[i] == '"':
+            i += 1
+            text = []
+            while line[i] != '"':
+                if line[i] == "\\":
+                    i += 1
+                text.append(line[i])
+                i += 1
+            i += 1
+            fields.append(("".join(text), True))
+        else:
+            j = line.find(",", i)
+            j = len(line) if j < 0 else j
+            fields.append((line[i:j], False))
+            i = j
+        if i >= len(line):
+            return fields
+        i += 1
+
+
+def test_price_list_lines_match_the_clean_rows(spark, data_dir):
+    from collections import Counter
+
+    from pricewright.operators import pricing, validation
+    from pricewright.plans.file_queries import price_list_csv
+    from pricewright.sources.tables import read_table
+
+    tables = os.path.join(data_dir, "odd")
+    lines = [r.line for r in price_list_csv(spark, tables).collect()]
+    expected = Counter()
+    clean = validation.clean_products(read_table(spark, tables, "products"))
+    for r in pricing.price_list(clean).collect():
+        expected[(
+            str(r.product_id),
+            None if r.description is None else _trim(r.description),
+            None if r.cost is None else _trim(r.cost),
+            r.gross_price,
+        )] += 1
+    got = Counter()
+    for line in lines:
+        fields = _fields(line)
+        assert len(fields) == 4, line
+        (pid, _), (description, dq), (cost, cq), (gross, _) = fields
+        got[(
+            pid,
+            description if description or dq else None,
+            cost if cost or cq else None,
+            float(gross) if gross else None,
+        )] += 1
+    assert got == expected

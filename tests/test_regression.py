@@ -110,3 +110,30 @@ def test_small_ids_are_widened_to_bigint(spark, tmp_dir):
     with open(path, "w") as fh:
         fh.write("id,price\n1,2.0\n2,3.5\n")
     assert dict(read_sales_csv(spark, path).dtypes) == {"id": "bigint", "price": "double"}
+
+
+def test_features_are_ordered_and_normalized_per_row(spark, data_dir):
+    tables = os.path.join(data_dir, "sf0.01")
+    rows = house_queries.normalized_features(spark, tables).collect()
+    source = {
+        (r.id, r.sale_date, r.price): r
+        for r in features.prepared_sales(read_table(spark, tables, "house_sales")).collect()
+    }
+    assert len(rows) == len(source)
+    for r in rows:
+        sale = source[(r.id, r.sale_date, r.price)]
+        assert r.features == [float(sale[f]) for f in features.FEATURES]
+        norm = float(np.sqrt(np.sum(np.square(r.features))))
+        if norm == 0:
+            assert r.norm_features == r.features
+        else:
+            assert np.allclose(r.norm_features, np.array(r.features) / norm, rtol=1e-12, atol=0)
+            assert abs(np.linalg.norm(r.norm_features) - 1.0) < 1e-12
+
+
+def test_all_zero_vector_is_left_as_it_is(spark):
+    zero = {f: 0 for f in features.FEATURES if f != "age"}
+    zero.update(id=1, price=1.0, yr_built=2020)
+    df = spark.createDataFrame([zero])
+    out = features.normalized(features.with_age(df)).select(features.as_array(features.NORMALIZED_VECTOR)).first()[0]
+    assert out == [0.0] * len(features.FEATURES)
