@@ -14,12 +14,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Session settings the jobs are tuned for: adaptive execution (coalescing
-# small shuffle partitions, splitting skewed join partitions), UTC times and
-# no web UI.
+# small shuffle partitions towards a target size, splitting skewed join
+# partitions), input splits of a similar size, streaming state kept in
+# RocksDB on local disk (checkpointed to the shared folder) rather than on
+# the JVM heap, UTC times and no web UI.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
