@@ -37,5 +37,17 @@ def read_in_key_ranges(
     )
 
 
+def read_by_predicates(
+    spark: SparkSession, url: str, table: str, predicates: list[str], properties: dict | None = None
+) -> DataFrame:
+    """Read a table in parallel, one partition per WHERE predicate.
+
+    For split keys that are not integers (text keys, for example), give
+    predicates that cover the key space without overlap, such as
+    ``["name < 'M'", "name >= 'M' OR name IS NULL"]``.
+    """
+    return spark.read.jdbc(url, table, predicates=predicates, properties=dict(properties or {}))
+
+
 def append_table(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
     df.write.jdbc(url, table, mode="append", properties=dict(properties or {}))

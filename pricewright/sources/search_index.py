@@ -109,6 +109,22 @@ class DocumentIndex:
         self.log.compact()
 
 
+# Data source name of the search engine's Spark connector, when it is installed.
+SEARCH_CONNECTOR = "org.elasticsearch.spark.sql"
+
+
+def write_to_search_engine(docs: DataFrame, resource: str, nodes: str, id_column: str, options: dict | None = None) -> None:
+    """Index documents in a search engine through its Spark connector.
+
+    The id column becomes the document id, so writing the same documents
+    again replaces them instead of adding copies. The connector jar must be
+    on the classpath; without it this fails with Spark's missing-source error.
+    """
+    settings = {"es.resource": resource, "es.nodes": nodes, "es.mapping.id": id_column, "es.write.operation": "upsert"}
+    settings.update(options or {})
+    docs.write.format(SEARCH_CONNECTOR).options(**settings).mode("append").save()
+
+
 def bulk_entries(docs: DataFrame, id_column: str) -> DataFrame:
     """One bulk entry per document: the index action line and the document line.
 
