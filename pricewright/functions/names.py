@@ -25,11 +25,15 @@ def nfkc_key_text(name: str | None) -> str | None:
     return unicodedata.normalize("NFKC", name).strip().lower()
 
 
-@F.pandas_udf(StringType())
-def _nfkc_key(names: pd.Series) -> pd.Series:
+def _nfkc_keys(names: pd.Series) -> pd.Series:
     return names.map(nfkc_key_text, na_action="ignore")
 
 
+# Declared nondeterministic only so that the optimizer evaluates it once per
+# row instead of copying it into filters that are pushed below it.
+_nfkc_key = F.pandas_udf(_nfkc_keys, StringType()).asNondeterministic()
+
+
 def ascii_key(name: Column) -> Column:
     # Python's str.strip() removes these ASCII white-space characters.
     return F.lower(F.regexp_replace(name, r"^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$", ""))
