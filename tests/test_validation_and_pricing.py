@@ -163,3 +163,17 @@ def test_measure_parsing_agrees_with_python(spark, values):
         texts.append((lead + body + trail,))
     got = [r[0] for r in spark.createDataFrame(texts, "v string").select(parse_measure("v")).collect()]
     assert got == [float(t.strip()) for (t,) in texts]
+
+
+def test_nothing_is_written_when_an_output_exists(spark, cases, tmp_dir):
+    import os
+
+    from pricewright.plans.catalogue_jobs import validate_and_price
+
+    clean, rejected, price_list = (os.path.join(tmp_dir, n) for n in ("clean", "rejected", "price-list"))
+    os.makedirs(rejected)
+    with pytest.raises(FileExistsError):
+        validate_and_price(cases, clean, rejected, price_list)
+    assert not os.path.exists(clean) and not os.path.exists(price_list)
+    validate_and_price(cases, clean, rejected, price_list, mode="overwrite")
+    assert spark.read.text(price_list).count() == validation.clean_products(cases).count()
