@@ -10,6 +10,7 @@ pricing only starts once both validation outputs are written.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from pricewright.operators.pricing import price_list
 from pricewright.operators.validation import validate
@@ -18,11 +19,17 @@ from pricewright.sources.formats import read_avro, write_avro, write_csv
 from pricewright.sources.storage import check_destinations
 
 
-def read_landed(spark: SparkSession, path: str, fmt: str = "avro") -> DataFrame:
-    """Read the landed catalogue with its declared schema."""
+def read_landed(spark: SparkSession, path: str, fmt: str = "avro", schema: StructType | None = None) -> DataFrame:
+    """Read a landed catalogue.
+
+    Avro files carry their schema, so by default they are read with it: a
+    landing written by the import job (start dates as epoch milliseconds)
+    passes through validation and pricing unchanged. Other formats are read
+    with ``schema``, by default the catalogue's.
+    """
     if fmt == "avro":
-        return read_avro(spark, path, LANDED_PRODUCT)
-    return spark.read.schema(LANDED_PRODUCT).format(fmt).load(path)
+        return read_avro(spark, path, schema)
+    return spark.read.schema(schema or LANDED_PRODUCT).format(fmt).load(path)
 
 
 def write_validated(catalogue: DataFrame, clean_path: str, rejected_path: str, mode: str | None = None) -> None:
