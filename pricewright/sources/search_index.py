@@ -9,9 +9,10 @@ id that is not deleted (merge on read, see
 costs in proportion to what it publishes, never to the size of the index,
 and ``compact`` folds the history into a new base.
 
-``bulk_actions`` renders documents as newline-delimited bulk actions
-(``{"index": {"_id": ...}}`` followed by the document) for loading into an
-external search engine; no search server is contacted here.
+``bulk_entries`` and ``bulk_actions`` render documents as newline-delimited
+bulk actions (``{"index": {"_id": ...}}`` followed by the document) for
+loading into an external search engine, and ``write_to_search_engine`` writes
+through the engine's Spark connector when it is installed.
 """
 
 from __future__ import annotations
