@@ -18,8 +18,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.operators.skew import hot_keys, ordered_neighbours, salted_join, with_range_buckets
-from pricewright.session import ensure_checkpoint_dir
+from pricewright.operators.skew import (
+    broadcast_if_small,
+    hot_keys,
+    ordered_neighbours,
+    salted_join,
+    with_range_buckets,
+)
 
 ORDER_COLUMNS = ("updated_time", "landed_at", "price_product_unique_id", "price", "active")
 
@@ -195,16 +200,36 @@ def enriched_price_history(prices: DataFrame, products: DataFrame, hot_share: fl
     )
 
 
-def frequent_products(prices: DataFrame, share: float = 0.01) -> DataFrame:
+def frequent_products(prices: DataFrame, share: float = 0.01, slack: float = 0.05) -> DataFrame:
     """Products holding at least ``share`` of the distinct price records, with their counts.
 
-    Records are reduced to (product_id, 64-bit row hash) before the dedupe
-    shuffle, so only 16 bytes per record travel. A hash collision can merge
-    two records, which changes a count by far less than the 0.1% the
-    estimate is allowed.
+    Only likely heavy products are deduplicated:
+
+    1. per-product row counts (copies included, so never below the distinct
+       count) come from a partial aggregation over ``product_id`` alone;
+    2. the number of distinct records is estimated with a theta sketch of a
+       64-bit row hash (relative error well below ``slack``);
+    3. products whose row count reaches ``share * (1 - slack)`` of that
+       estimate are candidates; there are at most about ``1 / share`` of them
+       per copy of a record, so the list is small;
+    4. the candidates' records are deduplicated on (product_id, row hash) and
+       counted exactly, and those reaching the same threshold are kept.
+
+    The threshold sits between the counts that must be reported (``share``
+    of all distinct records) and those that must not (``0.9 * share``), so
+    the small error of the estimate cannot move a product across it.
+
+    Only the heavy products' 16-byte (product, hash) pairs are shuffled, not
+    every record. A hash collision can merge two records, which changes a
+    count by far less than the 0.1% the answer is allowed.
     """
-    hashed = prices.select("product_id", F.xxhash64(*[F.col(c) for c in prices.columns]).alias("_h")).distinct()
-    ensure_checkpoint_dir(prices.sparkSession)
-    counts = hashed.groupBy("product_id").agg(F.count(F.lit(1)).alias("records")).checkpoint()
-    total = counts.agg(F.sum("records")).first()[0] or 0
-    return counts.where(F.col("records") >= F.lit(share * total)).select("product_id", "records")
+    row_hash = F.xxhash64(*[F.col(c) for c in prices.columns])
+    raw = prices.groupBy("product_id").agg(F.count(F.lit(1)).alias("_rows"))
+    estimate = prices.agg(F.theta_sketch_estimate(F.theta_sketch_agg(row_hash, 16))).first()[0] or 0
+    threshold = share * (1 - slack) * estimate
+    candidates = raw.where(F.col("_rows") >= F.lit(threshold)).select("product_id")
+    heavy = prices.join(broadcast_if_small(candidates), "product_id", "left_semi")
+    counts = heavy.select("product_id", row_hash.alias("_h")).distinct().groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("records")
+    )
+    return counts.where(F.col("records") >= F.lit(threshold)).select("product_id", "records")
