@@ -91,10 +91,11 @@ def start_dedupe(
 def hourly_stats(price_stream: DataFrame, lateness: str = "1 day") -> DataFrame:
     """Price updates and average price per hour of effective time.
 
-    An hour is closed, and emitted once, when the watermark (the newest
-    effective time seen minus ``lateness``) passes its end; records arriving
-    for an already closed hour are not counted. Repeated deliveries of a
-    record within the lateness allowance count once.
+    The watermark trails the newest effective time seen by ``lateness``; an
+    hour the watermark has passed is closed, and records arriving for it are
+    not counted. Repeated deliveries of a record within the allowance count
+    once. Aggregation is partial before the shuffle, so a busy hour is not
+    counted by one task.
     """
     windowed = (
         price_stream.withWatermark("updated_time", lateness)
@@ -107,12 +108,52 @@ def hourly_stats(price_stream: DataFrame, lateness: str = "1 day") -> DataFrame:
     )
 
 
-def start_hourly_stats(price_stream: DataFrame, output_path: str, checkpoint: str, lateness: str = "1 day", once: bool = True) -> StreamingQuery:
+HOUR_VERSION = "_v struct<_batch:bigint,hour_end:timestamp,updates:bigint,avg_price:double>"
+
+
+def hourly_log(spark: SparkSession, root: str) -> MergeLog:
+    """Hourly statistics kept as per-batch updates; the latest update of each hour wins."""
+
+    def empty() -> DataFrame:
+        return spark.createDataFrame([], f"hour_start timestamp, {HOUR_VERSION}")
+
+    def latest(versions: DataFrame) -> DataFrame:
+        return versions.groupBy("hour_start").agg(F.max("_v").alias("_v"))
+
+    return MergeLog(spark, root, empty, latest)
+
+
+def _hour_delta(batch: DataFrame, batch_id: int) -> DataFrame:
+    return batch.select(
+        "hour_start",
+        F.struct(
+            F.lit(batch_id).cast("long").alias("_batch"), "hour_end", "updates", "avg_price"
+        ).alias("_v"),
+    )
+
+
+def hourly_table(log: MergeLog) -> DataFrame:
+    """Every hour seen so far with its latest statistics; closed hours are final."""
+    return log.current().select(
+        "hour_start",
+        F.col("_v.hour_end").alias("hour_end"),
+        F.col("_v.updates").alias("updates"),
+        F.col("_v.avg_price").alias("avg_price"),
+    )
+
+
+def start_hourly_stats(
+    price_stream: DataFrame, log: MergeLog, checkpoint: str, lateness: str = "1 day", once: bool = True
+) -> StreamingQuery:
+    """Keep hourly statistics current: each batch writes the hours it changed.
+
+    Hours still open carry their statistics so far; once the watermark passes
+    an hour it receives no more updates.
+    """
     writer = (
         hourly_stats(price_stream, lateness)
-        .writeStream.format("parquet")
-        .option("path", output_path)
+        .writeStream.outputMode("update")
+        .foreachBatch(log.batch_writer(_hour_delta, pass_batch_id=True))
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
     )
     return with_trigger(writer, once).start()

@@ -71,8 +71,7 @@ def streaming_dedupe_price_events(spark: SparkSession, tables_dir: str) -> DataF
 def streaming_hourly_price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly update counts and average prices of the price feed, hours closed after a day's lateness."""
     root = scratch_path(spark, "stream-hourly")
+    log = prices.hourly_log(spark, f"{root}/hours")
     feed = file_stream(spark, stream_glob(tables_dir, "prices"), PRICE)
-    finish(prices.start_hourly_stats(feed, f"{root}/hours", f"{root}/checkpoint"))
-    return spark.read.schema(
-        "hour_start timestamp, hour_end timestamp, updates bigint, avg_price double"
-    ).parquet(f"{root}/hours")
+    finish(prices.start_hourly_stats(feed, log, f"{root}/checkpoint"))
+    return prices.hourly_table(log)
