@@ -7,7 +7,8 @@ publish's sequence number; the index content is the newest version of every
 id that is not deleted (merge on read, see
 :class:`pricewright.sources.merge_log.MergeLog`). A publish therefore
 costs in proportion to what it publishes, never to the size of the index,
-and ``compact`` folds the history into a new base.
+and ``compact`` folds the history into a new base. Publishes are numbered
+from the committed deltas, so an index expects one publishing job at a time.
 
 ``bulk_entries`` and ``bulk_actions`` render documents as newline-delimited
 bulk actions (``{"index": {"_id": ...}}`` followed by the document) for
