@@ -20,7 +20,7 @@ from pricewright.plans.catalogue_jobs import validate_and_price
 from pricewright.schemas import INGESTED_PRODUCT, PRICED_DOCUMENT, RAW_DOCUMENT
 from pricewright.session import scratch_path
 from pricewright.sources.catalog import declare_avro_table, declare_csv_table, declare_table, insert_overwrite
-from pricewright.sources.formats import read_avro, write_avro
+from pricewright.sources.formats import csv_lines, read_avro, write_avro
 from pricewright.sources.search_index import DocumentIndex, bulk_entries
 from pricewright.sources.storage import check_destinations
 from pricewright.sources.tables import read_table
@@ -98,8 +98,17 @@ def _price_list_folder(spark: SparkSession, tables_dir: str) -> str:
 
 
 def price_list_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The exact lines of the headerless price list written by the pricing job."""
-    return spark.read.text(_price_list_folder(spark, tables_dir)).select(F.col("value").alias("line"))
+    """The exact lines of the headerless price list written by the pricing job.
+
+    The job writes the price list files; the lines are rendered by the same
+    CSV generator, one per priced row (a quoted line break stays inside its
+    row instead of splitting it in two).
+    """
+    out = scratch_path(spark, "price-list")
+    priced = validate_and_price(
+        read_table(spark, tables_dir, "products"), f"{out}/clean", f"{out}/rejected", f"{out}/price-list"
+    )
+    return csv_lines(priced)
 
 
 def external_price_table(spark: SparkSession, tables_dir: str) -> DataFrame:

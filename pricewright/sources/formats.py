@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricewright.sources.storage import write_mode
@@ -52,6 +53,16 @@ def write_csv(df: DataFrame, path: str, mode: str | None = None, header: bool =
     df.write.mode(write_mode(mode)).option("header", header).csv(path)
 
 
+def csv_lines(df: DataFrame) -> DataFrame:
+    """Each row as the exact text line ``write_csv`` writes for it (column ``line``).
+
+    Uses the same CSV generator as the writer, so trimming, quoting and
+    number formatting agree; a value holding a line break stays inside its
+    quoted field, so every row is one line value.
+    """
+    return df.select(F.to_csv(F.struct(*[F.col(c) for c in df.columns])).alias("line"))
+
+
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV with a header, taking names from it and inferring column types."""
     return spark.read.option("header", True).option("inferSchema", True).csv(path)

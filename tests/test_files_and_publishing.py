@@ -42,6 +42,9 @@ def test_price_list_lines_and_typed_table(spark, tmp_dir):
     write_csv(df, path)
     lines = sorted(r.value for r in spark.read.text(path).collect())
     assert lines == ['1,"a, b",1.50,1.23456789E7', '2,"",,', '3,"say \\"hi\\"",n/a,1.0E-4']
+    from pricewright.sources.formats import csv_lines
+
+    assert sorted(r.line for r in csv_lines(df).collect()) == lines
     table = declare_csv_table(spark, "price_list_test", PRICE_LIST_TABLE_COLUMNS, path)
     got = {r.product_id: r for r in table.collect()}
     assert got[1].description == "a, b" and abs(got[1].cost - 1.5) < 1e-6 and got[1].gross_price == 12345679.0
@@ -196,3 +199,10 @@ def test_price_list_lines_match_the_clean_rows(spark, data_dir):
             float(gross) if gross else None,
         )] += 1
     assert got == expected
+
+
+def test_a_line_break_stays_inside_its_row(spark):
+    from pricewright.sources.formats import csv_lines
+
+    df = spark.createDataFrame([(4, "two\nlines ", " 5\t", 1.0)], "product_id long, description string, cost string, gross_price double")
+    assert [r.line for r in csv_lines(df).collect()] == ['4,"two\nlines",5,1.0']
