@@ -42,10 +42,19 @@ def declare_avro_table(spark: SparkSession, name: str, columns: list[tuple[str,
 def declare_csv_table(spark: SparkSession, name: str, columns: list[tuple[str, str]], location: str) -> DataFrame:
     """A table over headerless comma-separated text, typed by position.
 
-    Quotes are honoured (a quoted comma stays in its field, backslash-quote
-    is a quote); empty or unparsable fields read as NULL.
+    Quotes are honoured (a quoted comma or line break stays in its field,
+    backslash-quote is a quote); empty or unparsable fields read as NULL.
+    Records may span lines, so each file is read by one task; the writers
+    produce one file per task, which keeps the read parallel.
     """
-    options = {"header": "false", "sep": ",", "quote": '"', "escape": "\\\\", "mode": "PERMISSIVE"}
+    options = {
+        "header": "false",
+        "sep": ",",
+        "quote": '"',
+        "escape": "\\\\",
+        "multiLine": "true",
+        "mode": "PERMISSIVE",
+    }
     return declare_table(spark, name, columns, location, "csv", options)
 
 

@@ -206,3 +206,12 @@ def test_a_line_break_stays_inside_its_row(spark):
 
     df = spark.createDataFrame([(4, "two\nlines ", " 5\t", 1.0)], "product_id long, description string, cost string, gross_price double")
     assert [r.line for r in csv_lines(df).collect()] == ['4,"two\nlines",5,1.0']
+
+
+def test_typed_price_table_keeps_a_quoted_line_break(spark, tmp_dir):
+    df = spark.createDataFrame([(4, "two\nlines", "5", 1.0), (5, "plain", "6", 2.0)], "product_id long, description string, cost string, gross_price double")
+    path = os.path.join(tmp_dir, "price-list")
+    write_csv(df, path)
+    table = declare_csv_table(spark, "price_list_lines_test", PRICE_LIST_TABLE_COLUMNS, path)
+    got = {r.product_id: r.description for r in table.collect()}
+    assert got == {4: "two\nlines", 5: "plain"}
