@@ -7,8 +7,13 @@
     ingest             SOURCE_PARQUET LANDING            land a catalogue as Avro in key ranges
     publish-raw        LANDED_AVRO INDEX                 publish landed products as search documents
     publish-prices     PRICE_LIST INDEX                  publish a written price list as search documents
+    stream-catalogue   PRODUCTS CHANGES TABLE CHECKPOINT apply a change-feed folder to the catalogue, continuously
+    stream-prices      PRICES TABLE CHECKPOINT           keep current prices from a price-feed folder, continuously
+    compact-catalogue  PRODUCTS TABLE                    fold the streamed catalogue's deltas into a new base
+    compact-prices     TABLE                             fold the current-price table's deltas into a new base
 
 ``--mode overwrite`` replaces existing outputs; by default a job refuses them.
+``--once`` makes a stream process what has arrived and stop.
 """
 
 from __future__ import annotations
@@ -22,7 +27,10 @@ from pricewright.plans.file_queries import land_catalogue
 from pricewright.schemas import PRICED_DOCUMENT, RAW_DOCUMENT
 from pricewright.session import build_session
 from pricewright.sources.catalog import declare_avro_table, declare_csv_table
+from pricewright.schemas import LANDED_PRODUCT, PRICE, PRODUCT_CHANGE
 from pricewright.sources.search_index import DocumentIndex
+from pricewright.streaming import catalogue, prices
+from pricewright.streaming.common import file_stream, finish
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -31,6 +39,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("paths", nargs="+")
     parser.add_argument("--mode", default=None)
     parser.add_argument("--seed", type=int, default=2020)
+    parser.add_argument("--once", action="store_true")
+    parser.add_argument("--compact-every", type=int, default=None)
     args = parser.parse_args(argv)
     spark = build_session(f"pricewright-{args.job}")
     p = args.paths
@@ -50,9 +60,30 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "publish-prices":
         table = declare_csv_table(spark, f"price_list_{uuid.uuid4().hex[:8]}", PRICE_LIST_TABLE_COLUMNS, p[0])
         DocumentIndex(spark, p[1], PRICED_DOCUMENT, "product_id").upsert(priced_documents(table))
+    elif args.job == "stream-catalogue":
+        log = catalogue.catalogue_log(spark, p[2], lambda: spark.read.schema(LANDED_PRODUCT).parquet(p[0]))
+        feed = file_stream(spark, p[1], PRODUCT_CHANGE)
+        query = catalogue.start_catalogue_merge(feed, log, p[3], once=args.once, compact_every=args.compact_every)
+        _wait(query, args.once)
+    elif args.job == "stream-prices":
+        log = prices.current_price_log(spark, p[1])
+        feed = file_stream(spark, p[0], PRICE)
+        query = prices.start_current_prices(feed, log, p[2], once=args.once, compact_every=args.compact_every)
+        _wait(query, args.once)
+    elif args.job == "compact-catalogue":
+        catalogue.catalogue_log(spark, p[1], lambda: spark.read.schema(LANDED_PRODUCT).parquet(p[0])).compact()
+    elif args.job == "compact-prices":
+        prices.current_price_log(spark, p[0]).compact()
     else:
         parser.error(f"unknown job {args.job}")
 
 
+def _wait(query, once: bool) -> None:
+    if once:
+        finish(query)
+    else:
+        query.awaitTermination()
+
+
 if __name__ == "__main__":
     main()
