@@ -49,10 +49,6 @@ class DocumentIndex:
             self.id_column, *[F.col(f"_v.{c}").alias(c) for c in self.fields]
         )
 
-    def _next_sequence(self) -> int:
-        batches = self.log.delta_batches()
-        return (batches[-1] + 1) if batches else 0
-
     def apply(self, upserts: DataFrame | None = None, deletes: DataFrame | None = None) -> None:
         """Replace documents by id and remove deleted ids, as one publish.
 
@@ -60,7 +56,7 @@ class DocumentIndex:
         (field by field) is kept, so the outcome does not depend on row
         order.
         """
-        seq = self._next_sequence()
+        seq = self.log.next_delta_number()
         key = self.id_column
         parts = []
         if upserts is not None:
