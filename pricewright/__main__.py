@@ -34,6 +34,7 @@ from pricewright.streaming.common import file_stream, finish
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Run one job from command-line arguments (see the module docstring)."""
     parser = argparse.ArgumentParser(prog="pricewright")
     parser.add_argument("job")
     parser.add_argument("paths", nargs="+")

@@ -18,6 +18,7 @@ TWO_TO_32 = 4294967296.0
 
 
 def uniform(seed: int, stream: str, key: Column) -> Column:
+    """A draw in [0, 1) from the first 32 bits of ``md5('<seed>:<stream>:<key>')``."""
     s = F.concat_ws(":", F.lit(str(seed)), F.lit(stream), key.cast("string"))
     bits = F.conv(F.substring(F.md5(s), 1, 8), 16, 10).cast("bigint")
     return bits.cast("double") / F.lit(TWO_TO_32)

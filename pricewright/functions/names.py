@@ -20,6 +20,7 @@ ASCII_ONLY = r"^[\x00-\x7F]*$"
 
 
 def nfkc_key_text(name: str | None) -> str | None:
+    """The name key of one name: NFKC form, surrounding white space removed, lower-cased."""
     if name is None:
         return None
     return unicodedata.normalize("NFKC", name).strip().lower()
@@ -35,6 +36,7 @@ _nfkc_key = F.pandas_udf(_nfkc_keys, StringType()).asNondeterministic()
 
 
 def ascii_key(name: Column) -> Column:
+    """The name key of a pure-ASCII name, where NFKC changes nothing."""
     # Python's str.strip() removes these ASCII white-space characters.
     return F.lower(F.regexp_replace(name, r"^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$", ""))
 

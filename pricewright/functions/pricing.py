@@ -39,4 +39,5 @@ def gross_price(
 
 
 def total_discount(base_discount: str = "base_discount", promotional_discount: str = "promotional_discount") -> Column:
+    """Parsed base discount plus parsed promotional discount (NULL if either is NULL)."""
     return parse_measure(base_discount) + parse_measure(promotional_discount)

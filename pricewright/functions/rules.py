@@ -23,6 +23,7 @@ MAX_BASE_DISCOUNT = 99
 
 
 def bad_name(name: Column | str = "name") -> Column:
+    """True when the name is NULL or exactly empty."""
     c = F.col(name) if isinstance(name, str) else name
     return c.isNull() | (c == F.lit(""))
 
@@ -34,10 +35,12 @@ def bad_discount(base_discount: Column | str = "base_discount") -> Column:
 
 
 def bad_name_flag(name: Column | str = "name") -> Column:
+    """``bad_name`` that is never NULL."""
     return F.coalesce(bad_name(name), F.lit(False))
 
 
 def bad_discount_flag(base_discount: Column | str = "base_discount") -> Column:
+    """``bad_discount`` that is never NULL (a NULL discount breaks nothing)."""
     return F.coalesce(bad_discount(base_discount), F.lit(False))
 
 

@@ -25,6 +25,7 @@ VALUE_COLUMNS = tuple(c for c in PRODUCT_COLUMNS if c != "product_id")
 
 
 def normalized_op(op: str = "op") -> Column:
+    """The change operation without surrounding white space, lower-cased."""
     return F.lower(strip_space(op))
 
 

@@ -69,14 +69,17 @@ def normalizer() -> Normalizer:
 
 
 def assembled(sales: DataFrame) -> DataFrame:
+    """Sales with their 17 features packed into one vector."""
     return assembler().transform(sales)
 
 
 def normalized(sales: DataFrame) -> DataFrame:
+    """Sales with their feature vector and its unit-length version."""
     return normalizer().transform(assembled(sales))
 
 
 def as_array(vector_col: str) -> Column:
+    """A vector column as an array of doubles."""
     return vector_to_array(F.col(vector_col), "float64")
 
 

@@ -79,6 +79,7 @@ def product_skeleton(lines: DataFrame) -> DataFrame:
 
 
 def with_product_values(skeleton: DataFrame, seed: int = DEFAULT_SEED, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Products with description, start date, measures and categories drawn for the seed."""
     key = F.col("product_id")
     as_of_day = (as_of - dt.date(1970, 1, 1)).days
     days_back = integer_between(seed, "start_date", key, 1, 1000)
@@ -125,6 +126,7 @@ def prices_for(products_with_flag: DataFrame, seed: int = DEFAULT_SEED) -> DataF
 
 
 def generate_prices(lines: DataFrame, seed: int = DEFAULT_SEED, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """One price per product from a listed name, drawn for the seed."""
     return prices_for(with_product_values(product_skeleton(lines), seed, as_of), seed)
 
 

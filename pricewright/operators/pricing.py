@@ -74,4 +74,5 @@ def top_discounted_products(df: DataFrame, k: int = 100) -> DataFrame:
 
 
 def parsed_cost(df: DataFrame) -> DataFrame:
+    """The rows with ``cost`` parsed to a double."""
     return df.withColumn("cost", parse_measure("cost"))

@@ -28,6 +28,7 @@ MAX_ITER = 10
 
 
 def lasso(max_iter: int = MAX_ITER, reg_param: float = REG_PARAM, tol: float = 1e-6) -> LinearRegression:
+    """The L1-only linear regression on the normalized features, with intercept and standardization."""
     return LinearRegression(
         featuresCol=NORMALIZED_VECTOR,
         labelCol=LABEL,
@@ -47,10 +48,12 @@ def price_model(max_iter: int = MAX_ITER, reg_param: float = REG_PARAM, tol: flo
 
 
 def fit_price_model(prepared: DataFrame, max_iter: int = MAX_ITER, reg_param: float = REG_PARAM, tol: float = 1e-6) -> PipelineModel:
+    """Fit the whole pipeline (assemble, normalize, regress) on prepared sales."""
     return price_model(max_iter, reg_param, tol).fit(prepared)
 
 
 def linear_stage(model: PipelineModel) -> LinearRegressionModel:
+    """The fitted regression of a fitted pipeline."""
     return model.stages[-1]
 
 

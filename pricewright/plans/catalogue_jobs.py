@@ -45,6 +45,7 @@ def write_validated(catalogue: DataFrame, clean_path: str, rejected_path: str, m
 
 
 def validate_job(spark: SparkSession, input_path: str, clean_path: str, rejected_path: str, mode: str | None = None) -> None:
+    """Split a landed catalogue into clean and rejected Avro sets."""
     write_validated(read_landed(spark, input_path), clean_path, rejected_path, mode)
 
 
@@ -84,4 +85,5 @@ def validate_and_price_job(
     price_list_path: str,
     mode: str | None = None,
 ) -> None:
+    """Validate a landed catalogue, then price its clean rows, writing all three outputs."""
     validate_and_price(read_landed(spark, input_path), clean_path, rejected_path, price_list_path, mode)

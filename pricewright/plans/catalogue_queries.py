@@ -16,6 +16,7 @@ from pricewright.sources.tables import read_table
 
 
 def products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed catalogue, read with its declared schema."""
     return read_table(spark, tables_dir, "products")
 
 
@@ -80,6 +81,7 @@ def validate_and_price(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row of counts: input rows, distinct rows, rows per rule, rows breaking both, rejected and clean."""
     return validation.validation_summary(products(spark, tables_dir))
 
 
@@ -97,26 +99,32 @@ def rejection_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gross_price_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gross-price count, average, minimum and maximum of distinct clean products per classification and elasticity."""
     return pricing.gross_price_by_segment(products(spark, tables_dir))
 
 
 def top_discounted_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 distinct clean products with the largest combined discount, ranked, ties by smaller id."""
     return pricing.top_discounted_products(products(spark, tables_dir), 100)
 
 
 def duplicate_product_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Name keys (NFKC, trimmed, lower-cased) shared by several product ids."""
     return profiling.duplicate_product_names(products(spark, tables_dir))
 
 
 def approx_distinct_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of distinct name keys (exact below 65,536)."""
     return profiling.approx_distinct_names(products(spark, tables_dir))
 
 
 def approx_gross_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of clean products' gross prices, rank-checked."""
     return profiling.approx_gross_price_quantiles(products(spark, tables_dir))
 
 
 def measure_parse_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per measure column: NULL, empty, unparsable and parsed counts and the parsed range."""
     return profiling.measure_parse_report(products(spark, tables_dir))
 
 

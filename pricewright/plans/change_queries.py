@@ -23,6 +23,7 @@ def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
 
 
 def current_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalogue after the change feed: one row per surviving product."""
     products, feed = _inputs(spark, tables_dir)
     return changes.merge_product_changes(products, feed)
 
@@ -35,6 +36,7 @@ def merge_product_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalogue_as_of(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The catalogue as it stood at ``as_of``: only changes made by then take part."""
     products, feed = _inputs(spark, tables_dir)
     return changes.catalogue_as_of(products, feed, as_of)
 

@@ -14,42 +14,52 @@ from pricewright.sources.tables import read_table
 
 
 def prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The price history, read with its declared schema."""
     return read_table(spark, tables_dir, "prices")
 
 
 def current_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product's latest price record by effective time, whatever order records arrived in."""
     return price_history.current_prices(prices(spark, tables_dir))
 
 
 def current_active_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product's latest price record among those marked active."""
     return price_history.current_active_prices(prices(spark, tables_dir))
 
 
 def price_history_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct price record valid from its effective time until the next record's."""
     return price_history.price_history_intervals(prices(spark, tables_dir))
 
 
 def price_change_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct price record with its product's previous price and the change from it."""
     return price_history.price_change_deltas(prices(spark, tables_dir))
 
 
 def price_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product: record count, priced count and the spread of its prices."""
     return price_history.price_volatility(prices(spark, tables_dir))
 
 
 def daily_price_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day of effective time: distinct records, products touched and average price."""
     return price_history.daily_price_activity(prices(spark, tables_dir))
 
 
 def late_price_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct price records that landed more than a day after taking effect."""
     return price_history.late_price_updates(prices(spark, tables_dir))
 
 
 def enriched_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct price record with its product's name and segment attributes."""
     return price_history.enriched_price_history(prices(spark, tables_dir), read_table(spark, tables_dir, "products"))
 
 
 def frequent_price_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products holding at least 1% of the distinct price records, with their counts."""
     return price_history.frequent_products(prices(spark, tables_dir), 0.01)
 
 

@@ -16,31 +16,38 @@ CONVERGED_TOL = 1e-12
 
 
 def sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """House sales, read with their declared schema."""
     return read_table(spark, tables_dir, "house_sales")
 
 
 def prepared(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Regression input: positive-price sales with age, repeated rows removed."""
     return features.prepared_sales(sales(spark, tables_dir))
 
 
 def positive_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """House sales with a price above 0."""
     return features.positive_prices(sales(spark, tables_dir))
 
 
 def house_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sale with the house's age in 2020."""
     return features.with_age(sales(spark, tables_dir))
 
 
 def deduplicated_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Regression input: positive-price sales with age, repeated rows removed."""
     return prepared(spark, tables_dir)
 
 
 def assembled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each prepared sale with its 17 features as an ordered list of doubles."""
     df = features.assembled(prepared(spark, tables_dir))
     return df.select("id", "sale_date", "price", features.as_array(features.FEATURES_VECTOR).alias("features"))
 
 
 def normalized_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each prepared sale with its feature vector and that vector scaled to unit length."""
     df = features.normalized(prepared(spark, tables_dir))
     return df.select(
         "id",
@@ -52,6 +59,7 @@ def normalized_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every prepared sale with its side, train or test, drawn from a seeded hash of the row."""
     return features.split_sides(prepared(spark, tables_dir), SPLIT_WEIGHTS, SPLIT_SEED)
 
 
@@ -77,12 +85,15 @@ def score_house_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, sample stddev, minimum and maximum of each regression feature."""
     return profiling.feature_summary(prepared(spark, tables_dir))
 
 
 def zipcode_price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per zipcode: sales, average, minimum and maximum price and average price per square foot."""
     return profiling.zipcode_price_stats(prepared(spark, tables_dir))
 
 
 def approx_zipcode_median_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per zipcode: exact sales count and a rank-checked median price."""
     return profiling.approx_zipcode_median_price(prepared(spark, tables_dir))

@@ -20,8 +20,10 @@ def _files() -> dict[str, Path]:
 
 
 def reference_sql_names() -> list[str]:
+    """Names of the queries that have reference SQL."""
     return sorted(_files())
 
 
 def reference_sql(name: str) -> str:
+    """The reference SQL of one query."""
     return _files()[name].read_text()

@@ -49,9 +49,11 @@ def predictions(sales: DataFrame, seed: int = 2020, weights=(0.7, 0.3), max_iter
 def predict_house_prices_job(
     spark: SparkSession, sales_csv_path: str, output_path: str, seed: int = 2020, mode: str | None = None
 ) -> None:
+    """Read sales CSV, fit on the training side, write test-side price and prediction as CSV."""
     check_destinations(spark, [output_path], mode)
     write_csv(predictions(read_sales_csv(spark, sales_csv_path), seed), output_path, mode)
 
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
+    """Read a written prediction file as (price, prediction)."""
     return read_csv_typed(spark, path, PREDICTION_SCHEMA)

@@ -12,22 +12,27 @@ from pricewright.sources.tables import read_table
 
 
 def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The word lists, one row per line."""
     return read_table(spark, tables_dir, "name_lines")
 
 
 def numbered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every word-list line with its 0-based position in its list."""
     return generate.number_lines(lines(spark, tables_dir)).select("list_name", "ordinal", "line")
 
 
 def generate_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One generated product per product line plus four with empty names."""
     return generate.generate_products(lines(spark, tables_dir))
 
 
 def generate_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One generated price per product from a listed name."""
     return generate.generate_prices(lines(spark, tables_dir))
 
 
 def generate_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One generated customer per customer line, id 'c' plus its position."""
     return generate.generate_customers(lines(spark, tables_dir))
 
 

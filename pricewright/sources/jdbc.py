@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def key_bounds(spark: SparkSession, url: str, table: str, key: str, properties: dict) -> tuple[int | None, int | None]:
+    """Smallest and largest value of ``key`` in the table (both NULL when it is empty)."""
     bounds_query = f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}) bounds"
     row = spark.read.jdbc(url, bounds_query, properties=properties).first()
     return (row["lo"], row["hi"]) if row is not None else (None, None)
@@ -22,6 +23,7 @@ def key_bounds(spark: SparkSession, url: str, table: str, key: str, properties:
 def read_in_key_ranges(
     spark: SparkSession, url: str, table: str, key: str, num_ranges: int = 4, properties: dict | None = None
 ) -> DataFrame:
+    """Read a table in ``num_ranges`` parallel ranges of an integer key; an empty table gives no rows."""
     props = dict(properties or {})
     lo, hi = key_bounds(spark, url, table, key, props)
     if lo is None:
@@ -50,4 +52,5 @@ def read_by_predicates(
 
 
 def append_table(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
+    """Create the table if missing and append every row."""
     df.write.jdbc(url, table, mode="append", properties=dict(properties or {}))

@@ -22,6 +22,7 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists."""
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath))
 
@@ -48,4 +49,5 @@ def check_destinations(spark: SparkSession, paths: Iterable[str], mode: str | No
 
 
 def write_mode(mode: str | None) -> str:
+    """The save mode for a job mode (refusing existing output by default)."""
     return "errorifexists" if mode in REFUSING_MODES else mode

@@ -8,6 +8,7 @@ from pricewright.schemas import TABLE_SCHEMAS
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Where the named table is stored under the tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -12,6 +12,7 @@ from pricewright.sources.merge_log import MergeLog
 
 
 def empty_versions(spark: SparkSession) -> DataFrame:
+    """An empty table of price versions."""
     return spark.createDataFrame(
         [],
         "product_id bigint, _r struct<updated_time:timestamp,landed_at:timestamp,"
@@ -34,6 +35,7 @@ def resolve_latest(versions: DataFrame) -> DataFrame:
 
 
 def current_from_versions(resolved: DataFrame) -> DataFrame:
+    """Current-price rows of the resolved versions."""
     return resolved.select(
         "product_id",
         F.col("_r.price").alias("price"),
@@ -44,10 +46,12 @@ def current_from_versions(resolved: DataFrame) -> DataFrame:
 
 
 def current_price_log(spark: SparkSession, root: str) -> MergeLog:
+    """The streamed current-price table: one delta of latest records per batch."""
     return MergeLog(spark, root, lambda: empty_versions(spark), resolve_latest)
 
 
 def current_prices(log: MergeLog) -> DataFrame:
+    """The streamed current prices as they stand now."""
     return current_from_versions(log.current())
 
 
