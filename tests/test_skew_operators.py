@@ -3,6 +3,8 @@
 import datetime as dt
 from collections import Counter
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pricewright.operators.bags import except_all, replicate
@@ -84,3 +86,46 @@ def test_neighbours_over_range_buckets_when_one_instant_holds_most_rows(spark):
         nxt = ordered[idx + 1] if idx + 1 < len(ordered) and ordered[idx + 1][0] == k else None
         expected.append((k, t, s, prev[3] if prev else None, nxt[3] if nxt else None))
     assert sorted(tuple(r) for r in got.collect()) == sorted(expected)
+
+
+
+@settings(max_examples=6, deadline=None)
+@given(
+    st.lists(
+        st.tuples(st.sampled_from([1, 2, 3, None]), st.integers(0, 50), st.integers(0, 3), st.integers(-5, 5)),
+        min_size=1,
+        max_size=60,
+        unique_by=lambda r: (r[0], r[1], r[2]),
+    ),
+    st.sampled_from(["time", "range"]),
+)
+def test_neighbours_match_brute_force_on_random_rows(spark, rows, bucketing):
+    from pricewright.operators.skew import with_range_buckets
+
+    base = dt.datetime(2022, 1, 1)
+    data = [(k, base + dt.timedelta(minutes=17 * m), s, v) for k, m, s, v in rows]
+    df = spark.createDataFrame(data, "k long, t timestamp, s int, v int")
+    order = [F.col("t"), F.col("s")]
+    if bucketing == "range":
+        df = with_range_buckets(df, "k", order, parts=4)
+        bucket = F.col("_rb")
+    else:
+        bucket = F.date_trunc("hour", "t")
+    got = ordered_neighbours(df, "k", order, bucket, ["v"]).select(
+        "k", "t", "s", F.col("_prev.v").alias("pv"), F.col("_next.v").alias("nv")
+    )
+    ordered = sorted(data, key=lambda r: (r[0] is not None, r[0] or 0, r[1], r[2]))
+    expected = []
+    for i, (k, t, s, v) in enumerate(ordered):
+        prev = ordered[i - 1] if i > 0 and ordered[i - 1][0] == k else None
+        nxt = ordered[i + 1] if i + 1 < len(ordered) and ordered[i + 1][0] == k else None
+        expected.append((k, t, s, prev[3] if prev else None, nxt[3] if nxt else None))
+    assert sorted((tuple(r) for r in got.collect()), key=str) == sorted(expected, key=str)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.integers(0, 40), min_size=1, max_size=8), st.integers(1, 7))
+def test_replicate_matches_counts(spark, counts, chunk):
+    df = spark.createDataFrame([(i, n) for i, n in enumerate(counts)], "k int, n long")
+    got = Counter(r.k for r in replicate(df, "n", chunk=chunk).collect())
+    assert got == Counter({i: n for i, n in enumerate(counts) if n > 0})
