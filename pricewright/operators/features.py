@@ -68,9 +68,25 @@ def normalizer() -> Normalizer:
     return Normalizer(p=2.0, inputCol=FEATURES_VECTOR, outputCol=NORMALIZED_VECTOR)
 
 
+def require_features(sales: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Fail on the first sale with a NULL feature, naming the sale and the features.
+
+    The check wraps the first feature column, which assembling reads, so the
+    optimizer cannot prune it; it runs in the JVM with the rest of the row.
+    """
+    missing = F.concat_ws(",", *[F.when(F.col(f).isNull(), F.lit(f)) for f in features])
+    any_missing = F.lit(False)
+    for f in features:
+        any_missing = any_missing | F.col(f).isNull()
+    sale = F.coalesce(F.col("id").cast("string"), F.lit("?")) if "id" in sales.columns else F.lit("?")
+    message = F.concat(F.lit("house sale "), sale, F.lit(" has a NULL regression feature: "), missing)
+    first = features[0]
+    return sales.withColumn(first, F.when(any_missing, F.raise_error(message)).otherwise(F.col(first)))
+
+
 def assembled(sales: DataFrame) -> DataFrame:
-    """Sales with their 17 features packed into one vector."""
-    return assembler().transform(sales)
+    """Sales with their 17 features packed into one vector; a NULL feature fails the job."""
+    return assembler().transform(require_features(sales))
 
 
 def normalized(sales: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pricewright.operators.features import (
     FEATURES,
+    require_features,
     LABEL,
     NORMALIZED_VECTOR,
     as_array,
@@ -49,7 +50,12 @@ def price_model(max_iter: int = MAX_ITER, reg_param: float = REG_PARAM, tol: flo
 
 def fit_price_model(prepared: DataFrame, max_iter: int = MAX_ITER, reg_param: float = REG_PARAM, tol: float = 1e-6) -> PipelineModel:
     """Fit the whole pipeline (assemble, normalize, regress) on prepared sales."""
-    return price_model(max_iter, reg_param, tol).fit(prepared)
+    return price_model(max_iter, reg_param, tol).fit(require_features(prepared))
+
+
+def score(model: PipelineModel, sales: DataFrame) -> DataFrame:
+    """Predict a price for every sale; a NULL feature fails the job."""
+    return model.transform(require_features(sales))
 
 
 def linear_stage(model: PipelineModel) -> LinearRegressionModel:

@@ -74,14 +74,14 @@ def price_model_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on the training side (at most 10 iterations) and report error on the test side."""
     split = features.split_sides(prepared(spark, tables_dir), SPLIT_WEIGHTS, SPLIT_SEED)
     model = regression.fit_price_model(split.where(F.col("side") == "train"))
-    return regression.evaluation_report(model.transform(split))
+    return regression.evaluation_report(regression.score(model, split))
 
 
 def score_house_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on all prepared sales, then predict every input sale (copies and bad prices included)."""
     raw = sales(spark, tables_dir)
     model = regression.fit_price_model(features.prepared_sales(raw), CONVERGED_ITER, regression.REG_PARAM, CONVERGED_TOL)
-    return model.transform(features.with_age(raw)).select("id", "sale_date", "price", "prediction")
+    return regression.score(model, features.with_age(raw)).select("id", "sale_date", "price", "prediction")
 
 
 def feature_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

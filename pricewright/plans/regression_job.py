@@ -43,7 +43,7 @@ def predictions(sales: DataFrame, seed: int = 2020, weights=(0.7, 0.3), max_iter
     """Price and prediction of every test-side row of the prepared sales."""
     split = features.split_sides(features.prepared_sales(sales), weights, seed)
     model = regression.fit_price_model(split.where(F.col("side") == "train"), max_iter)
-    return model.transform(split.where(F.col("side") == "test")).select("price", "prediction")
+    return regression.score(model, split.where(F.col("side") == "test")).select("price", "prediction")
 
 
 def predict_house_prices_job(

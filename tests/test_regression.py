@@ -75,8 +75,10 @@ def test_scoring_every_sale(spark, data_dir, sales):
 
 def test_null_feature_fails_the_job(spark, data_dir):
     odd = read_table(spark, os.path.join(data_dir, "odd"), "house_sales")
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="has a NULL regression feature"):
         features.assembled(features.prepared_sales(odd)).collect()
+    with pytest.raises(Exception, match="has a NULL regression feature"):
+        regression.fit_price_model(features.prepared_sales(odd))
 
 
 def test_sales_csv_reader_infers_and_widens(spark, tmp_dir):
