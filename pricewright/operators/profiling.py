@@ -157,10 +157,11 @@ def approx_zipcode_median_price(
     ensure_checkpoint_dir(prepared.sparkSession)
     # the sales are read twice (sketch, then counts); keep just the two columns needed
     prepared = prepared.select("zipcode", LABEL).checkpoint()
+    # one row per zipcode; fixed once so that sizing it and joining it read the same sketch
     candidates = prepared.groupBy("zipcode").agg(
         F.count(F.lit(1)).alias("sales"),
         F.percentile_approx(price, levels, accuracy).alias("_c"),
-    )
+    ).checkpoint()
     rows = prepared.select("zipcode", LABEL)
     if candidates.count() <= BROADCAST_GROUPS:
         small = F.broadcast(candidates.withColumnRenamed("zipcode", "_z"))
