@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pricewright.functions.draws import cents_between, integer_between, pick, uniform
 from pricewright.operators.skew import broadcast_if_small
-from pricewright.session import ensure_checkpoint_dir
+from pricewright.session import checkpointed
 
 # Category values of generated products.
 ELASTICITIES = ("highly-elastic", "medium-elastic", "medium-inelastic", "highly-inelastic")
@@ -39,12 +39,10 @@ def number_lines(lines: DataFrame, group: str = "list_name", order: str = "line_
     positions. The range-partitioned rows are checkpointed so that task
     positions cannot change between the counting and the numbering.
     """
-    spark = lines.sparkSession
-    ensure_checkpoint_dir(spark)
     ranged = lines.repartitionByRange(F.col(group), F.col(order)).sortWithinPartitions(group, order)
-    tagged = ranged.select(
-        "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_pos")
-    ).checkpoint()
+    tagged = checkpointed(
+        ranged.select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_pos"))
+    )
     spans = tagged.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.select(

@@ -23,7 +23,7 @@ from pricewright.functions.pricing import gross_price
 from pricewright.operators.features import FEATURES, LABEL
 from pricewright.operators.pricing import distinct_clean
 from pricewright.operators.skew import salted_join
-from pricewright.session import ensure_checkpoint_dir
+from pricewright.session import checkpointed
 
 # Rank accuracy of percentile_approx: the relative rank error is at most 1/accuracy.
 QUANTILE_ACCURACY = 10_000
@@ -154,14 +154,12 @@ def approx_zipcode_median_price(
     """
     levels = candidate_levels(0.5, tolerance)
     price = F.col(LABEL)
-    ensure_checkpoint_dir(prepared.sparkSession)
     # the sales are read twice (sketch, then counts); keep just the two columns needed
-    prepared = prepared.select("zipcode", LABEL).checkpoint()
-    # one row per zipcode; fixed once so that sizing it and joining it read the same sketch
+    prepared = checkpointed(prepared.select("zipcode", LABEL))
     candidates = prepared.groupBy("zipcode").agg(
         F.count(F.lit(1)).alias("sales"),
         F.percentile_approx(price, levels, accuracy).alias("_c"),
-    ).checkpoint()
+    )
     rows = prepared.select("zipcode", LABEL)
     if candidates.count() <= BROADCAST_GROUPS:
         small = F.broadcast(candidates.withColumnRenamed("zipcode", "_z"))

@@ -22,7 +22,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricewright.session import ensure_checkpoint_dir
+from pricewright.session import checkpointed
 
 
 def hot_keys(df: DataFrame, key: str, share: float, rows_per_task: int) -> DataFrame:
@@ -146,10 +146,9 @@ def with_range_buckets(df: DataFrame, key: str, order: list[Column], parts: int
     something a retried task could compute differently.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     n = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, F.col(key), *order)
-    return ranged.withColumn("_rb", F.spark_partition_id()).checkpoint()
+    return checkpointed(ranged.withColumn("_rb", F.spark_partition_id()))
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:

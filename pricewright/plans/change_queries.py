@@ -11,7 +11,7 @@ from pricewright.operators import changes
 from pricewright.operators.publish import raw_documents
 from pricewright.plans.catalogue_jobs import validate_and_price
 from pricewright.schemas import RAW_DOCUMENT
-from pricewright.session import ensure_checkpoint_dir, scratch_path
+from pricewright.session import checkpointed, scratch_path
 from pricewright.sources.search_index import DocumentIndex
 from pricewright.sources.tables import read_table
 
@@ -48,8 +48,7 @@ def price_current_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
     rather than merged three times.
     """
     out = scratch_path(spark, "current-catalogue")
-    ensure_checkpoint_dir(spark)
-    current = current_catalogue(spark, tables_dir).checkpoint()
+    current = checkpointed(current_catalogue(spark, tables_dir))
     return validate_and_price(current, f"{out}/clean", f"{out}/rejected", f"{out}/price-list")
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings the jobs are tuned for: adaptive execution (coalescing
 # small shuffle partitions towards a target size, splitting skewed join
@@ -73,6 +73,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     shared_dir(spark)
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the checkpoint folder with its lineage cut.
+
+    Every frame checkpointed here ends in a shuffle, so the second pass a
+    reliable checkpoint makes (after the action that triggers it) re-reads
+    that shuffle's output rather than recomputing the inputs; caching first
+    would cost more than it saves.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared folder for one job run."""
     return f"{shared_dir(spark)}/pricewright/{name}-{uuid.uuid4().hex[:12]}"
