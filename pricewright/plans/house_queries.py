@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,18 +64,34 @@ def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.split_sides(prepared(spark, tables_dir), SPLIT_WEIGHTS, SPLIT_SEED)
 
 
+def _one_row(spark: SparkSession, report: DataFrame) -> DataFrame:
+    """Compute a one-row report now and return it as a frame."""
+    return spark.createDataFrame([report.first()], report.schema)
+
+
 def lasso_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit the Lasso model on all prepared sales to convergence and report objective and R-squared."""
-    rows = prepared(spark, tables_dir)
-    model = regression.fit_price_model(rows, CONVERGED_ITER, regression.REG_PARAM, CONVERGED_TOL)
-    return regression.fit_report(model, rows)
+    """Fit the Lasso model on all prepared sales to convergence and report objective and R-squared.
+
+    The prepared sales feed two passes (the fit and the report), so they are
+    kept for the duration instead of being deduplicated twice.
+    """
+    rows = prepared(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = regression.fit_price_model(rows, CONVERGED_ITER, regression.REG_PARAM, CONVERGED_TOL)
+        return _one_row(spark, regression.fit_report(model, rows))
+    finally:
+        rows.unpersist()
 
 
 def price_model_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on the training side (at most 10 iterations) and report error on the test side."""
     split = features.split_sides(prepared(spark, tables_dir), SPLIT_WEIGHTS, SPLIT_SEED)
-    model = regression.fit_price_model(split.where(F.col("side") == "train"))
-    return regression.evaluation_report(regression.score(model, split))
+    split = split.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = regression.fit_price_model(split.where(F.col("side") == "train"))
+        return _one_row(spark, regression.evaluation_report(regression.score(model, split)))
+    finally:
+        split.unpersist()
 
 
 def score_house_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
