@@ -233,3 +233,38 @@ def frequent_products(prices: DataFrame, share: float = 0.01, slack: float = 0.0
         F.count(F.lit(1)).alias("records")
     )
     return counts.where(F.col("records") >= F.lit(threshold)).select("product_id", "records")
+
+
+def hot_product_report(prices: DataFrame, changes: DataFrame, share: float = 0.01) -> DataFrame:
+    """Products holding at least ``share`` of the distinct price records or of the change events.
+
+    For each such product: price_records and price_share (of all distinct
+    price records), change_events and change_share (of all distinct change
+    ids). It shows which products need their rows split when they are joined
+    or windowed. Counts are partial aggregations; the two totals are single
+    numbers.
+    """
+    records = distinct_records(prices).groupBy("product_id").agg(F.count(F.lit(1)).alias("price_records"))
+    events = (
+        changes.select("product_id", "change_id")
+        .distinct()
+        .groupBy("product_id")
+        .agg(F.count(F.lit(1)).alias("change_events"))
+    )
+    total_records = records.agg(F.sum("price_records")).first()[0] or 0
+    total_events = events.agg(F.sum("change_events")).first()[0] or 0
+    joined = records.join(events, "product_id", "full_outer").select(
+        "product_id",
+        F.coalesce(F.col("price_records"), F.lit(0)).cast("long").alias("price_records"),
+        F.coalesce(F.col("change_events"), F.lit(0)).cast("long").alias("change_events"),
+    )
+    price_share = F.col("price_records").cast("double") / F.lit(float(max(total_records, 1)))
+    change_share = F.col("change_events").cast("double") / F.lit(float(max(total_events, 1)))
+    report = joined.select(
+        "product_id",
+        "price_records",
+        price_share.alias("price_share"),
+        "change_events",
+        change_share.alias("change_share"),
+    )
+    return report.where((F.col("price_share") >= F.lit(share)) | (F.col("change_share") >= F.lit(share)))

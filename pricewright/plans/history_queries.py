@@ -92,3 +92,8 @@ def price_below_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
         .where(F.col("cost").isNotNull() & F.col("current_price").isNotNull() & (F.col("current_price") < F.col("cost")))
         .select("product_id", "cost", "current_price", (F.col("cost") - F.col("current_price")).alias("shortfall"))
     )
+
+
+def hot_product_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products holding at least 1% of the distinct price records or of the change events, with their shares."""
+    return price_history.hot_product_report(prices(spark, tables_dir), read_table(spark, tables_dir, "product_changes"))
