@@ -22,3 +22,4 @@ def test_empty_price_history(spark):
     assert price_history.price_change_deltas(prices).count() == 0
     assert price_history.frequent_products(prices).count() == 0
     assert price_history.enriched_price_history(prices, spark.createDataFrame([], LANDED_PRODUCT)).count() == 0
+
