@@ -5,26 +5,30 @@ with a smaller doc_id. Matches never cross documents, and all are judged on
 the texts as they came.
 
 Every string of 50 bytes is represented by the smallest hash among its
-substrings of 16 bytes. Equal strings have equal hashes, and neighbouring
-strings mostly share theirs, so a document is a few runs of strings per hash.
-Hashes that only one document has cannot match and are dropped. The runs of
-the others are brought together by hash, with the text they cover, and their
-suffixes are sorted: strings that match stand next to each other.
+substrings of 16 bytes, its key. Equal strings have equal keys, and
+neighbouring strings mostly share theirs, so a document is a series of runs,
+one key each. Hashes of the runs are sorted first:
+
+- A run that a smaller document has as a whole goes as a whole.
+- A key whose runs are all equal, or that only one run has, needs no more.
+- The others, mostly at the edges of passages, are brought together by key
+  with the text they cover, and their suffixes are sorted: strings that match
+  stand next to each other.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.llm.sorted_groups import shared_keys
 from pricewright.llm.suffix_order import common_prefix_reaches, suffix_array
-from pricewright.llm.word_arrays import ODD, SpanHasher, mixed, text_blocks
+from pricewright.llm.word_arrays import ODD, SpanHasher, TextBlock, mixed, text_blocks
 
 LENGTH, SEED_LENGTH = 50, 16
 LONGEST_RUN = 64
@@ -47,56 +51,124 @@ def string_keys(text: np.ndarray) -> np.ndarray:
     return low
 
 
-def key_runs(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of a text's strings and where each run of one key begins."""
-    if len(text) < LENGTH:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    keys = string_keys(text)
-    starts = np.append(0, np.flatnonzero(keys[1:] != keys[:-1]) + 1)
-    return keys, starts
+@dataclass
+class Runs:
+    """Runs of a text's strings that share a key, at most LONGEST_RUN strings each."""
+
+    key: np.ndarray
+    start: np.ndarray
+    stop: np.ndarray  # after the last byte that the run covers
+    content: np.ndarray  # 32-bit hash of the bytes it covers
+
+    def names(self) -> np.ndarray:
+        """One number per run, from its key and its content."""
+        return run_names(self.key, self.content)
+
+
+def run_names(key: np.ndarray, content: np.ndarray) -> np.ndarray:
+    return mixed(key * ODD + content.astype(np.uint64)).view(np.int64)
+
+
+def key_runs(block: TextBlock) -> tuple[Runs, np.ndarray]:
+    """The runs of all texts of a block, at places in the block, and the first run of each text."""
+    keys, starts, stops, counts = [], [], [], [0]
+    for i in range(block.size):
+        text = block.text(i)
+        found = 0
+        if len(text) >= LENGTH:
+            own = string_keys(text)
+            new = np.append(True, own[1:] != own[:-1])
+            begun = np.flatnonzero(new)
+            if len(own) > LONGEST_RUN:  # long runs of one key are cut
+                place = np.arange(len(own)) - np.repeat(begun, np.diff(np.append(begun, len(own))))
+                begun = np.flatnonzero(place % LONGEST_RUN == 0)
+            keys.append(own[begun])
+            starts.append(begun + block.bounds[i])
+            stops.append(np.append(begun[1:], len(own)) + block.bounds[i] + LENGTH - 1)
+            found = len(begun)
+        counts.append(found)
+    key, start, stop = (np.concatenate(c) if c else np.zeros(0, np.int64) for c in (keys, starts, stops))
+    content = SpanHasher(block.data)(start, stop) >> np.uint64(32)
+    return Runs(key.astype(np.uint64), start, stop, content.astype(np.uint32)), np.cumsum(counts)
 
 
 def key_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(key, doc_id) of each text, once per key; copies of a text met before in the task are left out."""
+    """(key, content, doc_id) of each run; copies of a text met before in the task are left out."""
     seen: dict[bytes, int] = {}
     for batch in batches:
-        ids = batch.column("doc_id").to_pylist()
+        ids = batch.column("doc_id").to_numpy()
         for block in text_blocks(batch.column("text")):
-            found = [np.zeros(0, np.uint64)]
-            docs = [np.zeros(0, np.int64)]
-            for i in range(block.size):
-                text, doc = block.text(i), ids[block.first + i]
-                digest = hashlib.blake2b(text, digest_size=16).digest()
+            runs, bounds = key_runs(block)
+            docs = ids[block.first : block.first + block.size]
+            fresh = np.zeros(block.size, bool)
+            for i, doc in enumerate(docs.tolist()):
+                digest = hashlib.blake2b(block.text(i), digest_size=16).digest()
                 if seen.get(digest, doc + 1) > doc:
-                    seen[digest] = doc
-                    keys, starts = key_runs(text)
-                    found.append(np.unique(keys[starts]))
-                    docs.append(np.full(len(found[-1]), doc))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(docs))], names=["key", "doc_id"])
+                    seen[digest], fresh[i] = doc, True
+            chosen = np.repeat(fresh, np.diff(bounds))
+            columns = runs.key[chosen].view(np.int64), runs.content[chosen].view(np.int32), np.repeat(docs, np.diff(bounds))[chosen]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "content", "doc_id"])
+
+
+def match_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc_id, run, whole) of runs to look at, from rows sorted by key, content and doc_id.
+
+    ``whole``: a smaller document has the run too. Otherwise the document is
+    the first with this run, and its key has other runs to compare it with.
+    Groups may span batches; one row is held back, however large they are.
+    """
+    last_key = last_content = first_doc = None
+    waiting: list[tuple[int, int]] = []  # the first run of a key with no other run so far
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        key, content, doc = (column.to_numpy() for column in batch.columns)
+        new_key = np.append(key[0] != last_key, key[1:] != key[:-1])
+        new_run = new_key | np.append(content[0] != last_content, content[1:] != content[:-1])
+        names = run_names(key.view(np.uint64), content.view(np.uint32))
+        at = np.maximum.accumulate(np.where(new_run, np.arange(len(key)), -1))
+        firsts = np.where(at >= 0, doc[at], -1 if first_doc is None else first_doc)
+        whole = ~new_run & (doc > firsts)
+        # a first run counts once its key has a second one: further runs do at once
+        group = np.cumsum(new_key)
+        runs_of_key = np.bincount(group, new_run, group[-1] + 1)
+        open_ = new_run & (~new_key | (runs_of_key[group] > 1))
+        extra = waiting if not new_key[0] and runs_of_key[group[0]] > 0 else []
+        if new_key.any() or extra:
+            waiting = []
+        start = int(np.flatnonzero(new_key)[-1]) if new_key.any() else None
+        if start is not None and runs_of_key[group[-1]] == 1:
+            waiting = [(int(doc[start]), int(names[start]))]
+        last_key, last_content, first_doc = key[-1], content[-1], firsts[-1]
+        chosen = whole | open_
+        docs = np.append(doc[chosen], np.array([d for d, _ in extra], np.int64))
+        found = np.append(names[chosen], np.array([n for _, n in extra], np.int64))
+        flags = np.append(whole[chosen], np.zeros(len(extra), bool))
+        yield pa.RecordBatch.from_arrays([pa.array(docs), pa.array(found), pa.array(flags)], names=["doc_id", "run", "whole"])
+
+
+def among(names: np.ndarray, wanted: pa.ListArray, first: int, bounds: np.ndarray) -> np.ndarray:
+    """Marks the runs of each text whose name is in that text's list."""
+    found = np.zeros(len(names), bool)
+    for i, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
+        values = wanted[first + i].values
+        if values is not None and len(values) and b > a:
+            found[a:b] = np.isin(names[a:b], values.to_numpy())
+    return found
 
 
 def run_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The runs of each text whose key another document has, with the bytes they cover."""
+    """The runs to compare, with the bytes they cover."""
     for batch in batches:
-        ids, keys = batch.column("doc_id").to_numpy(), batch.column("keys")
+        ids, wanted = batch.column("doc_id").to_numpy(), batch.column("open")
         for block in text_blocks(batch.column("text")):
-            rows = []
-            for i in range(block.size):
-                text, wanted = block.text(i), np.sort(keys[block.first + i].values.to_numpy())
-                own, starts = key_runs(text)
-                if not len(own):
-                    continue
-                stops, own = np.append(starts[1:], len(own)), own[starts].view(np.int64)
-                at = np.minimum(np.searchsorted(wanted, own), len(wanted) - 1)
-                shared = wanted[at] == own
-                raw = text.tobytes()
-                for key, start, stop in zip(own[shared].tolist(), starts[shared].tolist(), stops[shared].tolist()):
-                    for part in range(start, stop, LONGEST_RUN):
-                        rows.append((key, int(ids[block.first + i]), part, raw[part : min(part + LONGEST_RUN, stop) + LENGTH - 1]))
-            if rows:
-                key, doc, start, passage = zip(*rows)
-                columns = [pa.array(key, pa.int64()), pa.array(doc, pa.int64()), pa.array(start, pa.int64()), pa.array(passage, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, names=["key", "doc_id", "start", "passage"])
+            runs, bounds = key_runs(block)
+            at = np.flatnonzero(among(runs.names(), wanted, block.first, bounds))
+            text = np.searchsorted(bounds, at, "right") - 1
+            raw = block.data.tobytes()
+            passages = [raw[a:b] for a, b in zip(runs.start[at].tolist(), runs.stop[at].tolist())]
+            columns = [runs.key[at].view(np.int64), ids[block.first + text], runs.start[at] - block.bounds[text]]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(passages, pa.binary())], names=["key", "doc_id", "start", "passage"])
 
 
 class EarlierStrings:
@@ -199,17 +271,19 @@ def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         spans, copies = batch.column("spans"), batch.column("is_copy").to_pylist()
         for block in text_blocks(batch.column("text")):
-            rows = []
+            runs, bounds = key_runs(block)
+            whole, rows = among(runs.names(), batch.column("whole"), block.first, bounds), []
             for i in range(block.size):
-                text, span = block.text(i).tobytes(), spans[block.first + i].values
-                none = span is None or not len(span)
-                starts, stops = (np.zeros(0, np.int64),) * 2 if none else (span.field(c).to_numpy() for c in ("start", "stop"))
+                text, span, own = block.text(i).tobytes(), spans[block.first + i].values, slice(bounds[i], bounds[i + 1])
+                starts, stops = (np.sort(c[own][whole[own]] - block.bounds[i]) for c in (runs.start, runs.stop))
                 if copies[block.first + i] and len(text) >= LENGTH:
                     starts, stops = np.array([0]), np.array([len(text)])
+                elif span is not None and len(span):
+                    starts, stops = np.append(starts, span.field("start").to_numpy()), np.append(stops, span.field("stop").to_numpy())
                 rows.append((*cut_text(text, starts, stops), len(text)))
-            kept, removed, runs, size = zip(*rows)
+            kept, removed, cuts, size = zip(*rows)
             part = batch.column("doc_id")[block.first : block.first + block.size]
-            columns = [part, pa.array(kept, pa.binary()), pa.array(size, pa.int64()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64())]
+            columns = [part, pa.array(kept, pa.binary()), pa.array(size, pa.int64()), pa.array(removed, pa.int64()), pa.array(cuts, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
 
@@ -228,17 +302,18 @@ def cut_repeated_passages(docs: DataFrame) -> DataFrame:
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     copies = digests.join(firsts, "digest").where("doc_id > first").select("doc_id", "digest").distinct()
 
-    keys = named.mapInArrow(key_batches, "key bigint, doc_id bigint").repartition("key").sortWithinPartitions("key", "doc_id")
-    shared = keys.mapInArrow(lambda b: shared_keys(b, ["key", "doc_id", "first"]), "key bigint, doc_id bigint, first bigint")
-    wanted = shared.groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
-    runs = named.join(wanted, "doc_id").select("doc_id", "text", "keys").mapInArrow(run_batches, RUNS)
+    keys = named.mapInArrow(key_batches, "key bigint, content int, doc_id bigint").repartition("key").sortWithinPartitions("key", "content", "doc_id")
+    matches = keys.mapInArrow(match_batches, "doc_id bigint, run bigint, whole boolean")
+    lists = [F.collect_list(F.when(F.col("whole") == flag, F.col("run"))).alias(name) for name, flag in (("whole", True), ("open", False))]
+    matches = matches.groupBy("doc_id").agg(*lists)
+    runs = named.join(matches, "doc_id").select("doc_id", "text", "open").mapInArrow(run_batches, RUNS)
     spans = runs.repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(span_batches, SPANS)
     spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    found = spans.join(copies.withColumn("is_copy", F.lit(True)), "doc_id", "full")
-    joined = named.join(found, "doc_id", "left")
+    marked = named.join(matches, "doc_id", "left").join(spans, "doc_id", "left").join(copies.withColumn("is_copy", F.lit(True)), "doc_id", "left")
     copied = F.coalesce(F.col("is_copy") & (F.col("digest") == digest), F.lit(False))
-    unnamed = texts.where("doc_id is null").select("*", F.lit(None).cast("array<struct<start:bigint,stop:bigint>>").alias("spans"), F.lit(False).alias("is_copy"))
-    marked = joined.select("doc_id", "text", "spans", copied.alias("is_copy")).unionByName(unnamed)
+    marked = marked.select("doc_id", "text", "whole", "spans", copied.alias("is_copy"))
+    nothing = [F.lit(None).cast("array<bigint>"), F.lit(None).cast("array<struct<start:bigint,stop:bigint>>"), F.lit(False)]
+    marked = marked.union(texts.where("doc_id is null").select("doc_id", "text", *nothing))
     return marked.mapInArrow(cut_batches, "doc_id bigint, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")
 
 
