@@ -8,8 +8,9 @@ similar, they share a shingle among the first quarter of each, their prefix;
 only prefixes are shuffled and joined. How frequent a shingle is comes from
 counts over the whole corpus in a table of fixed size; it orders the sets but
 never decides a link. Pairs are ruled out by their lengths, by where the
-shared shingle stands in both sets, and by counts of both sets over ranges of
-the rest. What is left is verified on the full sets, once per pair.
+shared shingle stands in both sets, by how many they share there, and by
+counts of both sets over ranges of the rest. What is left is verified on the
+full sets, once per pair.
 
 Groups matter here, not pairs, so large groups of near copies are not joined
 each with each. First every document is compared with one other for each
@@ -202,8 +203,17 @@ def verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return both.select("a", "b", "left", "right").mapInArrow(verify_batches, "a bigint, b bigint, links boolean")
 
 
-def pair_of(x: str, y: str) -> list[Column]:
-    return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
+def likely_pairs(met: DataFrame, doc: str, n: str, other: str, other_n: str) -> DataFrame:
+    """Pairs (a, b) that share enough prefix shingles to link, from one row per shared shingle.
+
+    Of two sets, take the one whose prefix ends first in the common order. All
+    that the sets share lies in both prefixes or in the rest of that set. So
+    what its rest cannot hold must be among the shared prefix shingles.
+    """
+    pairs = met.groupBy(F.least(doc, other).alias("a"), F.greatest(doc, other).alias("b"))
+    pairs = pairs.agg(F.count("*").alias("shared"), F.max(F.greatest(n, other_n)).alias("larger"), F.max(F.col(n) + F.col(other_n)).alias("sum"))
+    rest = F.ceil(F.col("larger") * PERCENT / 100) - 1
+    return pairs.where((100 + PERCENT) * (F.col("shared") + rest) >= PERCENT * F.col("sum")).select("a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -225,7 +235,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     prefixes = named.mapInArrow(partial(prefix_batches, counts), MEMBERS).repartition("shingle").sortWithinPartitions("shingle", "doc_id")
     stars = tables.write("stars", prefixes.mapInArrow(star_batches, STARS))
     near_centre = stars.where(F.col("doc_id") != F.col("centre")).where(may_link(F.col("n"), F.col("place"), F.col("centre_n"), F.col("centre_place")))
-    tried = tables.write("tried", verified(named, tables.write("pairs", near_centre.select(*pair_of("doc_id", "centre")).distinct())))
+    tried = tables.write("tried", verified(named, tables.write("pairs", likely_pairs(near_centre, "doc_id", "n", "centre", "centre_n"))))
 
     # documents with equal sets link without being compared
     copies = sets.where("n_shingles > 0 and doc_id is not null")
@@ -254,7 +264,7 @@ def across_groups(stars: DataFrame, groups: DataFrame, tables: WorkTables) -> Da
     probes = open_.where("component <> main").select("shingle", *[F.col(c).alias(f"p_{c}") for c in ("doc_id", "n", "place", "component")])
     met = probes.join(open_, "shingle").where("p_component <> component and (component = main or p_doc_id < doc_id)")
     met = met.where(may_link(F.col("p_n"), F.col("p_place"), F.col("n"), F.col("place")))
-    return met.select(*pair_of("p_doc_id", "doc_id")).distinct()
+    return likely_pairs(met, "p_doc_id", "p_n", "doc_id", "n")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
