@@ -212,8 +212,13 @@ def likely_pairs(met: DataFrame, doc: str, n: str, other: str, other_n: str) ->
     """
     pairs = met.groupBy(F.least(doc, other).alias("a"), F.greatest(doc, other).alias("b"))
     pairs = pairs.agg(F.count("*").alias("shared"), F.max(F.greatest(n, other_n)).alias("larger"), F.max(F.col(n) + F.col(other_n)).alias("sum"))
-    rest = F.ceil(F.col("larger") * PERCENT / 100) - 1
-    return pairs.where((100 + PERCENT) * (F.col("shared") + rest) >= PERCENT * F.col("sum")).select("a", "b")
+    return pairs.where(enough_shared(F.col("shared"), F.col("larger"), F.col("sum"))).select("a", "b")
+
+
+def enough_shared(shared: Column, larger: Column, total: Column) -> Column:
+    """Whether two sets can link that share so many prefix shingles, given the larger size and the sum."""
+    rest = F.ceil(larger * PERCENT / 100) - 1
+    return (100 + PERCENT) * (shared + rest) >= PERCENT * total
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -260,10 +265,13 @@ def across_groups(stars: DataFrame, groups: DataFrame, tables: WorkTables) -> Da
     members = stars.select("shingle", "doc_id", "n", "place").join(groups, "doc_id", "left").withColumn("component", F.coalesce("component_id", "doc_id"))
     by_group = members.groupBy("shingle", "component").agg(F.count("*").alias("size"))
     mixed_ = by_group.groupBy("shingle").agg(F.max_by("component", "size").alias("main"), F.count("*").alias("groups")).where("groups > 1")
-    open_ = tables.write("open", members.join(mixed_, "shingle").select("shingle", "doc_id", "n", "place", "component", "main"))
-    probes = open_.where("component <> main").select("shingle", *[F.col(c).alias(f"p_{c}") for c in ("doc_id", "n", "place", "component")])
+    met = tables.write("met", members.join(mixed_, "shingle").select("shingle", "doc_id", "n", "place", "component", "main"))
+    # a document cannot share more with another than it shares at all
+    open_ = met.join(met.groupBy("doc_id").agg(F.count("*").alias("shared")), "doc_id")
+    probes = open_.where("component <> main").select("shingle", *[F.col(c).alias(f"p_{c}") for c in ("doc_id", "n", "place", "component", "shared")])
     met = probes.join(open_, "shingle").where("p_component <> component and (component = main or p_doc_id < doc_id)")
     met = met.where(may_link(F.col("p_n"), F.col("p_place"), F.col("n"), F.col("place")))
+    met = met.where(enough_shared(F.least("shared", "p_shared"), F.greatest("n", "p_n"), F.col("n") + F.col("p_n")))
     return likely_pairs(met, "p_doc_id", "p_n", "doc_id", "n")
 
 
