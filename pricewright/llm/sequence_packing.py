@@ -31,8 +31,9 @@ from pricewright.llm.word_arrays import text_blocks
 
 CAPACITY = 2048
 END_OF_TEXT = 0
-# Words whose ids a worker remembers; it starts afresh beyond that.
-REMEMBERED_WORDS = 600_000
+# Words whose ids a worker remembers; beyond that, those not used for as long are forgotten.
+REMEMBERED_WORDS = 200_000
+MARK = "0"
 # Characters that str.split() takes for white space and the tokenizer does not.
 SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 
@@ -43,29 +44,62 @@ PIECES_ARROW = pa.schema(
 )
 
 
+def plain_form(word: str) -> tuple[str, str]:
+    """A word in lower case, and the full stop or comma after its last letter.
+
+    The tokenizer ignores case and splits marks from letters, so the ids of
+    both parts are those of the word. Beyond ASCII, case is left to it.
+    """
+    stop = word[-1] if word[-1] in ".," and word[-2:-1].isalpha() else ""
+    stem = word[:-1] if stop else word
+    return stem.lower() if stem.isascii() else stem, stop
+
+
 class WordTokenizer:
-    """Token ids of texts, as little-endian 32-bit numbers, for a tokenizer that drops white space.
+    """Token ids of texts, as little-endian 32-bit numbers, for a tokenizer that drops white space and case.
 
-    No token spans two words of such a tokenizer, so each distinct word is
-    tokenized once and its ids are remembered.
+    No token of such a tokenizer spans two words, so each distinct word is
+    tokenized once and its ids are remembered while the word stays in use.
+    New words are tokenized many at a time, with a digit between them that
+    always makes one token of its own.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
+        (self.mark,) = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        self.stops = {stop: as_bytes(self.ids(stop)) for stop in ("", ".", ",")}
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         words = [[text] if any(s in text for s in SEPARATORS) else text.split() for text in texts]
-        new = {word for some in words for word in some if word not in self.known}
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known.clear()
-            new = {word for some in words for word in some}
-        new = list(new)
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = as_bytes(found.ids)
-        return [b"".join(map(self.known.__getitem__, some)) for some in words]
+        if len(self.recent) > REMEMBERED_WORDS:
+            self.older, self.recent = self.recent, {}
+        missing = self.unknown(set().union(*words))
+        stems = {word: plain_form(word) for word in missing}
+        self.learn(self.unknown({stem for stem, _ in stems.values()}))
+        self.recent.update((word, self.recent[stem] + self.stops[stop]) for word, (stem, stop) in stems.items())
+        return [b"".join(map(self.recent.__getitem__, some)) for some in words]
+
+    def unknown(self, words: set[str]) -> set[str]:
+        """Words without known ids; those last used a while ago become recent again."""
+        missing = words.difference(self.recent)
+        self.recent.update((word, self.older[word]) for word in missing.intersection(self.older))
+        return missing.difference(self.older)
+
+    def learn(self, words: set[str]) -> None:
+        marked = [word for word in words if MARK in word]
+        self.recent.update((word, as_bytes(self.ids(word))) for word in marked)
+        plain = list(words.difference(marked))
+        ids = np.array(self.ids(f" {MARK} ".join(plain)), "<u4")
+        ends = 4 * np.append(np.flatnonzero(ids == self.mark), len(ids))
+        raw = ids.tobytes()
+        self.recent.update((word, raw[a:b]) for word, a, b in zip(plain, [0, *(ends + 4).tolist()], ends.tolist()))
+
+    def ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 def as_bytes(ids: list[int]) -> bytes:
