@@ -13,8 +13,8 @@ counts of both sets over ranges of the rest. What is left is verified on the
 full sets, once per pair.
 
 Groups matter here, not pairs, so large groups of near copies are not joined
-each with each. First every document is compared with one other for each
-shingle of its prefix. Only documents that are still in different groups are
+each with each. First every document is compared with a few others, each the
+first to hold some shingles of its prefix. Only documents that are still in different groups are
 then compared with each other, which leaves no link between groups unseen.
 """
 
@@ -26,7 +26,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewright.llm.components import smallest_reachable
@@ -42,6 +42,9 @@ COUNT_BITS, COUNT_PARTS = 18, 16
 FILTER_BITS = 1 << 25
 RANGE_EDGES = np.arange(1, 16, dtype=np.uint64) << np.uint64(60)
 
+# In the first round, a document is compared with so many others; the second round leaves none out.
+FIRST_TRIES = 3
+
 PROFILE = "doc_id bigint, n_shingles bigint, set_key bigint, part int, counts binary"
 MEMBERS = "shingle bigint, doc_id bigint, n int, place int"
 STARS = MEMBERS + ", centre bigint, centre_n int, centre_place int"
@@ -203,20 +206,22 @@ def verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return both.select("a", "b", "left", "right").mapInArrow(verify_batches, "a bigint, b bigint, links boolean")
 
 
-def likely_pairs(met: DataFrame, doc: str, n: str, other: str, other_n: str) -> DataFrame:
-    """Pairs (a, b) that share enough prefix shingles to link, from one row per shared shingle.
+def nearest_centres(stars: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each document and the few group centres with which it shares most prefix shingles."""
+    met = stars.where(F.col("doc_id") != F.col("centre")).where(may_link(F.col("n"), F.col("place"), F.col("centre_n"), F.col("centre_place")))
+    met = met.groupBy("doc_id", "centre").agg(F.count("*").alias("shared"), F.max("n").alias("n"), F.max("centre_n").alias("centre_n"))
+    met = met.where(enough_shared(F.col("shared"), F.greatest("n", "centre_n"), F.col("n") + F.col("centre_n")))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("shared"), "centre"))
+    return met.withColumn("place", place).where(F.col("place") <= FIRST_TRIES).select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b"))
+
+
+def enough_shared(shared: Column, larger: Column, total: Column) -> Column:
+    """Whether two sets can link that share so many prefix shingles, given the larger size and the sum.
 
     Of two sets, take the one whose prefix ends first in the common order. All
     that the sets share lies in both prefixes or in the rest of that set. So
     what its rest cannot hold must be among the shared prefix shingles.
     """
-    pairs = met.groupBy(F.least(doc, other).alias("a"), F.greatest(doc, other).alias("b"))
-    pairs = pairs.agg(F.count("*").alias("shared"), F.max(F.greatest(n, other_n)).alias("larger"), F.max(F.col(n) + F.col(other_n)).alias("sum"))
-    return pairs.where(enough_shared(F.col("shared"), F.col("larger"), F.col("sum"))).select("a", "b")
-
-
-def enough_shared(shared: Column, larger: Column, total: Column) -> Column:
-    """Whether two sets can link that share so many prefix shingles, given the larger size and the sum."""
     rest = F.ceil(larger * PERCENT / 100) - 1
     return (100 + PERCENT) * (shared + rest) >= PERCENT * total
 
@@ -239,8 +244,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     prefixes = named.mapInArrow(partial(prefix_batches, counts), MEMBERS).repartition("shingle").sortWithinPartitions("shingle", "doc_id")
     stars = tables.write("stars", prefixes.mapInArrow(star_batches, STARS))
-    near_centre = stars.where(F.col("doc_id") != F.col("centre")).where(may_link(F.col("n"), F.col("place"), F.col("centre_n"), F.col("centre_place")))
-    tried = tables.write("tried", verified(named, tables.write("pairs", likely_pairs(near_centre, "doc_id", "n", "centre", "centre_n"))))
+    tried = tables.write("tried", verified(named, tables.write("pairs", nearest_centres(stars).distinct())))
 
     # documents with equal sets link without being compared
     copies = sets.where("n_shingles > 0 and doc_id is not null")
@@ -260,19 +264,21 @@ def across_groups(stars: DataFrame, groups: DataFrame, tables: WorkTables) -> Da
     """Pairs that share a prefix shingle and are still in different groups.
 
     For each shingle, the group with most documents is only compared with the
-    others, not within itself.
+    others, not within itself. And two documents only meet at their first
+    shared shingle, counting from the one that fewest documents hold: if they
+    link, enough shingles of both must follow it.
     """
     members = stars.select("shingle", "doc_id", "n", "place").join(groups, "doc_id", "left").withColumn("component", F.coalesce("component_id", "doc_id"))
     by_group = members.groupBy("shingle", "component").agg(F.count("*").alias("size"))
-    mixed_ = by_group.groupBy("shingle").agg(F.max_by("component", "size").alias("main"), F.count("*").alias("groups")).where("groups > 1")
-    met = tables.write("met", members.join(mixed_, "shingle").select("shingle", "doc_id", "n", "place", "component", "main"))
-    # a document cannot share more with another than it shares at all
-    open_ = met.join(met.groupBy("doc_id").agg(F.count("*").alias("shared")), "doc_id")
-    probes = open_.where("component <> main").select("shingle", *[F.col(c).alias(f"p_{c}") for c in ("doc_id", "n", "place", "component", "shared")])
-    met = probes.join(open_, "shingle").where("p_component <> component and (component = main or p_doc_id < doc_id)")
-    met = met.where(may_link(F.col("p_n"), F.col("p_place"), F.col("n"), F.col("place")))
-    met = met.where(enough_shared(F.least("shared", "p_shared"), F.greatest("n", "p_n"), F.col("n") + F.col("p_n")))
-    return likely_pairs(met, "p_doc_id", "p_n", "doc_id", "n")
+    held = by_group.groupBy("shingle").agg(F.max_by("component", "size").alias("main"), F.count("*").alias("groups"), F.sum("size").alias("held"))
+    met = members.join(held.where("groups > 1"), "shingle")
+    following = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("held"), F.desc("shingle")))
+    met = tables.write("met", met.withColumn("following", following).select("shingle", "doc_id", "n", "place", "component", "main", "following"))
+    probes = met.where("component <> main").select("shingle", *[F.col(c).alias(f"p_{c}") for c in ("doc_id", "n", "place", "component", "following")])
+    pairs = probes.join(met, "shingle").where("p_component <> component and (component = main or p_doc_id < doc_id)")
+    pairs = pairs.where(may_link(F.col("p_n"), F.col("p_place"), F.col("n"), F.col("place")))
+    pairs = pairs.where(enough_shared(F.least("following", "p_following"), F.greatest("n", "p_n"), F.col("n") + F.col("p_n")))
+    return pairs.select(F.least("p_doc_id", "doc_id").alias("a"), F.greatest("p_doc_id", "doc_id").alias("b")).distinct()
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
