@@ -13,6 +13,7 @@
     compact-prices     TABLE                             fold the current-price table's deltas into a new base
 
 ``--mode overwrite`` replaces existing outputs; by default a job refuses them.
+``--ranges`` sets how many key ranges an import lands; by default their size does.
 ``--once`` makes a stream process what has arrived and stop.
 """
 
@@ -39,6 +40,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job")
     parser.add_argument("paths", nargs="+")
     parser.add_argument("--mode", default=None)
+    parser.add_argument("--ranges", type=int, default=None)
     parser.add_argument("--seed", type=int, default=2020)
     parser.add_argument("--once", action="store_true")
     parser.add_argument("--compact-every", type=int, default=None)
@@ -54,13 +56,17 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "predict":
         regression_job.predict_house_prices_job(spark, p[0], p[1], args.seed, args.mode)
     elif args.job == "ingest":
-        land_catalogue(spark.read.parquet(p[0]), p[1], mode=args.mode)
+        land_catalogue(spark.read.parquet(p[0]), p[1], args.ranges, args.mode)
     elif args.job == "publish-raw":
-        table = declare_avro_table(spark, f"product_landed_{uuid.uuid4().hex[:8]}", RAW_TABLE_COLUMNS, p[0])
+        name = f"product_landed_{uuid.uuid4().hex[:8]}"
+        table = declare_avro_table(spark, name, RAW_TABLE_COLUMNS, p[0])
         DocumentIndex(spark, p[1], RAW_DOCUMENT, "id").upsert(raw_documents(table))
+        spark.sql(f"DROP TABLE {name}")
     elif args.job == "publish-prices":
-        table = declare_csv_table(spark, f"price_list_{uuid.uuid4().hex[:8]}", PRICE_LIST_TABLE_COLUMNS, p[0])
+        name = f"price_list_{uuid.uuid4().hex[:8]}"
+        table = declare_csv_table(spark, name, PRICE_LIST_TABLE_COLUMNS, p[0])
         DocumentIndex(spark, p[1], PRICED_DOCUMENT, "product_id").upsert(priced_documents(table))
+        spark.sql(f"DROP TABLE {name}")
     elif args.job == "stream-catalogue":
         log = catalogue.catalogue_log(spark, p[2], lambda: spark.read.schema(LANDED_PRODUCT).parquet(p[0]))
         feed = file_stream(spark, p[1], PRODUCT_CHANGE)

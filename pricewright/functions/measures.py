@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Leading or trailing white space (spaces, tabs, line breaks, form feeds).
-_EDGE_SPACE = r"^\s+|\s+$"
+_EDGE_SPACE = r"^\s+|\s+\z"
 
 MEASURE_COLUMNS = ("markup", "cost", "base_discount", "promotional_discount")
 
@@ -33,15 +33,10 @@ def strip_space(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), _EDGE_SPACE, "")
 
 
-def is_decimal_text(c: Column | str) -> Column:
-    """True when the stripped text reads as a decimal number; NULL for NULL."""
-    return strip_space(c).rlike(DECIMAL_TEXT)
-
-
 def parse_measure(c: Column | str) -> Column:
     """Parse measure text to a double; NULL when missing, empty or unparsable."""
     s = strip_space(c)
-    return F.when(s.rlike(DECIMAL_TEXT), s.cast("double"))
+    return F.when(s.rlike(DECIMAL_TEXT), s.try_cast("double"))
 
 
 def measure_as_decimal(c: Column | str, precision: int = 12, scale: int = 2) -> Column:

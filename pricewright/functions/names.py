@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-ASCII_ONLY = r"^[\x00-\x7F]*$"
+ASCII_ONLY = r"^[\x00-\x7F]*\z"
 
 
 def nfkc_key_text(name: str | None) -> str | None:
@@ -38,7 +38,7 @@ _nfkc_key = F.pandas_udf(_nfkc_keys, StringType()).asNondeterministic()
 def ascii_key(name: Column) -> Column:
     """The name key of a pure-ASCII name, where NFKC changes nothing."""
     # Python's str.strip() removes these ASCII white-space characters.
-    return F.lower(F.regexp_replace(name, r"^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$", ""))
+    return F.lower(F.regexp_replace(name, r"^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z", ""))
 
 
 def with_name_key(df: DataFrame, name: str = "name", key: str = "name_key") -> DataFrame:

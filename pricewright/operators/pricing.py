@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricewright.functions.measures import parse_measure, strip_space
+from pricewright.functions.measures import strip_space
 from pricewright.functions.pricing import gross_price, total_discount
 from pricewright.operators.validation import clean_products
 
@@ -73,6 +73,31 @@ def top_discounted_products(df: DataFrame, k: int = 100) -> DataFrame:
     )
 
 
-def parsed_cost(df: DataFrame) -> DataFrame:
-    """The rows with ``cost`` parsed to a double."""
-    return df.withColumn("cost", parse_measure("cost"))
+def segment_drift(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Change of each segment's average gross price from one catalogue to another.
+
+    A segment counts if either catalogue has it; a product counts under the
+    segment that each catalogue gives it.
+    """
+
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return gross_price_by_segment(df).select(
+            F.col("product_classification").alias(f"{name}_classification"),
+            F.col("elasticity").alias(f"{name}_elasticity"),
+            F.col("products").alias(f"{name}_products"),
+            F.col("avg_gross_price").alias(f"{name}_avg_gross_price"),
+            F.lit(True).alias(f"in_{name}"),
+        )
+
+    same = F.col("from_classification").eqNullSafe(F.col("to_classification")) & F.col("from_elasticity").eqNullSafe(F.col("to_elasticity"))
+    both = side(earlier, "from").join(side(later, "to"), same, "full")
+    either = lambda c: F.when(F.col("in_from"), F.col(f"from_{c}")).otherwise(F.col(f"to_{c}"))
+    return both.select(
+        either("classification").alias("product_classification"),
+        either("elasticity").alias("elasticity"),
+        F.coalesce("from_products", F.lit(0)).alias("from_products"),
+        F.coalesce("to_products", F.lit(0)).alias("to_products"),
+        "from_avg_gross_price",
+        "to_avg_gross_price",
+        (F.col("to_avg_gross_price") - F.col("from_avg_gross_price")).alias("change"),
+    )

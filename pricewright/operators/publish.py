@@ -9,11 +9,11 @@ from pricewright.functions.measures import measure_as_float, strip_space
 
 # Columns of the landed catalogue exposed to publishing.
 RAW_TABLE_COLUMNS = [("product_id", "bigint"), ("description", "string"), ("cost", "string"), ("markup", "string")]
-# Columns of the headerless price list, by position.
+# Columns of the headerless price list, by position. The cost is text as the catalogue gave it.
 PRICE_LIST_TABLE_COLUMNS = [
     ("product_id", "bigint"),
     ("description", "string"),
-    ("cost", "float"),
+    ("cost", "string"),
     ("gross_price", "float"),
 ]
 # Columns of the raw publish table and its documents.
@@ -33,13 +33,18 @@ def raw_documents(landed: DataFrame) -> DataFrame:
     )
 
 
+def typed_price_list(price_table: DataFrame) -> DataFrame:
+    """The price list with its cost as a 32-bit float, NULL where it is no decimal number."""
+    return price_table.withColumn("cost", measure_as_float("cost"))
+
+
 def priced_documents(price_table: DataFrame) -> DataFrame:
     """A document per price-list row; a description left empty by trimming is NULL."""
     description = strip_space("description")
     return price_table.select(
         "product_id",
         F.when(description != F.lit(""), description).alias("description"),
-        F.col("cost").cast("float").alias("cost"),
+        measure_as_float("cost").alias("cost"),
         F.col("gross_price").cast("float").alias("gross_price"),
     )
 

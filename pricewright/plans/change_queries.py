@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.operators import changes
+from pricewright.operators.pricing import segment_drift
 from pricewright.operators.publish import raw_documents
 from pricewright.plans.catalogue_jobs import validate_and_price
 from pricewright.schemas import RAW_DOCUMENT
@@ -16,6 +17,7 @@ from pricewright.sources.search_index import DocumentIndex
 from pricewright.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc)
+DEFAULT_FROM, DEFAULT_TO = DEFAULT_AS_OF, dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -41,6 +43,13 @@ def catalogue_as_of(spark: SparkSession, tables_dir: str, as_of: dt.datetime = D
     return changes.catalogue_as_of(products, feed, as_of)
 
 
+def price_list_by_segment_drift(
+    spark: SparkSession, tables_dir: str, from_time: dt.datetime = DEFAULT_FROM, to_time: dt.datetime = DEFAULT_TO
+) -> DataFrame:
+    """How average gross prices per segment changed between two moments of the catalogue."""
+    return segment_drift(catalogue_as_of(spark, tables_dir, from_time), catalogue_as_of(spark, tables_dir, to_time))
+
+
 def price_current_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate and price the current catalogue, writing clean, rejected and price-list outputs.
 

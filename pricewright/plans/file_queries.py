@@ -15,33 +15,37 @@ from pricewright.operators.publish import (
     positional_copy,
     priced_documents,
     raw_documents,
+    typed_price_list,
 )
 from pricewright.plans.catalogue_jobs import validate_and_price
 from pricewright.schemas import INGESTED_PRODUCT, PRICED_DOCUMENT, RAW_DOCUMENT
 from pricewright.session import scratch_path
-from pricewright.sources.catalog import declare_avro_table, declare_csv_table, declare_table, insert_overwrite
+from pricewright.sources.catalog import declare_csv_table, declare_table, insert_overwrite
 from pricewright.sources.formats import csv_lines, read_avro, write_avro
 from pricewright.sources.search_index import DocumentIndex, bulk_entries
 from pricewright.sources.storage import check_destinations
-from pricewright.sources.tables import read_table
+from pricewright.sources.tables import read_table, table_path
 
-# Default number of key ranges an import reads in parallel.
-IMPORT_RANGES = 4
+# Rows that one task of an import lands.
+ROWS_PER_RANGE = 1_000_000
 
 
 def _table_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
 
 
-def land_catalogue(source: DataFrame, landing_path: str, num_ranges: int = IMPORT_RANGES, mode: str | None = None) -> None:
+def land_catalogue(source: DataFrame, landing_path: str, num_ranges: int | None = None, mode: str | None = None) -> None:
     """Land a source catalogue as Avro: measures stay text, times become epoch milliseconds.
 
-    The source is split into ``num_ranges`` ranges of product_id that are
-    written in parallel; the result does not depend on the number of ranges.
+    The source is split into ranges of product_id that are written in
+    parallel, by default one for every million rows; the result does not
+    depend on their number.
     The source partition breaks ties within a product id, so a row imported
     very many times is spread over several ranges instead of one.
     """
     check_destinations(source.sparkSession, [landing_path], mode)
+    if num_ranges is None:
+        num_ranges = -(-source.count() // ROWS_PER_RANGE)
     ranged = source.repartitionByRange(max(1, num_ranges), F.col("product_id"), F.spark_partition_id())
     landed = ranged.select(
         "product_id",
@@ -71,20 +75,19 @@ def avro_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_avro(spark, path)
 
 
-def _landed_avro(spark: SparkSession, tables_dir: str) -> str:
-    path = f"{scratch_path(spark, 'landed')}/product"
-    write_avro(read_table(spark, tables_dir, "products"), path)
-    return path
+def _landed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The publishing columns of the landed catalogue, as a table over its files."""
+    return declare_table(spark, _table_name("product_landed"), RAW_TABLE_COLUMNS, table_path(tables_dir, "products"), "parquet")
 
 
 def external_avro_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Four columns of the landed Avro catalogue, exposed as a table without copying."""
-    return declare_avro_table(spark, _table_name("product_landed"), RAW_TABLE_COLUMNS, _landed_avro(spark, tables_dir))
+    """Four columns of the landed catalogue, exposed as a table without copying."""
+    return _landed_table(spark, tables_dir)
 
 
 def table_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Overwrite a publish table with every row of the landed four-column table, by position."""
-    source = declare_avro_table(spark, _table_name("product_landed"), RAW_TABLE_COLUMNS, _landed_avro(spark, tables_dir))
+    source = _landed_table(spark, tables_dir)
     target = _table_name("product_publish")
     declare_table(spark, target, RAW_DOCUMENT_COLUMNS, f"{scratch_path(spark, 'publish-table')}/product", "parquet")
     insert_overwrite(positional_copy(source, RAW_DOCUMENT_COLUMNS), target)
@@ -111,14 +114,18 @@ def price_list_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv_lines(priced)
 
 
+def _price_list_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return declare_csv_table(spark, _table_name("price_list"), PRICE_LIST_TABLE_COLUMNS, _price_list_folder(spark, tables_dir))
+
+
 def external_price_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The price list text read as a table typed by position, quotes honoured."""
-    return declare_csv_table(spark, _table_name("price_list"), PRICE_LIST_TABLE_COLUMNS, _price_list_folder(spark, tables_dir))
+    return typed_price_list(_price_list_table(spark, tables_dir))
 
 
 def publish_raw_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish every landed product (valid or not) to the search index, keyed by product id."""
-    landed = declare_avro_table(spark, _table_name("product_landed"), RAW_TABLE_COLUMNS, _landed_avro(spark, tables_dir))
+    landed = _landed_table(spark, tables_dir)
     index = DocumentIndex(spark, f"{scratch_path(spark, 'search-index')}/raw", RAW_DOCUMENT, "id")
     index.upsert(raw_documents(landed))
     return index.documents()
@@ -132,7 +139,7 @@ def publish_bulk_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     text, ready for a search engine's bulk endpoint.
     """
     index_root = f"{scratch_path(spark, 'search-index')}/raw"
-    landed = declare_avro_table(spark, _table_name("product_landed"), RAW_TABLE_COLUMNS, _landed_avro(spark, tables_dir))
+    landed = _landed_table(spark, tables_dir)
     index = DocumentIndex(spark, index_root, RAW_DOCUMENT, "id")
     index.upsert(raw_documents(landed))
     entries = bulk_entries(index.documents(), "id")
@@ -143,7 +150,7 @@ def publish_bulk_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_price_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the written price list to the search index, keyed by product id."""
-    table = external_price_table(spark, tables_dir)
+    table = _price_list_table(spark, tables_dir)
     index = DocumentIndex(spark, f"{scratch_path(spark, 'search-index')}/priced", PRICED_DOCUMENT, "product_id")
     index.upsert(priced_documents(table))
     return index.documents()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pricewright.operators import features, regression
 from pricewright.schemas import HOUSE_SALE
+from pricewright.session import checkpointed
 from pricewright.sources.formats import read_csv_inferred, read_csv_typed, write_csv
 from pricewright.sources.storage import check_destinations
 
@@ -41,7 +42,7 @@ def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def predictions(sales: DataFrame, seed: int = 2020, weights=(0.7, 0.3), max_iter: int = regression.MAX_ITER) -> DataFrame:
     """Price and prediction of every test-side row of the prepared sales."""
-    split = features.split_sides(features.prepared_sales(sales), weights, seed)
+    split = checkpointed(features.split_sides(features.prepared_sales(sales), weights, seed))
     model = regression.fit_price_model(split.where(F.col("side") == "train"), max_iter)
     return regression.score(model, split.where(F.col("side") == "test")).select("price", "prediction")
 

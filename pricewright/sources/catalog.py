@@ -44,6 +44,7 @@ def declare_csv_table(spark: SparkSession, name: str, columns: list[tuple[str, s
 
     Quotes are honoured (a quoted comma or line break stays in its field,
     backslash-quote is a quote); empty or unparsable fields read as NULL.
+    Records end with a line feed; a bare carriage return is text.
     Records may span lines, so each file is read by one task; the writers
     produce one file per task, which keeps the read parallel.
     """
@@ -53,6 +54,7 @@ def declare_csv_table(spark: SparkSession, name: str, columns: list[tuple[str, s
         "quote": '"',
         "escape": "\\\\",
         "multiLine": "true",
+        "lineSep": "\\n",
         "mode": "PERMISSIVE",
     }
     return declare_table(spark, name, columns, location, "csv", options)

@@ -4,7 +4,7 @@ import datetime as dt
 import os
 
 from helpers import product, products_df
-from pricewright.operators.publish import PRICE_LIST_TABLE_COLUMNS, priced_documents, raw_documents
+from pricewright.operators.publish import PRICE_LIST_TABLE_COLUMNS, priced_documents, raw_documents, typed_price_list
 from pricewright.schemas import RAW_DOCUMENT
 from pricewright.sources.catalog import declare_csv_table
 from pricewright.sources.formats import read_avro, write_avro, write_csv
@@ -45,7 +45,7 @@ def test_price_list_lines_and_typed_table(spark, tmp_dir):
     from pricewright.sources.formats import csv_lines
 
     assert sorted(r.line for r in csv_lines(df).collect()) == lines
-    table = declare_csv_table(spark, "price_list_test", PRICE_LIST_TABLE_COLUMNS, path)
+    table = typed_price_list(declare_csv_table(spark, "price_list_test", PRICE_LIST_TABLE_COLUMNS, path))
     got = {r.product_id: r for r in table.collect()}
     assert got[1].description == "a, b" and abs(got[1].cost - 1.5) < 1e-6 and got[1].gross_price == 12345679.0
     assert got[2].description is None and got[2].cost is None and got[2].gross_price is None
