@@ -50,7 +50,8 @@ def duplicate_groups(docs: DataFrame, first_piece: int = FIRST_PIECE, growth: in
         # stored first, so that a group keeps its number if a task runs again
         groups = tables.write(f"groups{round_}", counted.where("group_size > 1").withColumn("next", F.monotonically_increasing_id()))
         tail = F.when(ended, F.lit(None)).otherwise(F.expr(f"substring(rest, {length + 1})"))
-        step = rest.join(groups, (F.col("group") == F.col("of")) & (piece == F.col("shared")))
+        # both sides grow with the corpus, so they are always merged by key
+        step = rest.join(groups.hint("merge"), (F.col("group") == F.col("of")) & (piece == F.col("shared")))
         step = tables.write(f"round{round_}", step.select("doc_id", "text_sha256", "keep_id", "group_size", tail.alias("rest"), F.col("next").alias("group")))
         tables.drop(f"groups{round_}")
         found.append(step.where("rest is null").select("doc_id", "text_sha256", "keep_id", "group_size"))
