@@ -201,8 +201,9 @@ def verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 
     placed = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).alias("place"))
     sets = placed.mapInArrow(in_pairs, "doc_id bigint, shingles binary")
-    left = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a")
-    both = left.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b")
+    # both sides grow with the corpus, so they are always merged by key, here and below
+    left = pairs.hint("merge").join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a")
+    both = left.hint("merge").join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b")
     return both.select("a", "b", "left", "right").mapInArrow(verify_batches, "a bigint, b bigint, links boolean")
 
 
@@ -268,10 +269,10 @@ def across_groups(stars: DataFrame, groups: DataFrame, tables: WorkTables) -> Da
     shared shingle, counting from the one that fewest documents hold: if they
     link, enough shingles of both must follow it.
     """
-    members = stars.select("shingle", "doc_id", "n", "place").join(groups, "doc_id", "left").withColumn("component", F.coalesce("component_id", "doc_id"))
+    members = stars.select("shingle", "doc_id", "n", "place").join(groups.hint("merge"), "doc_id", "left").withColumn("component", F.coalesce("component_id", "doc_id"))
     by_group = members.groupBy("shingle", "component").agg(F.count("*").alias("size"))
     held = by_group.groupBy("shingle").agg(F.max_by("component", "size").alias("main"), F.count("*").alias("groups"), F.sum("size").alias("held"))
-    met = members.join(held.where("groups > 1"), "shingle")
+    met = members.join(held.where("groups > 1").hint("merge"), "shingle")
     following = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("held"), F.desc("shingle")))
     met = tables.write("met", met.withColumn("following", following).select("shingle", "doc_id", "n", "place", "component", "main", "following"))
     probes = met.where("component <> main").select("shingle", *[F.col(c).alias(f"p_{c}") for c in ("doc_id", "n", "place", "component", "following")])
