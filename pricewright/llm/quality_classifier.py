@@ -19,7 +19,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pricewright.llm.labelled_rows import is_held_out, labelled_sample
 from pricewright.llm.word_arrays import IS_SPACE, SpanHasher, TextBlock, find_words, text_blocks
