@@ -15,6 +15,7 @@ written; no task and no group ever holds all pieces of a length.
 
 from __future__ import annotations
 
+import re
 import struct
 from collections import defaultdict
 from collections.abc import Iterator
@@ -31,11 +32,16 @@ from pricewright.llm.word_arrays import text_blocks
 
 CAPACITY = 2048
 END_OF_TEXT = 0
-# Words whose ids a worker remembers; beyond that, those not used for as long are forgotten.
-REMEMBERED_WORDS = 200_000
-MARK = "0"
-# Characters that str.split() takes for white space and the tokenizer does not.
-SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
+# How the tokenizer's vocabulary marks tokens that end a word.
+WORD_END = "</w>"
+# Longer words are left to the tokenizer, whose time does not grow with their square.
+SHORT_WORD = 100
+
+# Lower-case letters and digits of Latin script, and how the tokenizer splits text into words.
+LETTERS, DIGITS = "a-zªµºß-öø-ɏ", "0-9²³¹¼½¾"
+WORD = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[{DIGITS}]|[^\\s{LETTERS}{DIGITS}]+")
+# Characters beyond Latin script and common punctuation, and the start of the tokenizer's special tokens.
+OTHER_TEXT = re.compile("[^\t-\r -~\u00a0-\u024f\u2010-\u2027\u20ac]|<\\|")
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary, block int, place bigint"
 PIECES_ARROW = pa.schema(
@@ -44,62 +50,40 @@ PIECES_ARROW = pa.schema(
 )
 
 
-def plain_form(word: str) -> tuple[str, str]:
-    """A word in lower case, and the full stop or comma after its last letter.
+def token_bytes(token: str) -> bytes:
+    """The bytes that a token stands for, a space for the end of a word.
 
-    The tokenizer ignores case and splits marks from letters, so the ids of
-    both parts are those of the word. Beyond ASCII, case is left to it.
+    Byte-level vocabularies write printable bytes as themselves, and the others, in order, as the characters from 256 on.
     """
-    stop = word[-1] if word[-1] in ".," and word[-2:-1].isalpha() else ""
-    stem = word[:-1] if stop else word
-    return stem.lower() if stem.isascii() else stem, stop
+    return bytes(HIDDEN_BYTES[ord(c) - 256] if ord(c) > 255 else ord(c) for c in token.removesuffix(WORD_END)) + b" " * token.endswith(WORD_END)
+
+
+HIDDEN_BYTES = [*range(33), *range(127, 161), 173]
 
 
 class WordTokenizer:
-    """Token ids of texts, as little-endian 32-bit numbers, for a tokenizer that drops white space and case.
+    """Token ids of texts, as little-endian 32-bit numbers, for a byte-level tokenizer with word ends that drops white space and case.
 
-    No token of such a tokenizer spans two words, so each distinct word is
-    tokenized once and its ids are remembered while the word stays in use.
-    New words are tokenized many at a time, with a digit between them that
-    always makes one token of its own.
+    Ids of its vocabulary grow in the order in which merges apply, so they
+    serve as ranks for a faster merge. That takes texts in Latin script; the
+    tokenizer itself takes all others.
     """
 
     def __init__(self, path: str):
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        (self.mark,) = self.tokenizer.encode(MARK, add_special_tokens=False).ids
-        self.stops = {stop: as_bytes(self.ids(stop)) for stop in ("", ".", ",")}
-        self.recent: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        words = [[text] if any(s in text for s in SEPARATORS) else text.split() for text in texts]
-        if len(self.recent) > REMEMBERED_WORDS:
-            self.older, self.recent = self.recent, {}
-        missing = self.unknown(set().union(*words))
-        stems = {word: plain_form(word) for word in missing}
-        self.learn(self.unknown({stem for stem, _ in stems.values()}))
-        self.recent.update((word, self.recent[stem] + self.stops[stop]) for word, (stem, stop) in stems.items())
-        return [b"".join(map(self.recent.__getitem__, some)) for some in words]
-
-    def unknown(self, words: set[str]) -> set[str]:
-        """Words without known ids; those last used a while ago become recent again."""
-        missing = words.difference(self.recent)
-        self.recent.update((word, self.older[word]) for word in missing.intersection(self.older))
-        return missing.difference(self.older)
-
-    def learn(self, words: set[str]) -> None:
-        marked = [word for word in words if MARK in word]
-        self.recent.update((word, as_bytes(self.ids(word))) for word in marked)
-        plain = list(words.difference(marked))
-        ids = np.array(self.ids(f" {MARK} ".join(plain)), "<u4")
-        ends = 4 * np.append(np.flatnonzero(ids == self.mark), len(ids))
-        raw = ids.tobytes()
-        self.recent.update((word, raw[a:b]) for word, a, b in zip(plain, [0, *(ends + 4).tolist()], ends.tolist()))
-
-    def ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        ranks = {token_bytes(token): id_ for token, id_ in self.tokenizer.get_vocab(with_added_tokens=False).items()}
+        self.merges = Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> bytes:
+        lower = text.lower()
+        if not OTHER_TEXT.search(lower):
+            words = WORD.findall(lower)
+            if max(map(len, words), default=0) <= SHORT_WORD:
+                return as_bytes(self.merges.encode_ordinary(" ".join([*words, ""])))
+        return as_bytes(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
 
 
 def as_bytes(ids: list[int]) -> bytes:
@@ -118,9 +102,8 @@ def cut_texts(path: str, capacity: int, batches: Iterator[pa.RecordBatch]) -> It
     for batch in batches:
         for texts in text_blocks(batch.column("text")):
             rows = []
-            strings = [texts.text(i).tobytes().decode() for i in range(texts.size)]
-            for doc_id, ids in zip(batch.column("doc_id")[texts.first : texts.first + texts.size].to_pylist(), tokenizer.encode(strings)):
-                ids += end
+            for i, doc_id in enumerate(batch.column("doc_id")[texts.first : texts.first + texts.size].to_pylist()):
+                ids = tokenizer.encode(texts.text(i).tobytes().decode()) + end
                 for piece, start in enumerate(range(0, len(ids) // 4, capacity)):
                     part = ids[4 * start : 4 * (start + capacity)]
                     length = len(part) // 4

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import zlib
 from collections import defaultdict
 
@@ -9,7 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from pricewright.llm.chat_format import format_conversations, read_conversations
-from pricewright.llm.sequence_packing import pack_documents, packing_plan
+from pricewright.llm.sequence_packing import WordTokenizer, as_bytes, pack_documents, packing_plan
 from pricewright.llm.source_mix import mix_documents, mix_sources, source_targets
 from pricewright.llm.web_archive import archive_round_trip, read_page, write_archive
 
@@ -66,6 +67,16 @@ def test_packed_ids_are_those_of_the_tokenizer(documents, odd_texts):
     assert pack_documents(documents([]), path).count() == 0
 
 
+def test_word_ids_match_the_tokenizer_on_random_texts():
+    tokenizer = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    draw = random.Random(5)
+    every = [chr(c) for c in [*range(0x250), *range(0x2010, 0x2030), 0x301, 0x3A3, 0x4E00, 0x1F600]]
+    usual = list("etaoinshrdlu    ..,'stmved019éß“”-\n\xa0")
+    for k in range(6000):
+        text = "".join(draw.choices(every if k % 3 == 0 else usual, k=draw.randrange(80)))
+        assert tokenizer.encode(text) == as_bytes(tokenizer.tokenizer.encode(text, add_special_tokens=False).ids), ascii(text)
+
+
 def test_archive_round_trip(spark, tmp_dir):
     body = "<p>é</p>" * 200
     pages = [(1, "http://a/", body), (2, None, body), (3, "http://c/\r\nX: y", "short"), (4, "d", "short"), (5, "e", None), (None, "f", body), (7, "g", "\r\n\r\n")]
