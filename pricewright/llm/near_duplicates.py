@@ -47,6 +47,7 @@ FIRST_TRIES = 3
 
 PROFILE = "doc_id bigint, n_shingles bigint, set_key bigint, part int, counts binary"
 MEMBERS = "shingle bigint, doc_id bigint, n int, place int"
+PREFIXES = MEMBERS + ", common bigint"
 STARS = MEMBERS + ", centre bigint, centre_n int, centre_place int"
 
 
@@ -116,8 +117,13 @@ def prefix_size(n: int) -> int:
 
 
 def prefix_batches(counts: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Prefix shingles of each distinct set that the task meets."""
-    ranks = np.argsort(np.argsort(counts, kind="stable"), kind="stable").astype(np.uint64)
+    """Prefix shingles of each distinct set that the task meets.
+
+    ``common`` is how often the shingles of the prefix occur on average. Of a
+    group of near copies, the text that the others were made from has most.
+    """
+    by_count = np.argsort(counts, kind="stable")
+    ranks, sorted_counts = np.argsort(by_count, kind="stable").astype(np.uint64), counts[by_count]
     seen: set[tuple[int, int]] = set()
     for batch in batches:
         ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
@@ -130,11 +136,12 @@ def prefix_batches(counts: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Ite
                     order = (ranks[slot_of(shingles)] << np.uint64(64 - COUNT_BITS)) | (shingles & np.uint64((1 << (64 - COUNT_BITS)) - 1))
                     size = prefix_size(len(shingles))
                     first = np.sort(np.partition(order, size - 1)[:size]) if size < len(order) else np.sort(order)
-                    rows.append((first, np.full(len(first), ids[block.first + i]), np.full(len(first), len(shingles)), np.arange(len(first))))
+                    common = int(sorted_counts[slot_of(first)].mean())
+                    rows.append((first, *(np.full(len(first), v) for v in (ids[block.first + i], len(shingles))), np.arange(len(first)), np.full(len(first), common)))
             if rows:
-                shingle, doc, n, place = (np.concatenate(c) for c in zip(*rows))
-                columns = [pa.array(shingle.view(np.int64)), pa.array(doc.astype(np.int64)), pa.array(n.astype(np.int32)), pa.array(place.astype(np.int32))]
-                yield pa.RecordBatch.from_arrays(columns, names=["shingle", "doc_id", "n", "place"])
+                shingle, doc, n, place, common = (np.concatenate(c) for c in zip(*rows))
+                columns = [pa.array(shingle.view(np.int64)), pa.array(doc.astype(np.int64)), pa.array(n.astype(np.int32)), pa.array(place.astype(np.int32)), pa.array(common)]
+                yield pa.RecordBatch.from_arrays(columns, names=["shingle", "doc_id", "n", "place", "common"])
 
 
 def star_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -243,7 +250,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     counts = shingle_counts(profile)
     sets = profile.where("part is null").select("doc_id", "n_shingles", "set_key")
 
-    prefixes = named.mapInArrow(partial(prefix_batches, counts), MEMBERS).repartition("shingle").sortWithinPartitions("shingle", "doc_id")
+    prefixes = named.mapInArrow(partial(prefix_batches, counts), PREFIXES).repartition("shingle")
+    prefixes = prefixes.sortWithinPartitions("shingle", F.desc("common"), "doc_id").drop("common")
     stars = tables.write("stars", prefixes.mapInArrow(star_batches, STARS))
     tried = tables.write("tried", verified(named, tables.write("pairs", nearest_centres(stars).distinct())))
 

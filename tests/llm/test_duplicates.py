@@ -67,6 +67,20 @@ def test_near_copies(documents, odd_texts):
     assert drop_near_duplicates(docs).count() == len(set(expected.values()))
 
 
+def test_near_copies_of_a_late_original(documents):
+    """Copies that link only through the text they were made from, which has the largest doc_id."""
+    words = [f"w{k}" for k in range(400)]
+    copies = []
+    for i in range(40):
+        changed = list(words)
+        for k in range(9):
+            changed[(i * 10 + k * 44) % 400] = f"new{i}x{k}"
+        copies.append(" ".join(changed))
+    alone = [" ".join(f"own{i}x{k}" for k in range(50)) for i in range(5)]
+    got = [r.component_id for r in near_duplicate_groups(documents([*copies, *alone, " ".join(words)])).orderBy("doc_id").collect()]
+    assert got == [0] * 40 + [40, 41, 42, 43, 44, 0]
+
+
 def test_repeated_passages(documents, odd_texts):
     draws = random.Random(5)
     passage = "".join(draws.choice("abcdefgh ") for _ in range(400))
