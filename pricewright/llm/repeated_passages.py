@@ -33,6 +33,7 @@ from pricewright.llm.word_arrays import ODD, SpanHasher, TextBlock, mixed, text_
 LENGTH, SEED_LENGTH = 50, 16
 LONGEST_RUN = 64
 CHUNK_BYTES = 4 << 20
+GROUP_BITS = np.uint64((1 << 40) - 1)
 SEPARATOR = 0xFF  # in no UTF-8 text
 
 RUNS = "key bigint, doc_id bigint, start bigint, passage binary"
@@ -58,15 +59,12 @@ class Runs:
     key: np.ndarray
     start: np.ndarray
     stop: np.ndarray  # after the last byte that the run covers
-    content: np.ndarray  # 32-bit hash of the bytes it covers
+    content: np.ndarray  # 64-bit hash of the bytes it covers
 
-    def names(self) -> np.ndarray:
-        """One number per run, from its key and its content."""
-        return run_names(self.key, self.content)
 
-
-def run_names(key: np.ndarray, content: np.ndarray) -> np.ndarray:
-    return mixed(key * ODD + content.astype(np.uint64)).view(np.int64)
+def short_hashes(content: np.ndarray) -> np.ndarray:
+    """The upper half of the hashes: enough to choose what to compare, not to tell that runs are equal."""
+    return (content >> 32).astype(np.int32)
 
 
 def key_runs(block: TextBlock) -> tuple[Runs, np.ndarray]:
@@ -88,12 +86,16 @@ def key_runs(block: TextBlock) -> tuple[Runs, np.ndarray]:
             found = len(begun)
         counts.append(found)
     key, start, stop = (np.concatenate(c) if c else np.zeros(0, np.int64) for c in (keys, starts, stops))
-    content = SpanHasher(block.data)(start, stop) >> np.uint64(32)
-    return Runs(key.astype(np.uint64), start, stop, content.astype(np.uint32)), np.cumsum(counts)
+    content = SpanHasher(block.data)(start, stop).view(np.int64)
+    return Runs(key.astype(np.uint64), start, stop, content), np.cumsum(counts)
 
 
 def key_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(key, content, doc_id) of each run; copies of a text met before in the task are left out."""
+    """(content, key, doc_id) of each run; copies of a text met before in the task are left out.
+
+    Runs are only grouped by key here, so its lower bytes do: keys that agree
+    in them cost a comparison. The zeros next to doc_id pack well.
+    """
     seen: dict[bytes, int] = {}
     for batch in batches:
         ids = batch.column("doc_id").to_numpy()
@@ -106,12 +108,13 @@ def key_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if seen.get(digest, doc + 1) > doc:
                     seen[digest], fresh[i] = doc, True
             chosen = np.repeat(fresh, np.diff(bounds))
-            columns = runs.key[chosen].view(np.int64), runs.content[chosen].view(np.int32), np.repeat(docs, np.diff(bounds))[chosen]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "content", "doc_id"])
+            keys = (runs.key[chosen] & GROUP_BITS).view(np.int64)
+            columns = runs.content[chosen], keys, np.repeat(docs, np.diff(bounds))[chosen]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["content", "key", "doc_id"])
 
 
 def match_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, run, whole) of runs to look at, from rows sorted by key, content and doc_id.
+    """(doc_id, content, whole) of runs to look at, from rows sorted by key, content and doc_id.
 
     ``whole``: a smaller document has the run too. Otherwise the document is
     the first with this run, and its key has other runs to compare it with.
@@ -122,10 +125,9 @@ def match_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         if not batch.num_rows:
             continue
-        key, content, doc = (column.to_numpy() for column in batch.columns)
+        content, key, doc = (column.to_numpy() for column in batch.columns)
         new_key = np.append(key[0] != last_key, key[1:] != key[:-1])
         new_run = new_key | np.append(content[0] != last_content, content[1:] != content[:-1])
-        names = run_names(key.view(np.uint64), content.view(np.uint32))
         at = np.maximum.accumulate(np.where(new_run, np.arange(len(key)), -1))
         firsts = np.where(at >= 0, doc[at], -1 if first_doc is None else first_doc)
         whole = ~new_run & (doc > firsts)
@@ -138,22 +140,22 @@ def match_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             waiting = []
         start = int(np.flatnonzero(new_key)[-1]) if new_key.any() else None
         if start is not None and runs_of_key[group[-1]] == 1:
-            waiting = [(int(doc[start]), int(names[start]))]
+            waiting = [(int(doc[start]), int(content[start]))]
         last_key, last_content, first_doc = key[-1], content[-1], firsts[-1]
         chosen = whole | open_
         docs = np.append(doc[chosen], np.array([d for d, _ in extra], np.int64))
-        found = np.append(names[chosen], np.array([n for _, n in extra], np.int64))
+        found = np.append(content[chosen], np.array([c for _, c in extra], np.int64))
         flags = np.append(whole[chosen], np.zeros(len(extra), bool))
-        yield pa.RecordBatch.from_arrays([pa.array(docs), pa.array(found), pa.array(flags)], names=["doc_id", "run", "whole"])
+        yield pa.RecordBatch.from_arrays([pa.array(docs), pa.array(found), pa.array(flags)], names=["doc_id", "content", "whole"])
 
 
-def among(names: np.ndarray, wanted: pa.ListArray, first: int, bounds: np.ndarray) -> np.ndarray:
-    """Marks the runs of each text whose name is in that text's list."""
-    found = np.zeros(len(names), bool)
+def among(hashes: np.ndarray, wanted: pa.ListArray, first: int, bounds: np.ndarray) -> np.ndarray:
+    """Marks the runs of each text whose hash is in that text's list."""
+    found = np.zeros(len(hashes), bool)
     for i, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
         values = wanted[first + i].values
         if values is not None and len(values) and b > a:
-            found[a:b] = np.isin(names[a:b], values.to_numpy())
+            found[a:b] = np.isin(hashes[a:b], values.to_numpy())
     return found
 
 
@@ -163,7 +165,7 @@ def run_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, wanted = batch.column("doc_id").to_numpy(), batch.column("open")
         for block in text_blocks(batch.column("text")):
             runs, bounds = key_runs(block)
-            at = np.flatnonzero(among(runs.names(), wanted, block.first, bounds))
+            at = np.flatnonzero(among(short_hashes(runs.content), wanted, block.first, bounds))
             text = np.searchsorted(bounds, at, "right") - 1
             raw = block.data.tobytes()
             passages = [raw[a:b] for a, b in zip(runs.start[at].tolist(), runs.stop[at].tolist())]
@@ -272,7 +274,7 @@ def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spans, copies = batch.column("spans"), batch.column("is_copy").to_pylist()
         for block in text_blocks(batch.column("text")):
             runs, bounds = key_runs(block)
-            whole, rows = among(runs.names(), batch.column("whole"), block.first, bounds), []
+            whole, rows = among(runs.content, batch.column("whole"), block.first, bounds), []
             for i in range(block.size):
                 text, span, own = block.text(i).tobytes(), spans[block.first + i].values, slice(bounds[i], bounds[i + 1])
                 starts, stops = (np.sort(c[own][whole[own]] - block.bounds[i]) for c in (runs.start, runs.stop))
@@ -302,10 +304,10 @@ def cut_repeated_passages(docs: DataFrame) -> DataFrame:
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     copies = digests.join(firsts, "digest").where("doc_id > first").select("doc_id", "digest").distinct()
 
-    keys = named.mapInArrow(key_batches, "key bigint, content int, doc_id bigint").repartition("key").sortWithinPartitions("key", "content", "doc_id")
-    matches = keys.mapInArrow(match_batches, "doc_id bigint, run bigint, whole boolean")
-    lists = [F.collect_list(F.when(F.col("whole") == flag, F.col("run"))).alias(name) for name, flag in (("whole", True), ("open", False))]
-    matches = matches.groupBy("doc_id").agg(*lists)
+    keys = named.mapInArrow(key_batches, "content bigint, key bigint, doc_id bigint").repartition("key").sortWithinPartitions("key", "content", "doc_id")
+    matches = keys.mapInArrow(match_batches, "doc_id bigint, content bigint, whole boolean")
+    short = F.shiftright("content", 32).cast("int")
+    matches = matches.groupBy("doc_id").agg(F.collect_list(F.when(F.col("whole"), F.col("content"))).alias("whole"), F.collect_list(F.when(~F.col("whole"), short)).alias("open"))
     runs = named.join(matches, "doc_id").select("doc_id", "text", "open").mapInArrow(run_batches, RUNS)
     spans = runs.repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(span_batches, SPANS)
     spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))

@@ -101,6 +101,13 @@ def test_repeated_passages(documents, odd_texts):
         assert got[i].n_spans == sum(g and not before for g, before in zip(gone, b"\0" + bytes(gone)))
 
 
+def test_passages_with_similar_hashes_are_different(documents):
+    # made up so that half of their hashes agree, and with 16 common letters
+    first, second = "osynrefnlcuskvavhipgohfsxrgihuuipeuipamksosnzzxdsp", "yvzsqxzzchrxfuvouipgohfsxrgihuuipowexvqescgqhnlkxa"
+    rows = cut_repeated_passages(documents([first, second, second + " again"])).orderBy("doc_id").collect()
+    assert [bytes(r.kept) for r in rows] == [first.encode(), second.encode(), b" again"]
+
+
 def test_empty_tables(documents):
     docs = documents([])
     for operator in (mark_duplicates, drop_duplicates, near_duplicate_groups, drop_near_duplicates, cut_repeated_passages):
