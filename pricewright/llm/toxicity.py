@@ -30,7 +30,7 @@ from pricewright.llm.word_arrays import IS_LETTER, SpanHasher, TextBlock, Words,
 MAX_TRAINING_ROWS = 20_000
 # Stems are the first bytes of lower-case words; 0 stands for the whole word.
 STEM_BYTES = (3, 4, 5, 6, 7, 8, 9, 10, 0)
-MAX_STEMS, MAX_CANDIDATES, LEAST_SUPPORT = 96, 4000, 3
+LEAST_SUPPORT = 3
 SLOT_BITS = 16
 
 # Common insults, one word list per language: English, German, French, Spanish.
@@ -47,12 +47,12 @@ def letter_words(block: TextBlock) -> tuple[Words, SpanHasher]:
 
 
 def stem_hashes(words: Words, hasher: SpanHasher, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each word's stem of ``size`` bytes, and the text it is in; shorter words have none."""
-    long = words.end - words.start > size
+    """Hash of each word's stem of ``size`` bytes, and which word it is; shorter words have none."""
+    long = np.flatnonzero(words.end - words.start > size)
     start = words.start[long]
     end = start + size if size else words.end[long]
     # a whole word never equals a stem: it counts one byte more, the gap after it
-    return hasher(start, end) + np.uint64(size == 0), words.text[long]
+    return hasher(start, end) + np.uint64(size == 0), long
 
 
 def lower_blocks(column: pa.Array) -> Iterator[TextBlock]:
@@ -75,13 +75,18 @@ class Voters:
         """How many words of each text each voter knows, and the number of words."""
         words, hasher = letter_words(block)
         found = np.zeros(block.size * self.count)
+        counted = np.full(len(words.text), -1)  # a word counts once for a voter, however many of its stems are known
         for size in STEM_BYTES:
-            stems, text = stem_hashes(words, hasher, size)
+            stems, word = stem_hashes(words, hasher, size)
             maybe = self.slots[stems >> np.uint64(64 - SLOT_BITS)]
-            stems, text = stems[maybe], text[maybe]
+            stems, word = stems[maybe], word[maybe]
             at = np.minimum(np.searchsorted(self.stems, stems), max(len(self.stems) - 1, 0))
             known = self.stems[at] == stems if len(self.stems) else np.zeros(0, bool)
-            found += np.bincount(text[known] * self.count + self.owners[at[known]], minlength=len(found))
+            word, owner = word[known], self.owners[at[known]]
+            new = counted[word] != owner
+            word, owner = word[new], owner[new]
+            counted[word] = owner
+            np.add.at(found, words.text[word] * self.count + owner, 1)
         return found.reshape(block.size, self.count), words.counts()
 
 
@@ -92,57 +97,48 @@ def features(hits: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 
 def stem_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, stem, label) for the distinct stems of each text."""
+    """(stem, beginning, label) for the distinct stems of each text; ``beginning`` is that of the stem's word."""
     for batch in batches:
         for block in lower_blocks(batch.column("text")):
             words, hasher = letter_words(block)
             parts = [stem_hashes(words, hasher, size) for size in STEM_BYTES]
-            stems, text = np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
-            order = np.lexsort((stems, text))
-            stems, text = stems[order], text[order]
+            stems, word = np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
+            beginnings = hasher(words.start, np.minimum(words.start + STEM_BYTES[0], words.end))
+            order = np.lexsort((stems, words.text[word]))
+            stems, word = stems[order], word[order]
+            text = words.text[word]
             new = np.ones(len(stems), bool)
             new[1:] = (stems[1:] != stems[:-1]) | (text[1:] != text[:-1])
             rows = pa.array(block.first + text[new])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(rows), pa.array(stems[new].view(np.int64)), batch.column("label").take(rows)], names=["doc_id", "stem", "label"]
-            )
+            columns = [pa.array(c[new].view(np.int64)) for c in (stems, beginnings[word])]
+            yield pa.RecordBatch.from_arrays([*columns, batch.column("label").take(rows)], names=["stem", "beginning", "label"])
 
 
-def choose_stems(sample: DataFrame) -> np.ndarray:
-    """Stems that mark toxic texts: each next one covers most toxic texts that no earlier one does.
+def choose_stems(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All stems that mark toxic texts, and the beginning that each shares with its relatives.
 
-    Works on the labelled sample only; candidates are counted in Spark.
+    Works on the labelled sample only; stems are counted in Spark.
     """
-    rows = sample.mapInArrow(stem_rows, "doc_id bigint, stem bigint, label int")
-    counts = rows.groupBy("stem").agg(F.sum("label").alias("toxic"), F.count("*").alias("n")).where(F.col("toxic") >= LEAST_SUPPORT)
-    clean = F.col("n") - F.col("toxic")
+    rows = sample.mapInArrow(stem_rows, "stem bigint, beginning bigint, label int")
+    counts = rows.groupBy("stem").agg(F.min("beginning").alias("beginning"), F.sum("label").alias("toxic"), F.count("*").alias("n"))
     # evidence: the toxic texts that hold it, less what clean ones speak against it
-    candidates = counts.withColumn("worth", F.col("toxic") - 4 * clean).where("worth > 1").orderBy(F.desc("worth"), "stem").limit(MAX_CANDIDATES)
-    held = rows.join(F.broadcast(candidates.select("stem", "n")), "stem").where("label = 1").groupBy("stem", "n").agg(F.sort_array(F.collect_set("doc_id")).alias("docs"))
-    # at most MAX_CANDIDATES rows, each with toxic documents of the sample
-    options = {row["stem"]: (set(row["docs"]), row["n"] - len(row["docs"])) for row in held.toLocalIterator()}
-    chosen, covered = [], set()
-    while options and len(chosen) < MAX_STEMS:
-        best = max(options, key=lambda s: (len(options[s][0] - covered) - options[s][1], len(options[s][0]), s))
-        docs, wrong = options.pop(best)
-        if len(docs - covered) - wrong < LEAST_SUPPORT - 1:
-            break
-        chosen.append(best)
-        covered |= docs
-    return np.array(chosen, np.int64).view(np.uint64)
+    worth = F.col("toxic") - 4 * (F.col("n") - F.col("toxic"))
+    chosen = counts.where((F.col("toxic") >= LEAST_SUPPORT) & (worth > 1)).select("stem", "beginning").toArrow()
+    return chosen["stem"].to_numpy().view(np.uint64), chosen["beginning"].to_numpy().view(np.uint64)
 
 
-def make_voters(stems: np.ndarray) -> Voters:
-    """One voter per word list and one per chosen stem."""
+def make_voters(stems: np.ndarray, beginnings: np.ndarray) -> Voters:
+    """One voter per word list, and one for all chosen stems that begin alike."""
     found: dict[int, int] = {}
     for voter, words in enumerate(INSULTS):
         block = next(text_blocks(pa.array([" ".join(words)])))
         for stem in stem_hashes(*letter_words(block), 0)[0].tolist():
             found.setdefault(stem, voter)
-    for k, stem in enumerate(stems.tolist()):
-        found[stem] = len(INSULTS) + k
+    groups, group = np.unique(beginnings, return_inverse=True)
+    for stem, k in zip(stems.tolist(), group.tolist()):
+        found.setdefault(stem, len(INSULTS) + k)
     order = sorted(found)
-    return Voters(np.array(order, np.uint64), np.array([found[s] for s in order], np.int64), len(INSULTS) + len(stems))
+    return Voters(np.array(order, np.uint64), np.array([found[s] for s in order], np.int64), len(INSULTS) + len(groups))
 
 
 def posterior_labels(votes: np.ndarray, labels: np.ndarray, rounds: int = 20) -> np.ndarray:
@@ -207,7 +203,7 @@ def default_weights(voters: Voters) -> np.ndarray:
 def toxicity_scorer(docs: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS) -> tuple[Voters, np.ndarray]:
     """Fit voters and classifier to a bounded sample of the labelled documents."""
     sample = labelled_sample(docs, labels, "toxic", max_training_rows)
-    voters = make_voters(choose_stems(sample))
+    voters = make_voters(*choose_stems(sample))
     rows = sample.mapInArrow(partial(vote_rows, voters), "doc_id bigint, hits array<double>, label int").toPandas().sort_values("doc_id", kind="stable")
     if rows["label"].nunique() < 2:
         return voters, default_weights(voters)

@@ -40,6 +40,14 @@ def test_held_out_quality_and_toxicity(spark, documents, odd_texts, corpus):
     assert drop_toxic(docs, known).columns == docs.columns
 
 
+def test_every_telling_stem_counts(spark, documents):
+    # made-up insults that always stand together in training, and alone in the last texts
+    texts = [f"calm words {i} " + "zogfu vexmor" * (i % 3 == 0) for i in range(300)] + ["calm words zogfu", "calm words vexmor", "calm words"]
+    known = spark.createDataFrame([(i, 1, int(i % 3 == 0)) for i in range(300)], LABELS)
+    rows = score_toxicity(documents(texts), known).where("doc_id >= 300").orderBy("doc_id").collect()
+    assert [r.score >= 0.5 for r in rows] == [True, True, False]
+
+
 def test_models_without_labels_or_documents(spark, documents):
     none = spark.createDataFrame([], LABELS)
     docs = documents(["a calm text", "you idiot", None])
