@@ -1,7 +1,8 @@
 """Toxicity scores by weak supervision.
 
 Many simple voters look at a text: a word list of insults per language,
-patterns, and word stems that are common in toxic and rare in clean labelled
+patterns (threats of several words, and insults spelled with digits or
+separators), and word stems that are common in toxic and rare in clean labelled
 texts. A voter fires or stays silent. A generative label model estimates from
 their votes how often each fires on toxic and on clean texts, and which of
 them fire together; voters that say the same thing share one say. Its
@@ -16,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +26,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.llm.labelled_rows import is_held_out, labelled_sample
-from pricewright.llm.word_arrays import IS_LETTER, SpanHasher, TextBlock, Words, find_words, text_blocks
+from pricewright.llm.word_arrays import IS_LETTER, SpanHasher, TextBlock, Words, find_words, run_hashes, text_blocks
 
 MAX_TRAINING_ROWS = 20_000
 # Stems are the first bytes of lower-case words; 0 stands for the whole word.
 STEM_BYTES = (3, 4, 5, 6, 7, 8, 9, 10, 0)
 LEAST_SUPPORT = 3
 SLOT_BITS = 16
+FIT_ROWS = 1024  # rows at a time, to save memory
 
 # Common insults, one word list per language: English, German, French, Spanish.
 INSULTS = (
@@ -41,6 +43,22 @@ INSULTS = (
     ("idiota", "estúpido", "imbécil", "basura", "escoria", "asqueroso", "patético", "tonto", "inútil", "payaso"),
 )
 
+# Threats and curses made of ordinary words, in the same languages.
+THREATS = (
+    *("i will kill you", "i ll kill you", "going to kill you", "kill yourself", "hope you die", "go to hell", "you deserve to die", "shut your mouth"),
+    *("ich bringe dich um", "ich bring dich um", "bring dich um", "halt die fresse", "halt dein maul", "fahr zur hölle", "du sollst sterben"),
+    *("je vais te tuer", "ferme ta gueule", "va te faire", "va en enfer", "tu mérites de mourir", "crève"),
+    *("te voy a matar", "voy a matarte", "cierra la boca", "vete al infierno", "ojalá te mueras", "mereces morir"),
+)
+PATTERNS = 2  # threats, disguised insults
+
+# Letters and the signs that stand for them become one letter each.
+LOOKALIKES = np.arange(256, dtype=np.uint8)
+LOOKALIKES[[*b"01l34@5$7"]] = [*b"oiieaasst"]
+IS_SIGN, IS_SEPARATOR = np.zeros(256, bool), np.zeros(256, bool)
+IS_SIGN[[*b"013457@$"]] = True
+IS_SEPARATOR[[*b".-_*"]] = True
+
 
 def letter_words(block: TextBlock) -> tuple[Words, SpanHasher]:
     return find_words(block, IS_LETTER), SpanHasher(block.data)
@@ -59,9 +77,62 @@ def lower_blocks(column: pa.Array) -> Iterator[TextBlock]:
     return text_blocks(pc.utf8_lower(pc.fill_null(column, "")))
 
 
+def phrase_hashes(words: Words, hasher: SpanHasher, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each run of ``length`` words within one text, and the text it is in."""
+    found = run_hashes(hasher(words.start, words.end), length)
+    text = words.text[: len(found)]
+    same = text == words.text[length - 1 :][: len(found)]
+    return found[same], text[same]
+
+
+@lru_cache(maxsize=1)
+def known_threats() -> dict[int, np.ndarray]:
+    """Hashes of the threats by their number of words."""
+    found: dict[int, list[int]] = {}
+    for threat in THREATS:
+        words, hasher = letter_words(next(text_blocks(pa.array([threat]))))
+        length = len(words.text)
+        found.setdefault(length, []).extend(phrase_hashes(words, hasher, length)[0].tolist())
+    return {length: np.array(hashes, np.uint64) for length, hashes in found.items()}
+
+
+@lru_cache(maxsize=1)
+def known_disguises() -> np.ndarray:
+    """Hashes of the insults as ``disguised_words`` spells them."""
+    block = next(text_blocks(pa.array([" ".join(word for words in INSULTS for word in words)])))
+    words, hasher = letter_words(TextBlock(0, LOOKALIKES[block.data], block.bounds))
+    return np.unique(hasher(words.start, words.end))
+
+
+def disguised_words(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and text of each word that has signs for letters or separators between them, without these."""
+    inside = IS_LETTER[block.data] | IS_SIGN[block.data]
+    gone = IS_SEPARATOR[block.data]
+    gone[:1] = gone[-1:] = False
+    gone[1:-1] &= inside[:-2] & inside[2:]
+    marked = IS_SIGN[block.data]
+    marked[1:] |= gone[:-1]
+    places = np.concatenate([[0], np.cumsum(~gone)])
+    plain = TextBlock(block.first, LOOKALIKES[block.data[~gone]], places[block.bounds])
+    words = find_words(plain, IS_LETTER)
+    marks = np.concatenate([[0], np.cumsum(marked[~gone])])
+    chosen = marks[words.end] > marks[words.start]
+    return SpanHasher(plain.data)(words.start[chosen], words.end[chosen]), words.text[chosen]
+
+
+def pattern_hits(block: TextBlock, words: Words, hasher: SpanHasher) -> np.ndarray:
+    """How many threats and how many disguised insults each text has."""
+    threats = np.zeros(block.size)
+    for length, known in known_threats().items():
+        found, text = phrase_hashes(words, hasher, length)
+        threats += np.bincount(text[np.isin(found, known)], minlength=block.size)
+    found, text = disguised_words(block)
+    return np.stack([threats, np.bincount(text[np.isin(found, known_disguises())], minlength=block.size)], 1)
+
+
 @dataclass
 class Voters:
-    """Voters by the stems they look for; hits are found through a small table of slots."""
+    """Voters by the stems they look for, then the patterns; stems are found through a small table of slots."""
 
     stems: np.ndarray  # hashes, sorted
     owners: np.ndarray  # the voter of each stem
@@ -72,7 +143,7 @@ class Voters:
         self.slots[self.stems >> np.uint64(64 - SLOT_BITS)] = True
 
     def hits(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
-        """How many words of each text each voter knows, and the number of words."""
+        """How many words or phrases of each text each voter knows, and the number of words."""
         words, hasher = letter_words(block)
         found = np.zeros(block.size * self.count)
         counted = np.full(len(words.text), -1)  # a word counts once for a voter, however many of its stems are known
@@ -87,7 +158,9 @@ class Voters:
             word, owner = word[new], owner[new]
             counted[word] = owner
             np.add.at(found, words.text[word] * self.count + owner, 1)
-        return found.reshape(block.size, self.count), words.counts()
+        found = found.reshape(block.size, self.count)
+        found[:, -PATTERNS:] = pattern_hits(block, words, hasher)
+        return found, words.counts()
 
 
 def features(hits: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -128,7 +201,7 @@ def choose_stems(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def make_voters(stems: np.ndarray, beginnings: np.ndarray) -> Voters:
-    """One voter per word list, and one for all chosen stems that begin alike."""
+    """One voter per word list, one for all chosen stems that begin alike, and one per pattern."""
     found: dict[int, int] = {}
     for voter, words in enumerate(INSULTS):
         block = next(text_blocks(pa.array([" ".join(words)])))
@@ -138,7 +211,7 @@ def make_voters(stems: np.ndarray, beginnings: np.ndarray) -> Voters:
     for stem, k in zip(stems.tolist(), group.tolist()):
         found.setdefault(stem, len(INSULTS) + k)
     order = sorted(found)
-    return Voters(np.array(order, np.uint64), np.array([found[s] for s in order], np.int64), len(INSULTS) + len(groups))
+    return Voters(np.array(order, np.uint64), np.array([found[s] for s in order], np.int64), len(INSULTS) + len(groups) + PATTERNS)
 
 
 def posterior_labels(votes: np.ndarray, labels: np.ndarray, rounds: int = 20) -> np.ndarray:
@@ -149,42 +222,59 @@ def posterior_labels(votes: np.ndarray, labels: np.ndarray, rounds: int = 20) ->
     correlated with the others among texts of one class. The given labels are
     a voter whose errors are estimated in the same way.
     """
-    votes = np.hstack([votes, labels[:, None]]).astype(float)
+    votes = np.hstack([votes, labels[:, None]]).astype(np.float32)
+    together = (votes.T @ votes).astype(float)
     p = np.where(labels == 1, 0.95, 0.05)
     weight = np.ones(votes.shape[1])
     for _ in range(rounds):
         share = np.clip(p.mean(), 1e-3, 1 - 1e-3)
-        toxic, clean = (np.clip((w @ votes + 0.1) / (w.sum() + 1), 1e-4, 1 - 1e-4) for w in (p, 1 - p))
-        residual = votes - np.outer(p, toxic) - np.outer(1 - p, clean)
-        residual /= np.sqrt((residual**2).mean(0)) + 1e-6
+        toxic, clean = (np.clip((w.astype(np.float32) @ votes + 0.1) / (w.sum() + 1), 1e-4, 1 - 1e-4) for w in (p, 1 - p))
+        # products of what is left of the votes without the rates of their class
+        classes, rates = np.stack([p, 1 - p], 1), np.stack([toxic, clean])
+        shared = (votes.T @ classes.astype(np.float32)).astype(float) @ rates
+        residual = (together - shared - shared.T + rates.T @ (classes.T @ classes) @ rates) / len(votes)
+        scale = np.sqrt(np.maximum(np.diag(residual), 0)) + 1e-6
         # the labels keep their full say: they were made by looking at the whole text
-        weight[:-1] = 1 / np.maximum(np.abs(residual.T @ residual / len(votes)).sum(0), 1)[:-1]
-        says = votes * (np.log(toxic) - np.log(clean)) + (1 - votes) * (np.log(1 - toxic) - np.log(1 - clean))
-        p = 1 / (1 + np.exp(-np.clip(np.log(share / (1 - share)) + says @ weight, -12, 12)))
+        weight[:-1] = 1 / np.maximum(np.abs(residual / np.outer(scale, scale)).sum(0), 1)[:-1]
+        silent = np.log(1 - toxic) - np.log(1 - clean)
+        says = votes @ (weight * (np.log(toxic) - np.log(clean) - silent)).astype(np.float32) + weight @ silent
+        p = 1 / (1 + np.exp(-np.clip(np.log(share / (1 - share)) + says, -12, 12)))
     return p
 
 
 def fit_linear(x: np.ndarray, p: np.ndarray, penalty: float = 0.3, steps: int = 30) -> np.ndarray:
     """Weights and intercept of a logistic regression on soft labels, by Newton's method."""
-    x = np.hstack([x, np.ones((len(x), 1))])
+    x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
     w, ridge = np.zeros(x.shape[1]), np.full(x.shape[1], penalty)
     ridge[-1] = 1e-3
     for _ in range(steps):
-        q = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (q * (1 - q))[:, None]).T @ x + np.diag(ridge), x.T @ (p - q) - ridge * w)
+        curve, slope = np.diag(ridge).copy(), -ridge * w
+        for at in range(0, len(x), FIT_ROWS):
+            part = x[at : at + FIT_ROWS].astype(float)
+            q = 1 / (1 + np.exp(-np.clip(part @ w, -30, 30)))
+            curve += (part * (q * (1 - q))[:, None]).T @ part
+            slope += part.T @ (p[at : at + FIT_ROWS] - q)
+        step = np.linalg.solve(curve, slope)
         w += step * min(1.0, 4 / max(np.abs(step).max(), 1e-9))
         if np.abs(step).max() < 1e-6:
             break
     return w
 
 
+VOTES = "doc_id bigint, voters array<int>, hits array<int>, words int, label int"
+
+
 def vote_rows(voters: Voters, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The voters that fire on each text, with their hits."""
     for batch in batches:
         for block in lower_blocks(batch.column("text")):
             hits, words = voters.hits(block)
             part = slice(block.first, block.first + block.size)
-            rows = pa.FixedSizeListArray.from_arrays(pa.array(np.hstack([hits, words[:, None]]).ravel()), voters.count + 1).cast(pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id")[part], rows, batch.column("label")[part]], names=["doc_id", "hits", "label"])
+            text, voter = np.nonzero(hits)
+            bounds = pa.array(np.searchsorted(text, np.arange(block.size + 1)), pa.int32())
+            lists = [pa.ListArray.from_arrays(bounds, pa.array(c.astype(np.int32))) for c in (voter, hits[text, voter])]
+            columns = [batch.column("doc_id")[part], *lists, pa.array(words, pa.int32()), batch.column("label")[part]]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "voters", "hits", "words", "label"])
 
 
 def score_batches(voters: Voters, weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,12 +294,18 @@ def toxicity_scorer(docs: DataFrame, labels: DataFrame, max_training_rows: int =
     """Fit voters and classifier to a bounded sample of the labelled documents."""
     sample = labelled_sample(docs, labels, "toxic", max_training_rows)
     voters = make_voters(*choose_stems(sample))
-    rows = sample.mapInArrow(partial(vote_rows, voters), "doc_id bigint, hits array<double>, label int").toPandas().sort_values("doc_id", kind="stable")
-    if rows["label"].nunique() < 2:
+    rows = sample.mapInArrow(partial(vote_rows, voters), VOTES).toArrow().sort_by("doc_id").combine_chunks()
+    labels = rows["label"].to_numpy()
+    if len(np.unique(labels)) < 2:
         return voters, default_weights(voters)
-    hits = np.stack(rows["hits"].to_numpy())
-    hits, words = hits[:, :-1], hits[:, -1]
-    return voters, fit_linear(features(hits, words), posterior_labels(hits > 0, rows["label"].to_numpy()))
+    text = np.repeat(np.arange(len(labels)), pc.list_value_length(rows["voters"]).to_numpy())
+    hits = np.zeros((len(labels), voters.count), np.float32)
+    hits[text, pc.list_flatten(rows["voters"]).to_numpy()] = pc.list_flatten(rows["hits"]).to_numpy()
+    weights = fit_linear(features(hits, rows["words"].to_numpy()).astype(np.float32), posterior_labels(hits > 0, labels))
+    # no training text speaks for or against a voter that never fired: one hit decides, as without labels
+    silent = np.flatnonzero(~hits.any(0))
+    weights[silent] = 2.0 - (1.0 + weights[-1]) / np.log(2) - weights[voters.count : voters.count + 2].sum()
+    return voters, weights
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS) -> DataFrame:

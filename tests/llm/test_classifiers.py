@@ -48,6 +48,17 @@ def test_every_telling_stem_counts(spark, documents):
     assert [r.score >= 0.5 for r in rows] == [True, True, False]
 
 
+def test_threats_and_disguised_insults(spark, documents, corpus):
+    # abuse made up for the test
+    abuse = ["ba ke what an 1d10t", "ba ke you i.d.i-o.t", "ba ke and I will kill you.", "ba ke, je vais te tuer"]
+    calm = ["ba ke 1007 a.b.c", "ba ke i will see you", ""]
+    texts, labels = corpus
+    docs = documents(texts + abuse + calm)
+    for known in (spark.createDataFrame(labels, LABELS), spark.createDataFrame([], LABELS)):
+        rows = score_toxicity(docs, known).where(f"doc_id >= {len(texts)}").orderBy("doc_id").collect()
+        assert [r.score >= 0.5 for r in rows] == [True] * len(abuse) + [False] * len(calm)
+
+
 def test_models_without_labels_or_documents(spark, documents):
     none = spark.createDataFrame([], LABELS)
     docs = documents(["a calm text", "you idiot", None])
