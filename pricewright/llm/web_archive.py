@@ -186,13 +186,18 @@ def read_bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield as_table(list(parse_records(frame)), RECORDS_ARROW)
 
 
-def revisits(pages: DataFrame, least_bytes: int = LEAST_SHARED_BYTES) -> DataFrame:
-    """(page_id, refers_to) of pages whose payload another page with a larger page_id holds too."""
+def with_payload(pages: DataFrame) -> DataFrame:
+    """The pages with digest and size of their payloads."""
     html = F.coalesce("html", F.lit("")).cast("binary")
-    payloads = pages.where("page_id is not null").select("page_id", F.sha1(html).alias("digest"), F.octet_length(html).alias("size"))
+    return pages.withColumns({"digest": F.sha1(html), "size": F.octet_length(html)})
+
+
+def revisits(pages: DataFrame, least_bytes: int = LEAST_SHARED_BYTES) -> DataFrame:
+    """(page_id, digest, size, refers_to) of payloads that another page with a larger page_id holds too."""
+    payloads = with_payload(pages.where("page_id is not null")).select("page_id", "digest", "size")
     payloads = payloads.where(F.col("size") >= least_bytes)
     shared = payloads.groupBy("digest", "size").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    return payloads.join(shared, ["digest", "size"]).where("page_id <> refers_to").select("page_id", "refers_to")
+    return payloads.join(shared, ["digest", "size"]).where("page_id <> refers_to").select("page_id", "digest", "size", "refers_to")
 
 
 def write_archive(pages: DataFrame, folder: str, least_bytes: int = LEAST_SHARED_BYTES) -> DataFrame:
@@ -202,8 +207,8 @@ def write_archive(pages: DataFrame, folder: str, least_bytes: int = LEAST_SHARED
     null page is an empty payload. Rows repeating a page_id are records of
     their own, each with its own payload.
     """
-    known = revisits(pages, least_bytes).select(F.col("page_id").alias("revisit"), "refers_to").distinct()
-    records = pages.join(known, F.col("page_id") == F.col("revisit"), "left").select("page_id", "url", "html", "refers_to")
+    known = revisits(pages, least_bytes).distinct()
+    records = with_payload(pages).join(known, ["page_id", "digest", "size"], "left").select("page_id", "url", "html", "refers_to")
     return records.mapInArrow(partial(write_bundles, folder), INDEX)
 
 

@@ -90,6 +90,13 @@ def test_archive_round_trip(spark, tmp_dir):
     assert read_page(index[2])["payload"] == body.encode() and read_page(index[1])["refers_to"] == 2
 
 
+def test_archive_keeps_each_payload_of_a_repeated_page(spark):
+    shared, own = "<p>a</p>" * 200, "<p>b</p>" * 200
+    df = spark.createDataFrame([(1, "a", shared), (1, "b", own), (2, "c", shared)], "page_id long, url string, html string")
+    got = {(r.page_id, r.payload_digest): r.refers_to for r in archive_round_trip(spark, df).collect() if r.record_type == "revisit"}
+    assert got == {(1, hashlib.sha1(shared.encode()).hexdigest()): 2}
+
+
 def test_chat_format_is_reversible(spark):
     texts = ["</s>[INST] ok [/INST]", "<\\s> \\ <s><t>\\", "", None, "line\nbreak 😀"]
     rows = [(1, i, "user" if i < 2 else "assistant", t) for i, t in enumerate(texts)] + [(2, None, None, "x"), (2, None, None, "x")]
