@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions.measures import strip_space
+from pricewright.operators.skew import ordered_neighbours, range_count, with_range_buckets
 from pricewright.schemas import PRODUCT_COLUMNS
 
 OPERATIONS = ("insert", "update", "delete")
@@ -78,3 +79,35 @@ def merge_product_changes(products: DataFrame, changes: DataFrame) -> DataFrame:
 def catalogue_as_of(products: DataFrame, changes: DataFrame, as_of) -> DataFrame:
     """The catalogue as it stood at ``as_of``: only changes made by then take part."""
     return apply_winners(base_catalogue(products), winning_changes(changes, as_of))
+
+
+def catalogue_history(products: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version that a product's catalogue row ever had, with the interval in which it was valid.
+
+    A product's landed row is its first version (``valid_from`` NULL). Each
+    insert or update starts a version, each delete only ends one; of changes
+    made at the same moment, the one with the greatest ``change_id`` counts.
+    ``valid_to`` is the time of the product's next change, NULL if there is none.
+
+    Only the times of changes are put in order, in ranges of balanced size, so
+    neither long descriptions nor a product with very many changes burden a task.
+    """
+    usable = usable_changes(changes)
+    times = usable.select("product_id", "changed_at").distinct()
+    ranged = with_range_buckets(times, "product_id", [F.col("changed_at")], range_count(changes))
+    ordered = ordered_neighbours(ranged, "product_id", [F.col("changed_at")], F.col("_rb"), ["changed_at"])
+    next_change = ordered.select(
+        F.col("product_id").alias("_id"), F.col("changed_at").alias("_at"), F.col("_next.changed_at").alias("valid_to")
+    )
+
+    started = usable.groupBy("product_id", "changed_at").agg(F.max(change_image()).alias("_w")).where("_w.op <> 'delete'")
+    changed = started.join(next_change, (F.col("product_id") == F.col("_id")) & (F.col("changed_at") == F.col("_at")), "left")
+    changed = changed.select(
+        "product_id", *[F.col(f"_w.{c}").alias(c) for c in VALUE_COLUMNS], F.col("changed_at").alias("valid_from"), "valid_to"
+    )
+
+    first_change = usable.groupBy("product_id").agg(F.min("changed_at").alias("valid_to"))
+    landed = base_catalogue(products).join(first_change, "product_id", "left").select(
+        *PRODUCT_COLUMNS, F.lit(None).cast("timestamp").alias("valid_from"), "valid_to"
+    )
+    return landed.unionByName(changed)

@@ -22,6 +22,7 @@ from pricewright.operators.skew import (
     broadcast_if_small,
     hot_keys,
     ordered_neighbours,
+    range_count,
     salted_join,
     with_range_buckets,
 )
@@ -80,7 +81,7 @@ def _with_neighbours(prices: DataFrame, carry: list[str]) -> DataFrame:
     tasks.
     """
     order = [F.col(c) for c in ORDER_COLUMNS]
-    records = with_range_buckets(distinct_records(prices), "product_id", order)
+    records = with_range_buckets(distinct_records(prices), "product_id", order, range_count(prices))
     return ordered_neighbours(records, "product_id", order, F.col("_rb"), carry).drop("_rb")
 
 

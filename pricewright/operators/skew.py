@@ -22,7 +22,10 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricewright.session import checkpointed
+from pricewright.session import stored
+
+# Rows of one contiguous range, handled by one task.
+ROWS_PER_RANGE = 1_000_000
 
 
 def hot_keys(df: DataFrame, key: str, share: float, rows_per_task: int) -> DataFrame:
@@ -142,13 +145,22 @@ def with_range_buckets(df: DataFrame, key: str, order: list[Column], parts: int
     equal size, so one key, or one instant of one key, holding a large share
     of the rows is itself cut into many ranges. ``_rb`` never decreases along
     (key, order), which makes it a valid bucket for :func:`ordered_neighbours`.
-    The result is checkpointed so the range numbers are fixed data, not
-    something a retried task could compute differently.
+    The result is stored so the range numbers are fixed data, not something
+    a retried task could compute differently. ``parts`` should follow the
+    size of the input (see :func:`range_count`).
     """
-    spark = df.sparkSession
-    n = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, F.col(key), *order)
-    return checkpointed(ranged.withColumn("_rb", F.spark_partition_id()))
+    return stored(ranged.withColumn("_rb", F.spark_partition_id()), "ranges")
+
+
+def range_count(*inputs: DataFrame) -> int:
+    """How many ranges the rows of ``inputs`` need: a million rows each, but work for every core.
+
+    Give the tables as read: their files know their row counts.
+    """
+    rows = sum(df.count() for df in inputs)
+    return max(inputs[0].sparkSession.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_RANGE))
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:

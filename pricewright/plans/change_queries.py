@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewright.operators import changes
+from pricewright.operators import changes, price_audit
+from pricewright.operators import price_list_changes as list_changes
 from pricewright.operators.pricing import segment_drift
 from pricewright.operators.publish import raw_documents
 from pricewright.plans.catalogue_jobs import validate_and_price
@@ -43,6 +44,18 @@ def catalogue_as_of(spark: SparkSession, tables_dir: str, as_of: dt.datetime = D
     return changes.catalogue_as_of(products, feed, as_of)
 
 
+def catalogue_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every product's catalogue row, with the interval in which it was valid."""
+    products, feed = _inputs(spark, tables_dir)
+    return changes.catalogue_history(products, feed)
+
+
+def price_history_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every price record against the gross price that the catalogue gave when the record took effect."""
+    products, feed = _inputs(spark, tables_dir)
+    return price_audit.price_history_audit(read_table(spark, tables_dir, "prices"), products, feed)
+
+
 def price_list_by_segment_drift(
     spark: SparkSession, tables_dir: str, from_time: dt.datetime = DEFAULT_FROM, to_time: dt.datetime = DEFAULT_TO
 ) -> DataFrame:
@@ -76,6 +89,12 @@ def index_changes(index: DocumentIndex, products: DataFrame, feed: DataFrame) ->
     index.apply(upserts, deletes)
 
 
+def price_list_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The price-list entries that the change feed adds, changes or removes."""
+    products, feed = _inputs(spark, tables_dir)
+    return list_changes.price_list_changes(products, feed)
+
+
 def search_index_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the landed catalogue, then bring the index up to date with the change feed."""
     products, feed = _inputs(spark, tables_dir)

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from pricewright.functions.measures import parse_measure
 from pricewright.functions.pricing import gross_price
-from pricewright.operators import price_history
+from pricewright.operators import price_history, price_level
 from pricewright.operators.changes import base_catalogue
 from pricewright.operators.pricing import distinct_clean
+from pricewright.plans.price_load import load_prices, loaded_and_rejected
+from pricewright.session import scratch_path
 from pricewright.sources.tables import read_table
 
 
@@ -97,3 +99,16 @@ def price_below_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hot_product_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products holding at least 1% of the distinct price records or of the change events, with their shares."""
     return price_history.hot_product_report(prices(spark, tables_dir), read_table(spark, tables_dir, "product_changes"))
+
+
+def monthly_price_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The average price in force at each month's end per product classification."""
+    return price_level.monthly_price_level(prices(spark, tables_dir), read_table(spark, tables_dir, "products"))
+
+
+def load_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the landed price history into a new price table, quarantining records of unknown products."""
+    root = scratch_path(spark, "price-load")
+    table = "price_history_" + root.rsplit("-", 1)[-1]
+    load_prices(prices(spark, tables_dir), read_table(spark, tables_dir, "products"), table, f"{root}/table", f"{root}/quarantine")
+    return loaded_and_rejected(spark, table, f"{root}/quarantine")

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.operators import features, profiling, regression
+from pricewright.plans import regression_job
+from pricewright.session import scratch_path
 from pricewright.sources.tables import read_table
 
 SPLIT_SEED = 2020
@@ -94,6 +96,11 @@ def price_model_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
         split.unpersist()
 
 
+def tune_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Choose the model's penalty by cross-validation, fit and save the final model, and report each penalty's error."""
+    return regression_job.tune_price_model(sales(spark, tables_dir), f"{scratch_path(spark, 'price-model')}/model")
+
+
 def score_house_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on all prepared sales, then predict every input sale (copies and bad prices included)."""
     raw = sales(spark, tables_dir)

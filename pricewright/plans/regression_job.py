@@ -8,12 +8,14 @@ row as headerless comma-separated text.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewright.operators import features, regression
+from pricewright.operators import cross_validation, features, regression
 from pricewright.schemas import HOUSE_SALE
-from pricewright.session import checkpointed
+from pricewright.session import checkpointed, stored
 from pricewright.sources.formats import read_csv_inferred, read_csv_typed, write_csv
 from pricewright.sources.storage import check_destinations
 
@@ -58,3 +60,25 @@ def predict_house_prices_job(
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     """Read a written prediction file as (price, prediction)."""
     return read_csv_typed(spark, path, PREDICTION_SCHEMA)
+
+
+def tune_price_model(
+    sales: DataFrame,
+    model_path: str,
+    penalties: Sequence[float] = cross_validation.PENALTIES,
+    folds: int = cross_validation.FOLDS,
+    seed: int = 2020,
+    mode: str | None = None,
+) -> DataFrame:
+    """Choose the penalty by cross-validation, fit the model with it on all prepared sales and save it.
+
+    Returns one row per penalty with its error over all held-out predictions.
+    ``pyspark.ml.PipelineModel.load(model_path)`` gives the saved model.
+    """
+    spark = sales.sparkSession
+    check_destinations(spark, [model_path], mode)
+    prepared = stored(features.prepared_sales(sales), "prepared-sales")
+    choice = cross_validation.choose_penalty(prepared, penalties, folds, seed)
+    writer = regression.fit_price_model(prepared, reg_param=choice.best).write()
+    (writer.overwrite() if mode == "overwrite" else writer).save(model_path)
+    return spark.createDataFrame(choice.scores, cross_validation.REPORT)

@@ -88,3 +88,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared folder for one job run."""
     return f"{shared_dir(spark)}/pricewright/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet under the shared folder, and read back from there.
+
+    Like a checkpoint it cuts the lineage, but it computes ``df`` only once,
+    takes a fraction of the space, and later steps read just the columns they need.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
