@@ -10,11 +10,13 @@ of small matrices, whatever the number of sales, folds or penalties.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from pricewright.operators.regression import lasso
 
 PENALTIES = (1.0, 1000.0, 10_000.0, 100_000.0)
 FOLDS = 5
+PARALLEL_FITS = 8
 REPORT = "reg_param double, n_rows bigint, rmse double, r2 double, best boolean"
 
 
@@ -77,8 +80,8 @@ def stand_in_rows(spark: SparkSession, sums: np.ndarray) -> DataFrame:
     steps = (axes * np.sqrt(np.maximum(spread, 0) * len(mean))).T * scale
     rows = np.concatenate([mean + steps, mean - steps])
     weight = float(count / len(rows))
-    data = [(Vectors.dense(row[:-1]), float(row[-1]), weight) for row in rows]
-    return spark.createDataFrame(data, [NORMALIZED_VECTOR, LABEL, "weight"]).coalesce(1)
+    table = pa.table({"x": list(rows[:, :-1]), LABEL: rows[:, -1]})
+    return spark.createDataFrame(table).select(array_to_vector("x").alias(NORMALIZED_VECTOR), LABEL, F.lit(weight).alias("weight")).coalesce(1)
 
 
 def squared_error(sums: np.ndarray, intercept: float, coefficients: np.ndarray) -> float:
@@ -108,12 +111,18 @@ def choose_penalty(sales: DataFrame, penalties: Sequence[float] = PENALTIES, fol
     total = sum(sums.values())
     count = total[0, 0]
     deviations = total[-1, -1] - total[0, -1] ** 2 / count
+    training = {fold: stand_in_rows(spark, total - held_out) for fold, held_out in sums.items()}
+
+    def error(pair: tuple[float, int]) -> float:
+        penalty, fold = pair
+        model = lasso(reg_param=penalty).setWeightCol("weight").fit(training[fold])
+        return squared_error(sums[fold], model.intercept, model.coefficients.toArray())
+
     errors = dict.fromkeys(sorted(float(p) for p in penalties), 0.0)
-    for held_out in sums.values():
-        rows = stand_in_rows(spark, total - held_out)
-        for penalty in errors:
-            model = lasso(reg_param=penalty).setWeightCol("weight").fit(rows)
-            errors[penalty] += squared_error(held_out, model.intercept, model.coefficients.toArray())
+    pairs = list(product(errors, sums))
+    with ThreadPoolExecutor(PARALLEL_FITS) as fits:  # each fit is tiny: most of its time is overhead
+        for (penalty, _), squares in zip(pairs, fits.map(error, pairs)):
+            errors[penalty] += squares
     best = min(errors, key=errors.get)
     scores = [(p, int(count), float(np.sqrt(e / count)), float(1 - e / deviations), p == best) for p, e in errors.items()]
     return Choice(scores, best)
