@@ -13,7 +13,7 @@
     compact-prices     TABLE                             fold the current-price table's deltas into a new base
 
 ``--mode overwrite`` replaces existing outputs; by default a job refuses them.
-``--ranges`` sets how many key ranges an import lands; by default their size does.
+``--ranges`` sets how many key ranges an import reads in parallel, by default four.
 ``--once`` makes a stream process what has arrived and stop.
 """
 

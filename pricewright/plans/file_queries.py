@@ -22,13 +22,11 @@ from pricewright.schemas import INGESTED_PRODUCT, PRICED_DOCUMENT, RAW_DOCUMENT
 from pricewright.session import scratch_path
 from pricewright.sources.catalog import declare_csv_table, declare_table, insert_overwrite
 from pricewright.sources.formats import csv_lines, read_avro, write_avro
+from pricewright.sources.key_ranges import PARALLEL_READS, read_in_ranges, side_by_side
 from pricewright.sources.search_index import DocumentIndex, bulk_entries
 from pricewright.sources.storage import check_destinations
 from pricewright.sources.tables import read_table, table_path
 
-# Rows that one task of an import lands.
-ROWS_PER_RANGE = 1_000_000
-
 
 def _table_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
@@ -37,16 +35,11 @@ def _table_name(prefix: str) -> str:
 def land_catalogue(source: DataFrame, landing_path: str, num_ranges: int | None = None, mode: str | None = None) -> None:
     """Land a source catalogue as Avro: measures stay text, times become epoch milliseconds.
 
-    The source is split into ranges of product_id that are written in
-    parallel, by default one for every million rows; the result does not
-    depend on their number.
-    The source partition breaks ties within a product id, so a row imported
-    very many times is spread over several ranges instead of one.
+    The source is read in ``num_ranges`` parallel ranges of product_id, by
+    default four; the result does not depend on their number.
     """
     check_destinations(source.sparkSession, [landing_path], mode)
-    if num_ranges is None:
-        num_ranges = -(-source.count() // ROWS_PER_RANGE)
-    ranged = source.repartitionByRange(max(1, num_ranges), F.col("product_id"), F.spark_partition_id())
+    ranged = read_in_ranges(source, "product_id", num_ranges or PARALLEL_READS)
     landed = ranged.select(
         "product_id",
         "name",
@@ -54,14 +47,15 @@ def land_catalogue(source: DataFrame, landing_path: str, num_ranges: int | None
         F.unix_millis(F.col("start_date")).alias("start_date_ms"),
         *[c for c in INGESTED_PRODUCT.fieldNames() if c not in ("product_id", "name", "description", "start_date_ms")],
     )
-    write_avro(landed, landing_path, mode)
+    with side_by_side(source.sparkSession):
+        write_avro(landed, landing_path, mode)
 
 
 def ingest_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Import the product table in key ranges, land it as Avro and return the landed rows.
 
-    Here the source table is the ``products`` table; against a database use
-    :func:`pricewright.sources.jdbc.read_in_key_ranges` as the source.
+    Here the source table is the ``products`` table; a database table read
+    through ``spark.read.jdbc`` works the same way.
     """
     landing = f"{scratch_path(spark, 'ingest')}/product"
     land_catalogue(read_table(spark, tables_dir, "products"), landing)
