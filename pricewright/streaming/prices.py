@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricewright.operators.price_history import record_order
-from pricewright.streaming.common import with_trigger
+from pricewright.schemas import PRICE
 from pricewright.sources.merge_log import MergeLog
+from pricewright.streaming.common import row_log, start_first_deliveries, with_trigger
 
 
 def empty_versions(spark: SparkSession) -> DataFrame:
@@ -65,12 +66,13 @@ def start_current_prices(
     return with_trigger(writer, once).start()
 
 
+def record_log(spark: SparkSession, root: str) -> MergeLog:
+    """The streamed table of distinct price records."""
+    return row_log(spark, root, PRICE)
+
+
 def start_dedupe(
-    price_stream: DataFrame,
-    output_path: str,
-    checkpoint: str,
-    once: bool = True,
-    arrival_allowance: str | None = None,
+    price_stream: DataFrame, log: MergeLog, checkpoint: str, once: bool = True, arrival_allowance: str | None = None
 ) -> StreamingQuery:
     """Write each distinct price record once, dropping repeated deliveries.
 
@@ -79,17 +81,9 @@ def start_dedupe(
     to land in ``landed_at`` order, an allowance such as ``'1 hour'`` lets
     the state forget records older than that behind the newest arrival.
     """
-    deduped = price_stream
     if arrival_allowance:
-        deduped = deduped.withWatermark("landed_at", arrival_allowance)
-    deduped = deduped.dropDuplicates()
-    writer = (
-        deduped.writeStream.format("parquet")
-        .option("path", output_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    return with_trigger(writer, once).start()
+        price_stream = price_stream.withWatermark("landed_at", arrival_allowance)
+    return start_first_deliveries(price_stream, log, checkpoint, once)
 
 
 def hourly_stats(price_stream: DataFrame, lateness: str = "1 day") -> DataFrame:

@@ -33,11 +33,12 @@ def streaming_validate_products(spark: SparkSession, tables_dir: str) -> DataFra
     """Route landed catalogue files to clean and quarantine outputs as they arrive."""
     root = scratch_path(spark, "stream-validate")
     landed = file_stream(spark, stream_glob(tables_dir, "products"), LANDED_PRODUCT)
-    clean_q, quarantine_q = catalogue.start_validation(landed, f"{root}/clean", f"{root}/quarantine", f"{root}/checkpoints")
+    quarantine = catalogue.quarantine_log(spark, f"{root}/quarantine")
+    clean_q, quarantine_q = catalogue.start_validation(landed, f"{root}/clean", quarantine, f"{root}/checkpoints")
     finish(clean_q)
     finish(quarantine_q)
     clean = spark.read.schema(LANDED_PRODUCT).parquet(f"{root}/clean").withColumn("route", F.lit(CLEAN))
-    rejected = spark.read.schema(LANDED_PRODUCT).parquet(f"{root}/quarantine").withColumn("route", F.lit(REJECTED))
+    rejected = quarantine.current().withColumn("route", F.lit(REJECTED))
     return clean.unionByName(rejected)
 
 
@@ -64,8 +65,9 @@ def streaming_dedupe_price_events(spark: SparkSession, tables_dir: str) -> DataF
     """Write each distinct price record once as the feed streams in."""
     root = scratch_path(spark, "stream-dedupe")
     feed = file_stream(spark, stream_glob(tables_dir, "prices"), PRICE)
-    finish(prices.start_dedupe(feed, f"{root}/records", f"{root}/checkpoint"))
-    return spark.read.schema(PRICE).parquet(f"{root}/records")
+    log = prices.record_log(spark, f"{root}/records")
+    finish(prices.start_dedupe(feed, log, f"{root}/checkpoint"))
+    return log.current()
 
 
 def streaming_hourly_price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
