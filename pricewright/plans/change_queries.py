@@ -16,6 +16,7 @@ from pricewright.schemas import RAW_DOCUMENT
 from pricewright.session import checkpointed, scratch_path
 from pricewright.sources.search_index import DocumentIndex
 from pricewright.sources.tables import read_table
+from pricewright.streaming import catalogue
 
 DEFAULT_AS_OF = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc)
 DEFAULT_FROM, DEFAULT_TO = DEFAULT_AS_OF, dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -33,9 +34,10 @@ def current_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_product_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the change feed into the catalogue table and return the table."""
-    path = f"{scratch_path(spark, 'catalogue')}/current"
-    current_catalogue(spark, tables_dir).write.parquet(path)
-    return spark.read.parquet(path)
+    products, feed = _inputs(spark, tables_dir)
+    log = catalogue.catalogue_log(spark, scratch_path(spark, "catalogue"), lambda: products)
+    catalogue.apply_changes(log, feed)
+    return catalogue.current_catalogue(log)
 
 
 def catalogue_as_of(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -51,7 +51,10 @@ def _create_if_missing(spark: SparkSession, name: str, ddl: str, location: str)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet LOCATION '{location}'")
 
 
-def _refuse_existing_keys(new: DataFrame, table: DataFrame, key: str, table_name: str) -> None:
+def _refuse_known_keys(new: DataFrame, table: DataFrame, key: str, table_name: str) -> None:
+    repeated = new.groupBy(key).count().where("count > 1").limit(1).count()
+    if repeated:
+        raise ValueError(f"the rows for {table_name} repeat some {key} values")
     clash = new.select(key).join(table.select(key), key, "left_semi").limit(1).count()
     if clash:
         raise ValueError(f"{table_name} already holds some of the {key} values being loaded")
@@ -67,9 +70,9 @@ def load_seed_tables(
 ) -> None:
     """Create the product, price and customer tables if missing and append the rows.
 
-    The tables act like keyed relational tables: a load whose keys are
-    already present fails before anything is appended, and every price must
-    refer to a loaded product.
+    The tables act like keyed relational tables: a load whose keys repeat or
+    are already present fails before anything is appended, and every price
+    must refer to a loaded product.
     """
     tables = {
         "product": (products, PRODUCT_TABLE_DDL, "product_id"),
@@ -80,7 +83,7 @@ def load_seed_tables(
         _create_if_missing(spark, f"{prefix}_{name}", ddl, f"{location}/{name}")
     for name, (rows, _, key) in tables.items():
         if key:
-            _refuse_existing_keys(rows, spark.table(f"{prefix}_{name}"), key, f"{prefix}_{name}")
+            _refuse_known_keys(rows, spark.table(f"{prefix}_{name}"), key, f"{prefix}_{name}")
     orphans = prices.join(products.select("product_id"), "product_id", "left_anti").limit(1).count()
     if orphans:
         raise ValueError("a generated price refers to no generated product")

@@ -6,6 +6,7 @@ import datetime as dt
 from helpers import product, products_df
 from pricewright.operators import changes
 from pricewright.schemas import PRODUCT_CHANGE
+from pricewright.streaming import catalogue
 
 
 def change(cid, pid, op, at, name="n", cost="1"):
@@ -49,3 +50,12 @@ def test_as_of(spark):
     assert before == {1: "one"}
     assert middle == {1: "early"}
     assert after == {}
+
+
+def test_applying_a_feed_again_leaves_the_table_unchanged(spark, tmp_dir):
+    base = products_df(spark, [product(1, "one"), product(2, "two")])
+    feed = spark.createDataFrame([change(1, 1, "update", T, "new"), change(2, 2, "delete", T), change(3, 3, "insert", T, "three")], PRODUCT_CHANGE)
+    log = catalogue.catalogue_log(spark, tmp_dir, lambda: base)
+    for part in (feed, feed, feed.where("change_id = 1")):
+        catalogue.apply_changes(log, part)
+        assert {r.product_id: r.name for r in catalogue.current_catalogue(log).collect()} == {1: "new", 3: "three"}

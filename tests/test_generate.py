@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from pricewright.operators import generate
@@ -77,6 +78,9 @@ def test_seeding_twice_fails_on_the_key(spark, data_dir, tmp_dir):
     else:
         raise AssertionError("a second load with the same keys must fail")
     assert spark.table("seedtest_product").count() == products.count()
+    with pytest.raises(ValueError, match="repeat"):
+        seed_queries.load_seed_tables(spark, products.unionAll(products.limit(1)), prices, customers, f"{tmp_dir}/other", "seedrepeat")
+    assert spark.table("seedrepeat_product").count() == 0
 
 
 def test_generated_catalogue_validates_to_four_rejected(spark, tmp_dir):
