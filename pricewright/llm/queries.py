@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewright.llm import exact_duplicates, near_duplicates, quality_classifier, quality_rules, repeated_passages, sequence_packing, source_mix, token_files, toxicity, web_archive
+from pricewright.llm import collocations, exact_duplicates, near_duplicates, quality_classifier, quality_rules, repeated_passages, sequence_packing, source_mix, token_files, toxicity, web_archive
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -72,3 +72,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tokenized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document as it reads back from files of bit-packed token ids."""
     return token_files.token_file_round_trip(_table(spark, tables_dir, "documents"), token_files.byte_tokenizer_path())
+
+
+def frequent_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stand together most tellingly."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"))
