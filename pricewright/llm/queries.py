@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewright.llm import collocations, exact_duplicates, near_duplicates, quality_classifier, quality_rules, repeated_passages, sequence_packing, source_mix, token_files, toxicity, web_archive
+from pricewright.llm import collocations, exact_duplicates, lexical_search, near_duplicates, quality_classifier, quality_rules, repeated_passages, sequence_packing, source_mix, token_files, toxicity, web_archive
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -77,3 +77,8 @@ def tokenized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def frequent_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2000 phrases of each language whose words stand together most tellingly."""
     return collocations.collocations(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return lexical_search.search_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
