@@ -25,6 +25,7 @@ from __future__ import annotations
 import math
 import os
 import posixpath
+import re
 import struct
 import uuid
 import zlib
@@ -34,11 +35,11 @@ from functools import lru_cache, partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricewright.llm.sequence_packing import HIDDEN_BYTES, as_bytes
 from pricewright.llm.shared_files import shared_url
 from pricewright.llm.word_arrays import text_blocks
 from pricewright.llm.work_tables import WorkTables
@@ -155,11 +156,15 @@ class TokenFile:
             first = last
 
 
-# How the tokenizer splits text before merging; each piece is encoded on its own.
-PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# Characters that every version of Unicode classes alike.
-LATIN_TEXT = regex.compile("[\t-\r -~ -ɏ‐-‧€]*")
+# Letters, digits and spaces of Latin script, and how the tokenizer splits such text; each piece is encoded on its own.
+LETTERS, DIGITS, SPACES = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼-¾", "\t-\r \xa0"
+PIECE = re.compile(
+    f"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTERS}]+| ?[{DIGITS}]+| ?[^{SPACES}{LETTERS}{DIGITS}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+"
+)
+LATIN_TEXT = re.compile("[\t-\r -~\xa0-ɏ‐-‧€]*")
 KNOWN_PIECES, LONG_PIECE = 1 << 19, 100
+# How the vocabulary writes bytes: printable ones as themselves, the others, in order, as the characters from 256 on.
+BYTE_NAMES = {byte: 256 + i for i, byte in enumerate(HIDDEN_BYTES)}
 
 
 class TextEncoder(dict):
@@ -171,10 +176,12 @@ class TextEncoder(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # a text cannot contain control tokens, only their spelling
+        self.model = self.tokenizer.model
         self.bits = (self.tokenizer.get_vocab_size() - 1).bit_length()
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+        named = piece.encode().decode("latin-1").translate(BYTE_NAMES)
+        ids = as_bytes([token.id for token in self.model.tokenize(named)])
         if len(piece) <= LONG_PIECE:
             if len(self) >= KNOWN_PIECES:
                 self.clear()

@@ -78,3 +78,13 @@ def test_files_are_read_by_several_tasks(spark, documents):
     files = tables.write("files", token_files.write_token_files(documents(["a b c"] * 400), tables.path("ids"), token_files.byte_tokenizer_path()))
     assert files.count() > 1
     assert read_token_digests(files).rdd.getNumPartitions() == files.count()
+
+
+def test_latin_texts_are_split_as_the_tokenizer_does():
+    encoder, draw = token_files.text_encoder(token_files.byte_tokenizer_path()), random.Random(4)
+    codes = [*range(9, 14), *range(32, 127), *range(160, 0x250), *range(0x2010, 0x2028)]
+    pieces = [*map(chr, codes), "€", *["'s", " ", "  ", "\n"] * 9]
+    for _ in range(5000):
+        text = "".join(draw.choices(pieces, k=draw.randrange(60)))
+        assert token_files.LATIN_TEXT.fullmatch(text)
+        assert encoder.encode(text).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
