@@ -311,9 +311,9 @@ def cut_repeated_passages(docs: DataFrame) -> DataFrame:
     runs = named.join(matches, "doc_id").select("doc_id", "text", "open").mapInArrow(run_batches, RUNS)
     spans = runs.repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(span_batches, SPANS)
     spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    marked = named.join(matches, "doc_id", "left").join(spans, "doc_id", "left").join(copies.withColumn("is_copy", F.lit(True)), "doc_id", "left")
-    copied = F.coalesce(F.col("is_copy") & (F.col("digest") == digest), F.lit(False))
-    marked = marked.select("doc_id", "text", "whole", "spans", copied.alias("is_copy"))
+    marked = named.withColumn("digest", digest).join(matches, "doc_id", "left").join(spans, "doc_id", "left")
+    marked = marked.join(copies.withColumn("is_copy", F.lit(True)), ["doc_id", "digest"], "left")
+    marked = marked.select("doc_id", "text", "whole", "spans", F.coalesce("is_copy", F.lit(False)).alias("is_copy"))
     nothing = [F.lit(None).cast("array<bigint>"), F.lit(None).cast("array<struct<start:bigint,stop:bigint>>"), F.lit(False)]
     marked = marked.union(texts.where("doc_id is null").select("doc_id", "text", *nothing))
     return marked.mapInArrow(cut_batches, "doc_id bigint, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")

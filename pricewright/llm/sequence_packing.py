@@ -103,7 +103,7 @@ def cut_texts(path: str, capacity: int, batches: Iterator[pa.RecordBatch]) -> It
         for texts in text_blocks(batch.column("text")):
             rows = []
             for i, doc_id in enumerate(batch.column("doc_id")[texts.first : texts.first + texts.size].to_pylist()):
-                ids = tokenizer.encode(texts.text(i).tobytes().decode()) + end
+                ids = tokenizer.encode(texts.text(i).tobytes().decode(errors="replace")) + end
                 for piece, start in enumerate(range(0, len(ids) // 4, capacity)):
                     part = ids[4 * start : 4 * (start + capacity)]
                     length = len(part) // 4

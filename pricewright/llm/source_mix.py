@@ -104,5 +104,6 @@ def mix_documents(docs: DataFrame, weight: Column | None = None, seed: int = 0)
     copies = mix_sources(docs, weight, seed).select(F.col("doc_id").alias("taken_id"), F.col("source").alias("taken_source"), "copies")
     # rows repeating a doc_id share the copies drawn for the first of them
     copies = copies.groupBy("taken_id", "taken_source").agg(F.max("copies").alias("taken copies"))
-    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("taken_id")) & F.col("source").eqNullSafe(F.col("taken_source")))
-    return taken.where("`taken copies` > 0").withColumn("taken copies", F.explode(F.sequence(F.lit(1), F.col("taken copies")))).select(docs.columns)
+    rows = docs.select(F.struct("*").alias("document"))  # other columns of the documents may have any name
+    taken = rows.join(copies, F.col("document.doc_id").eqNullSafe(F.col("taken_id")) & F.col("document.source").eqNullSafe(F.col("taken_source")))
+    return taken.where("`taken copies` > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("taken copies")))).select("document.*")

@@ -74,7 +74,12 @@ def stem_hashes(words: Words, hasher: SpanHasher, size: int) -> tuple[np.ndarray
 
 
 def lower_blocks(column: pa.Array) -> Iterator[TextBlock]:
-    return text_blocks(pc.utf8_lower(pc.fill_null(column, "")))
+    column = pc.fill_null(column, "")
+    try:
+        return text_blocks(pc.utf8_lower(column))
+    except pa.ArrowInvalid:  # some bytes are not UTF-8: they become replacement characters
+        raw = column.cast(pa.binary()).to_pylist()
+        return text_blocks(pc.utf8_lower(pa.array([text.decode(errors="replace") for text in raw], pa.string())))
 
 
 def phrase_hashes(words: Words, hasher: SpanHasher, length: int) -> tuple[np.ndarray, np.ndarray]:

@@ -28,6 +28,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewright.llm.shared_files import shared_url
 from pricewright.llm.work_tables import WorkTables
 
 FRAME_BYTES = 1 << 20
@@ -207,6 +208,7 @@ def write_archive(pages: DataFrame, folder: str, least_bytes: int = LEAST_SHARED
     null page is an empty payload. Rows repeating a page_id are records of
     their own, each with its own payload.
     """
+    pages = pages.select("page_id", "url", "html")
     known = revisits(pages, least_bytes).distinct()
     records = with_payload(pages).join(known, ["page_id", "digest", "size"], "left").select("page_id", "url", "html", "refers_to")
     return records.mapInArrow(partial(write_bundles, folder), INDEX)
@@ -215,7 +217,8 @@ def write_archive(pages: DataFrame, folder: str, least_bytes: int = LEAST_SHARED
 def read_archive(index: DataFrame) -> DataFrame:
     """All records of the bundles that an index names; each payload is checked against its digest."""
     bundles = index.select("bundle").distinct()
-    return bundles.mapInArrow(read_bundles, RECORDS)
+    # the list is tiny, but each bundle is work for a task of its own
+    return bundles.repartition(max(1, bundles.count())).mapInArrow(read_bundles, RECORDS)
 
 
 def read_page(entry) -> dict:
@@ -230,6 +233,5 @@ def read_page(entry) -> dict:
 def archive_round_trip(spark: SparkSession, pages: DataFrame) -> DataFrame:
     """Archive all pages in the shared work folder, then read the bundles back; payloads stay in the bundles."""
     tables = WorkTables(spark, "web-archive")
-    folder = tables.path("bundles")
-    index = tables.write("index", write_archive(pages, folder if "://" in folder else f"file://{folder}"))
+    index = tables.write("index", write_archive(pages, shared_url(spark, tables.path("bundles"))))
     return read_archive(index).drop("payload", "url")
