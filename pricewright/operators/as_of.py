@@ -3,18 +3,15 @@
 Both histories may be skewed: one key can hold a large share of the rows and
 of the versions. Rows and versions are therefore put in one order of (key,
 time) and cut into ranges of balanced size, so a busy key, or even one busy
-instant, is spread over many tasks. Within a range, each row takes the last
-version before it. A key that began in an earlier range takes over the last
-version from there; one such version per range is enough, so what is carried
-over range edges stays tiny.
+instant, is spread over many tasks, and each row takes the last version before it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.operators.skew import with_range_buckets
+from pricewright.operators.skew import with_range_buckets, with_running_max
 
 
 def as_of_join(rows: DataFrame, versions: DataFrame, key: str, time: str, parts: int) -> DataFrame:
@@ -25,25 +22,12 @@ def as_of_join(rows: DataFrame, versions: DataFrame, key: str, time: str, parts:
     version that begins at a row's own time counts. ``parts`` is the number of
     ranges (see :func:`pricewright.operators.skew.range_count`).
     """
-    spark = rows.sparkSession
     added = [c for c in versions.columns if c not in (key, time)]
-    marked = versions.select(key, time, F.struct(key, time, *added).alias("_version"))
-    events = rows.unionByName(marked, allowMissingColumns=True)
-    is_row = F.col("_version").isNull()  # at one instant, versions come before rows
+    # versions compare by time, so the greatest so far is the one in force
+    marked = versions.select(key, time, F.struct(time, *added).alias("_version"), F.lit(False).alias("_is_row"))
+    events = rows.withColumn("_is_row", F.lit(True)).unionByName(marked, allowMissingColumns=True)
     others = [F.col(c) for c in rows.columns if c not in (key, time)]
-    ranged = with_range_buckets(events, key, [F.col(time), is_row, *others], parts)
-
-    # the last version before each range: one row per range
-    last = ranged.where(~is_row).groupBy("_rb").agg(F.max("_version").alias("_last"))
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = spark.range(parts).select(F.col("id").cast("int").alias("_range"))
-    carried = ranges.join(last, F.col("_range") == F.col("_rb"), "left").select(
-        "_range", F.last("_last", ignorenulls=True).over(earlier).alias("_carried")
-    )
-
-    within = Window.partitionBy(key, "_rb").orderBy(time, is_row).rowsBetween(Window.unboundedPreceding, 0)
-    seen = ranged.withColumn("_seen", F.last("_version", ignorenulls=True).over(within)).where(is_row)
-    joined = seen.join(F.broadcast(carried), F.col("_rb") == F.col("_range"), "left")
-    same_key = F.col(f"_carried.{key}").eqNullSafe(F.col(key))
-    version = F.coalesce("_seen", F.when(same_key, F.col("_carried")))
-    return joined.withColumn("_in_force", version).select(*rows.columns, *[F.col(f"_in_force.{c}").alias(c) for c in added])
+    order = [F.col(time), F.col("_is_row")]  # at one instant, versions come before rows
+    ranged = with_range_buckets(events, key, [*order, *others], parts)
+    joined = with_running_max(ranged, key, order, ["_version"], parts).where("_is_row")
+    return joined.select(*rows.columns, *[F.col(f"_version.{c}").alias(c) for c in added])

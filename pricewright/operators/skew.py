@@ -13,6 +13,7 @@ third of the data. The operators here split such *hot* keys:
   (key, bucket), and the rows at bucket edges are completed from a small
   per-bucket summary. :func:`with_range_buckets` makes buckets of balanced
   size even when one key or one instant holds most rows.
+* :func:`with_running_max` carries the greatest value so far along such ranges.
 """
 
 from __future__ import annotations
@@ -163,6 +164,33 @@ def range_count(*inputs: DataFrame) -> int:
     return max(inputs[0].sparkSession.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_RANGE))
 
 
+def with_running_max(ranged: DataFrame, key: str, order: list[Column], values: list[str], parts: int) -> DataFrame:
+    """Replace each of ``values`` by the greatest it has had so far within its ``key``, in ``order`` (NULL: none yet).
+
+    ``ranged`` comes from :func:`with_range_buckets` with the same key, order
+    and ``parts``. Each range is windowed on its own. A key that began in an
+    earlier range takes over the greatest values from there; there is one such
+    key per range, so what is carried over range edges stays tiny.
+    """
+    greatest = [F.max(F.when(F.col(v).isNotNull(), F.struct(F.col(key).alias("of"), F.col(v).alias("value")))).alias(v) for v in values]
+    by_range = ranged.groupBy("_rb").agg(*greatest)
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranged.sparkSession.range(parts).select(F.col("id").cast("int").alias("_range"))
+    # keys ascend from range to range: the greatest pair before a range belongs to its first key or to an earlier one
+    carried = ranges.join(by_range, F.col("_range") == F.col("_rb"), "left").select(
+        "_range", *[F.max(v).over(earlier).alias(f"_carried_{i}") for i, v in enumerate(values)]
+    )
+    so_far = Window.partitionBy(key, "_rb").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within = ranged.withColumns({v: F.max(v).over(so_far) for v in values})
+    joined = within.join(F.broadcast(carried), F.col("_rb") == F.col("_range"), "left")  # one row per range
+
+    def total(i: int, v: str) -> Column:
+        before = F.col(f"_carried_{i}")
+        return F.greatest(v, F.when(before["of"].eqNullSafe(F.col(key)), before["value"]))
+
+    return joined.withColumns({v: total(i, v) for i, v in enumerate(values)}).select(*ranged.columns)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Broadcast ``df`` only after counting it under ``max_rows``; otherwise leave it to a shuffle join."""
     return F.broadcast(df) if df.count() <= max_rows else df

@@ -7,18 +7,21 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewright.operators import changes, price_audit
+from pricewright.operators import changes, price_audit, pricing
 from pricewright.operators import price_list_changes as list_changes
+from pricewright.operators.price_refresh import refreshed_prices
 from pricewright.operators.pricing import segment_drift
 from pricewright.operators.publish import raw_documents
+from pricewright.operators.validation import clean_products
 from pricewright.plans.catalogue_jobs import validate_and_price
 from pricewright.schemas import RAW_DOCUMENT
-from pricewright.session import checkpointed, scratch_path
+from pricewright.session import checkpointed, scratch_path, stored
 from pricewright.sources.search_index import DocumentIndex
 from pricewright.sources.tables import read_table
 from pricewright.streaming import catalogue
 
 DEFAULT_AS_OF = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc)
+DEFAULT_RUN = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 DEFAULT_FROM, DEFAULT_TO = DEFAULT_AS_OF, dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
 
@@ -76,6 +79,12 @@ def price_current_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validate_and_price(current, f"{out}/clean", f"{out}/rejected", f"{out}/price-list")
 
 
+def refresh_price_table(spark: SparkSession, tables_dir: str, run_time: dt.datetime = DEFAULT_RUN) -> DataFrame:
+    """Give every product of the current price list one active price record, retire all others, and return the table."""
+    price_list = pricing.price_list(clean_products(current_catalogue(spark, tables_dir)))
+    return stored(refreshed_prices(read_table(spark, tables_dir, "prices"), price_list, run_time), "price-table")
+
+
 def index_changes(index: DocumentIndex, products: DataFrame, feed: DataFrame) -> None:
     """Replace the documents of changed products and remove deleted ones.
 

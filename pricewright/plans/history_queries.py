@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricewright.functions.measures import parse_measure
 from pricewright.functions.pricing import gross_price
-from pricewright.operators import price_history, price_level
+from pricewright.operators import price_history, price_level, stale_prices
 from pricewright.operators.changes import base_catalogue
 from pricewright.operators.pricing import distinct_clean
 from pricewright.plans.price_load import load_prices, loaded_and_rejected
@@ -106,6 +106,11 @@ def monthly_price_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     return price_level.monthly_price_level(prices(spark, tables_dir), read_table(spark, tables_dir, "products"))
 
 
+def stale_price_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which a product showed an outdated price because a newer record had not landed yet."""
+    return stale_prices.stale_price_periods(prices(spark, tables_dir))
+
+
 def load_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the landed price history into a new price table, quarantining records of unknown products."""
     root = scratch_path(spark, "price-load")

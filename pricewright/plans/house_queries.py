@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewright.operators import features, profiling, regression
+from pricewright.operators import features, profiling, regression, resale_index
 from pricewright.plans import regression_job
 from pricewright.session import scratch_path
 from pricewright.sources.tables import read_table
@@ -121,3 +121,8 @@ def zipcode_price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_zipcode_median_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per zipcode: exact sales count and a rank-checked median price."""
     return profiling.approx_zipcode_median_price(prepared(spark, tables_dir))
+
+
+def repeat_sales_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How house prices moved from year to year, judged only by houses that were sold again."""
+    return resale_index.repeat_sales_index(prepared(spark, tables_dir))
