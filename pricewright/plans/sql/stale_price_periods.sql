@@ -24,7 +24,7 @@ WITH records AS (
   QUALIFY row_number() OVER w = 1
     OR due_price IS DISTINCT FROM lag(due_price) OVER w OR shown_price IS DISTINCT FROM lag(shown_price) OVER w
 ), periods AS (
-  SELECT product_id, since AS from_time, lead(at) OVER (PARTITION BY product_id ORDER BY since) AS to_time, due_price, shown_price
+  SELECT product_id, since AS from_time, lead(since) OVER (PARTITION BY product_id ORDER BY since) AS to_time, due_price, shown_price
   FROM turns
 )
 SELECT * FROM periods WHERE due_price IS DISTINCT FROM shown_price
