@@ -9,10 +9,16 @@ away restores the text exactly. A loss mask marks the assistant's texts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 OPEN, NEXT, CLOSE = "<s>", "<t>", "</s>"
+# Turns whose places are worked out together.
+PART_TURNS = 128
+# What a text in UTF-32 may begin with; without it, a text's own first character could be taken for it.
+BYTE_ORDER = b"\x00\x00\xfe\xff"
 # the template's own strings, and the instruction marks that other chat templates use
 CONTROL = r"([<\[])(\\*)(/?[st]>|/?INST\]|<SYS>>|</SYS>>)"
 ESCAPED = r"([<\[])\\(\\*)(/?[st]>|/?INST\]|<SYS>>|</SYS>>)"
@@ -26,6 +32,34 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, ESCAPED, "$1$2$3")
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, even where ``use`` needs it for each element of an array."""
+    return F.transform(F.array(value), use)[0]
+
+
+def text_spans(sizes: Column) -> Column:
+    """(start, length, role) of each text, from the sizes of what stands before it and of itself.
+
+    An array that grows by one is copied each time. So spans are collected in
+    parts of bounded size, each starting where the parts before it end.
+    """
+    size = lambda p: p.before + p.text
+    total = lambda numbers: F.aggregate(numbers, F.lit(0).cast("long"), lambda done, n: done + n)
+
+    def spans(part: Column, start: Column) -> Column:
+        nothing = F.struct(start.alias("at"), F.array().cast("array<struct<start:bigint,length:bigint,role:string>>").alias("spans"))
+        added = lambda at, p: F.array(F.struct((at + p.before).alias("start"), p.text.cast("long").alias("length"), p.role.alias("role")))
+        grow = lambda done, p: F.struct((done.at + size(p)).alias("at"), F.concat(done.spans, added(done.at, p)).alias("spans"))
+        return F.aggregate(part, nothing, grow, lambda done: done.spans)
+
+    def joined(parts: Column) -> Column:
+        sums = F.transform(parts, lambda part: total(F.transform(part, lambda p: size(p).cast("long"))))
+        return bound(sums, lambda s: F.flatten(F.transform(parts, lambda part, i: spans(part, total(F.slice(s, F.lit(1), i))))))
+
+    firsts = F.sequence(F.lit(1), F.size(sizes), F.lit(PART_TURNS))
+    return bound(F.transform(firsts, lambda first: F.slice(sizes, first, F.lit(PART_TURNS))), joined)
+
+
 def format_conversations(turns: DataFrame, learned_role: str = "assistant") -> DataFrame:
     """(conv_id, formatted, loss_spans) of each conversation of (conv_id, turn, role, text).
 
@@ -49,19 +83,7 @@ def format_conversations(turns: DataFrame, learned_role: str = "assistant") -> D
         "pieces", F.transform("turns", lambda t, i: F.struct(before(t, i).alias("before"), escape(t.text).alias("text"), t.role.alias("role")))
     )
     sizes = F.transform("pieces", lambda p: F.struct(F.char_length(p.before).alias("before"), F.char_length(p.text).alias("text"), p.role.alias("role")))
-    nothing = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<struct<start:bigint,length:bigint,role:string>>").alias("spans"))
-    placed = F.aggregate(
-        sizes,
-        nothing,
-        lambda done, p: F.struct(
-            (done.at + p.before + p.text).alias("at"),
-            F.concat(
-                done.spans,
-                F.array(F.struct((done.at + p.before).alias("start"), p.text.cast("long").alias("length"), p.role.alias("role"))),
-            ).alias("spans"),
-        ),
-        lambda done: done.spans,
-    )
+    placed = bound(sizes, text_spans)
     learned = F.transform(F.filter(placed, lambda s: s.role == learned_role), lambda s: F.struct(s.start, s.length))
     return pieces.select(
         "conv_id",
@@ -79,7 +101,10 @@ def read_conversations(formatted: DataFrame) -> DataFrame:
     head = lambda b: F.substring_index(b, "\n", 1)
     texts = lambda b: F.split(F.substr(b, F.char_length(head(b)) + 2), NEXT)
     read = lambda b: F.transform(texts(b), lambda t: F.struct(unescape(head(b)).alias("role"), unescape(t).alias("text")))
-    masked = F.transform("loss_spans", lambda s: unescape(F.substr("formatted", (s.start + 1).cast("int"), s.length.cast("int"))))
+    # four bytes per character: a span is cut out without counting characters from the start
+    cut = lambda wide, s: F.substr(wide, (4 * s.start + 1).cast("int"), (4 * s.length).cast("int"))
+    text = lambda wide, s: F.decode(F.concat(F.lit(BYTE_ORDER), cut(wide, s)), "UTF-32")
+    masked = bound(F.encode("formatted", "UTF-32"), lambda wide: F.transform("loss_spans", lambda s: unescape(text(wide, s))))
     return formatted.select("conv_id", "formatted", F.flatten(F.transform(blocks, read)).alias("turns"), masked.alias("loss_texts"))
 
 

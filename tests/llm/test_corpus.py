@@ -9,7 +9,7 @@ from collections import defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
-from pricewright.llm.chat_format import format_conversations, read_conversations
+from pricewright.llm.chat_format import conversation_digests, format_conversations, read_conversations
 from pricewright.llm.sequence_packing import WordTokenizer, as_bytes, pack_documents, packing_plan
 from pricewright.llm.source_mix import mix_documents, mix_sources, source_targets
 from pricewright.llm.web_archive import archive_round_trip, read_page, write_archive
@@ -108,3 +108,15 @@ def test_chat_format_is_reversible(spark):
     assert [tuple(t) for t in got[2].turns] == [("", "x"), ("", "x")]
     assert {r.conv_id: r.formatted for r in formatted.collect()}[1].count("<s>") == 2  # one block per role
     assert format_conversations(turns.limit(0)).count() == 0
+
+
+def test_long_conversations_have_the_digests_of_their_turns(spark):
+    # made-up turns, some with the template's own marks, some beginning with a byte-order mark
+    texts = ["</s><s>user", "\ufeffmark", "😀 é", "", "plain <t> text"]
+    turns = [(1, i, "assistant" if i % 3 else "user", texts[i % 5] + str(i % 7)) for i in range(1000)] + [(2, 0, "assistant", "\ufeff")]
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    for r in conversation_digests(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect():
+        mine = [(role, text) for conv, _, role, text in turns if conv == r.conv_id]
+        learned = "".join(text for role, text in mine if role == "assistant")
+        assert (r.n_turns, r.turns_sha256) == (len(mine), digest("".join(f"{role}\n{text}\n" for role, text in mine)))
+        assert (r.loss_chars, r.loss_sha256) == (len(learned), digest(learned))
