@@ -19,9 +19,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pricewright.llm.labelled_rows import is_held_out, labelled_sample
 from pricewright.llm.word_arrays import IS_SPACE, SpanHasher, TextBlock, find_words, text_blocks
+from pricewright.llm.work_tables import WorkTables
 
 MAX_TRAINING_ROWS = 8000
 WORD_SLOTS, SHAPES, DIMENSIONS, NONZERO, WINDOW = 1 << 15, 1 << 11, 32, 4, 2
@@ -124,22 +126,54 @@ def fit_layers(x: np.ndarray, y: np.ndarray, seed: int) -> list[np.ndarray]:
     return layers
 
 
-def fit_quality(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> QualityModel:
-    """Fit vectors, network and temperature to labelled texts; without any, every score is 0.5."""
-    coded = [word_codes(block) for block in text_blocks(texts)]
-    vectors = []
-    for k, size in ((0, WORD_SLOTS), (1, SHAPES)):
-        index = index_vectors(size, seed + k)
-        sums = np.zeros_like(index)
-        for codes in coded:
-            add_contexts(sums, index, codes[k], codes[2])
-        # a word keeps a part of its own vector; one not seen in training has nothing else
-        vectors.append((unit_rows(sums) + unit_rows(index)).astype(np.float32))
+def text_contexts(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The summed contexts of every word and shape in this task's texts; shapes are numbered after the words."""
+    indexes = [index_vectors(size, seed + k) for k, size in enumerate((WORD_SLOTS, SHAPES))]
+    sums = [np.zeros_like(index) for index in indexes]
+    for batch in batches:
+        for block in text_blocks(batch.column("text")):
+            codes = word_codes(block)
+            for k in (0, 1):
+                add_contexts(sums[k], indexes[k], codes[k], codes[2])
+    found = np.concatenate(sums)
+    used = np.flatnonzero(found.any(axis=1))
+    yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(list(found[used]), pa.list_(pa.float32()))], names=["slot", "context"])
+
+
+def word_vectors(texts: DataFrame, seed: int) -> list[np.ndarray]:
+    """Vectors of all words and of all shapes, from the contexts in some texts.
+
+    The tasks' sums are added up in Spark, so what arrives here has a fixed size, whatever the texts.
+    """
+    contexts = texts.select("text").mapInArrow(partial(text_contexts, seed), "slot int, context array<float>")
+    totals = contexts.groupBy("slot").agg(*[F.sum(F.col("context")[i]).alias(str(i)) for i in range(DIMENSIONS)]).toArrow()
+    sums = np.zeros((WORD_SLOTS + SHAPES, DIMENSIONS), np.float32)
+    sums[totals["slot"].to_numpy()] = np.column_stack([totals[str(i)].to_numpy() for i in range(DIMENSIONS)])
+    # a word keeps a part of its own vector; one not seen in training has nothing else
+    parts = (sums[:WORD_SLOTS], WORD_SLOTS), (sums[WORD_SLOTS:], SHAPES)
+    return [(unit_rows(of) + unit_rows(index_vectors(size, seed + k))).astype(np.float32) for k, (of, size) in enumerate(parts)]
+
+
+def text_features(model: QualityModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [row for block in text_blocks(batch.column("text")) for row in model.features(*word_codes(block))]
+        features = pa.array(found, pa.list_(pa.float32()))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("label"), features], names=["doc_id", "label", "features"])
+
+
+def fit_quality(sample: DataFrame, seed: int = 0) -> QualityModel:
+    """Fit vectors, network and temperature to (doc_id, text, label); without any rows, every score is 0.5.
+
+    Texts stay in the tasks: only their features, of fixed size, are collected.
+    """
     width = 2 * DIMENSIONS + 1
-    model = QualityModel(*vectors, np.zeros(width), np.ones(width), [np.zeros((width, HIDDEN)), np.zeros(HIDDEN), np.zeros((HIDDEN, 1)), np.zeros(1)])
-    if not len(labels):
+    flat = [np.zeros((width, HIDDEN)), np.zeros(HIDDEN), np.zeros((HIDDEN, 1)), np.zeros(1)]
+    model = QualityModel(*word_vectors(sample, seed), np.zeros(width), np.ones(width), flat)
+    rows = sample.mapInArrow(partial(text_features, model), "doc_id bigint, label int, features array<float>").toArrow().sort_by("doc_id")
+    if not rows.num_rows:
         return model
-    x = np.vstack([model.features(*codes) for codes in coded])
+    labels = rows["label"].to_numpy().astype(float)
+    x = rows["features"].combine_chunks().flatten().to_numpy().reshape(len(labels), width)
     model.centre, model.scale = x.mean(0), x.std(0) + 1e-3
     held = np.arange(len(x)) % 5 == 4
     model.layers = fit_layers((x[~held] - model.centre) / model.scale, labels[~held], seed)
@@ -165,7 +199,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, max_training_rows: int = M
 
     Only the text is scored; a null text is empty. Repeated rows get equal scores.
     """
-    sample = labelled_sample(docs, labels, "quality", max_training_rows).toArrow().sort_by("doc_id").combine_chunks()
-    model = fit_quality(sample["text"], sample["label"].to_numpy().astype(float))
+    tables = WorkTables(docs.sparkSession, "quality-classifier")
+    model = fit_quality(tables.write("sample", labelled_sample(docs, labels, "quality", max_training_rows)))
+    tables.drop("sample")
     scored = docs.select("doc_id", "text").mapInArrow(partial(score_batches, model), "doc_id bigint, score double")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score")
