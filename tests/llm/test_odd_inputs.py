@@ -2,8 +2,6 @@
 
 import os
 
-import pytest
-
 from pricewright.llm import repeated_passages, sequence_packing, source_mix, toxicity, web_archive
 
 
