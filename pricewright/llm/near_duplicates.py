@@ -42,6 +42,9 @@ COUNT_BITS, COUNT_PARTS = 18, 16
 FILTER_BITS = 1 << 25
 RANGE_EDGES = np.arange(1, 16, dtype=np.uint64) << np.uint64(60)
 
+# Set sizes fall into classes, so many for each factor of e; only classes that can link are joined.
+SIZE_CLASSES = 25
+
 # In the first round, a document is compared with so many others; the second round leaves none out.
 FIRST_TRIES = 3
 
@@ -234,6 +237,25 @@ def enough_shared(shared: Column, larger: Column, total: Column) -> Column:
     return (100 + PERCENT) * (shared + rest) >= PERCENT * total
 
 
+def size_class(n: Column) -> Column:
+    return F.floor(F.log(n) * SIZE_CLASSES)
+
+
+def partner_classes(n: Column, shared: Column) -> Column:
+    """Size classes of the sets that a set can link with if it shares at most so many prefix shingles.
+
+    It solves ``enough_shared`` for the size of the other set: first for sets
+    up to the same size, then for larger ones. With few shared shingles, only
+    sets of clearly other sizes are left, or none.
+    """
+    most = (100 + PERCENT) * (shared + F.ceil(n * PERCENT / 100) - 1) / PERCENT - n
+    least = 100 * (PERCENT * n - (100 + PERCENT) * shared) / PERCENT**2
+    ranges = [(n * PERCENT / 100, F.least(n, most)), (F.greatest(n, least), n * 100 / PERCENT)]
+    slack = 1e-9  # for rounding at the ends
+    classes = [F.when(low <= high * (1 + slack), F.sequence(size_class(low * (1 - slack)), size_class(F.greatest(low, high) * (1 + slack)))) for low, high in ranges]
+    return F.array_distinct(F.concat(*[F.coalesce(c, F.array().cast("array<bigint>")) for c in classes]))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) of each document.
 
@@ -275,7 +297,9 @@ def across_groups(stars: DataFrame, groups: DataFrame, tables: WorkTables) -> Da
     For each shingle, the group with most documents is only compared with the
     others, not within itself. And two documents only meet at their first
     shared shingle, counting from the one that fewest documents hold: if they
-    link, enough shingles of both must follow it.
+    link, enough shingles of both must follow it. The join itself goes by
+    shingle and size class, so pages that share a template but too little else
+    do not meet.
     """
     members = stars.select("shingle", "doc_id", "n", "place").join(groups.hint("merge"), "doc_id", "left").withColumn("component", F.coalesce("component_id", "doc_id"))
     by_group = members.groupBy("shingle", "component").agg(F.count("*").alias("size"))
@@ -284,7 +308,8 @@ def across_groups(stars: DataFrame, groups: DataFrame, tables: WorkTables) -> Da
     following = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("held"), F.desc("shingle")))
     met = tables.write("met", met.withColumn("following", following).select("shingle", "doc_id", "n", "place", "component", "main", "following"))
     probes = met.where("component <> main").select("shingle", *[F.col(c).alias(f"p_{c}") for c in ("doc_id", "n", "place", "component", "following")])
-    pairs = probes.join(met, "shingle").where("p_component <> component and (component = main or p_doc_id < doc_id)")
+    probes = probes.withColumn("class", F.explode(partner_classes(F.col("p_n"), F.col("p_following"))))
+    pairs = probes.join(met.withColumn("class", size_class(F.col("n"))), ["shingle", "class"]).where("p_component <> component and (component = main or p_doc_id < doc_id)")
     pairs = pairs.where(may_link(F.col("p_n"), F.col("p_place"), F.col("n"), F.col("place")))
     pairs = pairs.where(enough_shared(F.least("following", "p_following"), F.greatest("n", "p_n"), F.col("n") + F.col("p_n")))
     return pairs.select(F.least("p_doc_id", "doc_id").alias("a"), F.greatest("p_doc_id", "doc_id").alias("b")).distinct()
