@@ -13,7 +13,9 @@ one key each. Hashes of the runs are sorted first:
 - A key whose runs are all equal, or that only one run has, needs no more.
 - The others, mostly at the edges of passages, are brought together by key
   with the text they cover, and their suffixes are sorted: strings that match
-  stand next to each other.
+  stand next to each other. Tasks take ranges of keys and documents, in chunks
+  of fixed size. Where a frequent key spans several chunks, what each chunk
+  leaves open is settled by string, so no task holds a whole key.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +41,7 @@ SEPARATOR = 0xFF  # in no UTF-8 text
 
 RUNS = "key bigint, doc_id bigint, start bigint, passage binary"
 SPANS = "doc_id bigint, start bigint, stop bigint"
+OPEN_SPANS = SPANS + ", string bigint"
 
 
 def string_keys(text: np.ndarray) -> np.ndarray:
@@ -173,29 +177,13 @@ def run_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(passages, pa.binary())], names=["key", "doc_id", "start", "passage"])
 
 
-class EarlierStrings:
-    """Strings of the key that the last chunk ended with, and the smallest document that has each."""
+def repeated_spans(keys: np.ndarray, docs: np.ndarray, starts: np.ndarray, passages: list[bytes]) -> pa.RecordBatch:
+    """Spans of the passages whose strings also stand in a smaller document, for rows sorted by key and document.
 
-    def __init__(self):
-        self.key, self.hashes, self.docs = None, np.zeros(0, np.uint64), np.zeros(0, np.int64)
-
-    def lower(self, hashes: np.ndarray, least: np.ndarray) -> np.ndarray:
-        if not len(self.hashes):
-            return least
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == hashes, np.minimum(least, self.docs[at]), least)
-
-    def keep(self, key: int, hashes: np.ndarray, docs: np.ndarray) -> None:
-        if key == self.key:
-            hashes, docs = np.concatenate([self.hashes, hashes]), np.concatenate([self.docs, docs])
-        order = np.lexsort((docs, hashes))
-        self.key, self.hashes, self.docs = key, hashes[order], docs[order]
-        first = np.append(True, self.hashes[1:] != self.hashes[:-1])[: len(order)]
-        self.hashes, self.docs = self.hashes[first], self.docs[first]
-
-
-def repeated_spans(keys: np.ndarray, docs: np.ndarray, starts: np.ndarray, passages: list[bytes], earlier: EarlierStrings) -> pa.RecordBatch:
-    """Spans of the passages whose strings also stand in a smaller document, for rows sorted by key and document."""
+    The first and the last key may have rows in other chunks or tasks. Their
+    strings that no smaller document of this chunk has are returned too, with
+    a hash by which to compare them with the other chunks' strings.
+    """
     numbers: dict[bytes, int] = {}
     which = np.array([numbers.setdefault(p, len(numbers)) for p in passages])
     _, first_row = np.unique(which, return_index=True)
@@ -215,36 +203,31 @@ def repeated_spans(keys: np.ndarray, docs: np.ndarray, starts: np.ndarray, passa
     at = np.flatnonzero(~same)
     least = np.empty(len(order), np.int64)
     least[number[order]] = np.repeat(np.minimum.reduceat(docs[first_row][owner[number[order]]], at), np.diff(np.append(at, len(order))))
-    # a key may have begun in the chunk before, or go on in the next one
-    hashes = None
-    passage_keys = keys[first_row]
-    for key, update in ((earlier.key, False), (keys[-1], True)):
-        inside = np.flatnonzero(passage_keys[owner] == key) if key is not None else ()
-        if len(inside):
-            hashes = hashes or SpanHasher(text)
-            found = hashes(places[inside], places[inside] + LENGTH)
-            if update:
-                earlier.keep(int(key), found, least[inside])
-            else:
-                least[inside] = earlier.lower(found, least[inside])
     # for each row, its strings that a smaller document has, as runs
     count = strings[which]
     row = np.repeat(np.arange(len(which)), count)
     step = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-    gone = least[offsets[which][row] + step] < docs[row]
-    row, step = row[gone], step[gone]
-    new = np.append(True, (row[1:] != row[:-1]) | (step[1:] != step[:-1] + 1))[: len(row)]
+    string = offsets[which][row] + step
+    gone = least[string] < docs[row]
+    open_ = ~gone & ((keys == keys[0]) | (keys == keys[-1]))[row]
+    hashes = np.zeros(len(row), np.int64)
+    if open_.any():
+        wanted, at = np.unique(string[open_], return_inverse=True)
+        hashes[open_] = SpanHasher(text)(places[wanted], places[wanted] + LENGTH).view(np.int64)[at]
+    chosen = gone | open_
+    row, step, hashes, open_ = row[chosen], step[chosen], hashes[chosen], open_[chosen]
+    new = np.append(True, (row[1:] != row[:-1]) | (step[1:] != step[:-1] + 1) | (hashes[1:] != hashes[:-1]) | (open_[1:] != open_[:-1]))[: len(row)]
     last = np.append(new[1:], True)[: len(row)]
-    columns = [docs[row[new]], starts[row[new]] + step[new], starts[row[last]] + step[last] + LENGTH]
-    return pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], names=["doc_id", "start", "stop"])
+    spans = [docs[row[new]], starts[row[new]] + step[new], starts[row[last]] + step[last] + LENGTH]
+    return pa.RecordBatch.from_arrays([*(pa.array(c.astype(np.int64)) for c in spans), pa.array(hashes[new], mask=~open_[new])], names=["doc_id", "start", "stop", "string"])
 
 
 def span_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    earlier, pending, size = EarlierStrings(), [], 0
+    pending, size = [], 0
 
     def sorted_out() -> pa.RecordBatch:
         rows = pa.Table.from_batches(pending)
-        return repeated_spans(*(rows[c].to_numpy() for c in ("key", "doc_id", "start")), rows["passage"].to_pylist(), earlier)
+        return repeated_spans(*(rows[c].to_numpy() for c in ("key", "doc_id", "start")), rows["passage"].to_pylist())
 
     for batch in batches:
         for at in range(0, batch.num_rows, 4096):
@@ -257,6 +240,22 @@ def span_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield sorted_out()
 
 
+def settle_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spans that go, from rows sorted by string and document: settled ones, and strings that a smaller document has."""
+    last = first_doc = None
+    for batch in batches:
+        settled = batch.column("string").is_null()
+        yield batch.filter(settled).select(["doc_id", "start", "stop"])
+        rest = batch.filter(pc.invert(settled))
+        if rest.num_rows:
+            string, doc = rest.column("string").to_numpy(), rest.column("doc_id").to_numpy()
+            new = np.append(string[0] != last, string[1:] != string[:-1])
+            at = np.maximum.accumulate(np.where(new, np.arange(len(new)), -1))
+            firsts = np.where(at >= 0, doc[at], doc[0] if first_doc is None else first_doc)
+            last, first_doc = string[-1], firsts[-1]
+            yield rest.filter(pa.array(doc > firsts)).select(["doc_id", "start", "stop"])
+
+
 def cut_text(text: bytes, starts: np.ndarray, stops: np.ndarray) -> tuple[bytes, int, int]:
     """What is left without the spans, how many bytes go, and in how many runs."""
     if not len(starts):
@@ -302,18 +301,20 @@ def cut_repeated_passages(docs: DataFrame) -> DataFrame:
     digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
     digests = named.select("doc_id", digest.alias("digest"))
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    copies = digests.join(firsts, "digest").where("doc_id > first").select("doc_id", "digest").distinct()
+    copies = digests.join(firsts, "digest").where("doc_id > first").groupBy("doc_id").agg(F.collect_set("digest").alias("copied"))
 
     keys = named.mapInArrow(key_batches, "content bigint, key bigint, doc_id bigint").repartition("key").sortWithinPartitions("key", "content", "doc_id")
     matches = keys.mapInArrow(match_batches, "doc_id bigint, content bigint, whole boolean")
     short = F.shiftright("content", 32).cast("int")
     matches = matches.groupBy("doc_id").agg(F.collect_list(F.when(F.col("whole"), F.col("content"))).alias("whole"), F.collect_list(F.when(~F.col("whole"), short)).alias("open"))
-    runs = named.join(matches, "doc_id").select("doc_id", "text", "open").mapInArrow(run_batches, RUNS)
-    spans = runs.repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(span_batches, SPANS)
-    spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    marked = named.withColumn("digest", digest).join(matches, "doc_id", "left").join(spans, "doc_id", "left")
-    marked = marked.join(copies.withColumn("is_copy", F.lit(True)), ["doc_id", "digest"], "left")
-    marked = marked.select("doc_id", "text", "whole", "spans", F.coalesce("is_copy", F.lit(False)).alias("is_copy"))
+    # both uses of the matches and of the texts read the same columns, so that Spark shuffles each only once
+    matched = named.join(matches, "doc_id", "left").select("doc_id", "text", "whole", "open")
+    runs = matched.mapInArrow(run_batches, RUNS)
+    found = runs.repartitionByRange("key", "doc_id", "start").sortWithinPartitions("key", "doc_id").mapInArrow(span_batches, OPEN_SPANS)
+    found = found.repartition(F.coalesce("string", F.xxhash64("doc_id", "start"))).sortWithinPartitions("string", "doc_id")
+    spans = found.mapInArrow(settle_batches, SPANS).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    marked = matched.join(spans, "doc_id", "left").join(copies, "doc_id", "left")
+    marked = marked.select("doc_id", "text", "whole", "spans", F.coalesce(F.array_contains("copied", digest), F.lit(False)).alias("is_copy"))
     nothing = [F.lit(None).cast("array<bigint>"), F.lit(None).cast("array<struct<start:bigint,stop:bigint>>"), F.lit(False)]
     marked = marked.union(texts.where("doc_id is null").select("doc_id", "text", *nothing))
     return marked.mapInArrow(cut_batches, "doc_id bigint, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")

@@ -3,8 +3,14 @@
 import hashlib
 import random
 
+import numpy as np
+import pyarrow as pa
+
 from pricewright.llm.exact_duplicates import drop_duplicates, duplicate_groups, mark_duplicates
-from pricewright.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from pyspark.sql import functions as F
+
+from pricewright.llm import repeated_passages
+from pricewright.llm.near_duplicates import PERCENT, drop_near_duplicates, enough_shared, near_duplicate_groups, partner_classes, size_class
 from pricewright.llm.repeated_passages import LENGTH, cut_repeated_passages
 
 
@@ -81,6 +87,55 @@ def test_near_copies_of_a_late_original(documents):
     assert got == [0] * 40 + [40, 41, 42, 43, 44, 0]
 
 
+def test_size_classes_hold_every_partner(spark):
+    sizes = spark.range(1, 260).select(F.col("id").alias("n")).join(spark.range(1, 260).select(F.col("id").alias("m")))
+    able = sizes.where("100 * least(n, m) >= 75 * greatest(n, m)").join(spark.createDataFrame([(s,) for s in (1, 2, 5, 11, 30, 65)], "shared long"))
+    able = able.where(enough_shared(F.col("shared"), F.greatest("n", "m"), F.col("n") + F.col("m")))
+    assert PERCENT == 75 and able.count() > 10_000
+    assert able.where(~F.array_contains(partner_classes(F.col("n"), F.col("shared")), size_class(F.col("m")))).isEmpty()
+
+
+def test_pages_of_one_template(spark, documents):
+    """Pages that share four fifths of their words link only where their own part is alike too."""
+    template = [f"menu{k}" for k in range(160)]
+    pages = [" ".join(template + [f"own{i // 2 if i > 40 else i}x{k}" for k in range(36 + i % 5)]) for i in range(60)]
+    expected = brute_components([shingles(p) for p in pages])
+    got = {r.doc_id: r.component_id for r in near_duplicate_groups(documents(pages)).collect()}
+    assert got == expected and 40 < len(set(got.values())) < 60
+
+
+def repeated_bytes(texts):
+    """For each text, a mark per byte that a string of an earlier text covers."""
+    first = {}
+    for i, text in enumerate(texts):
+        gone = bytearray(len(text))
+        for p in range(len(text) - LENGTH + 1):
+            if first.setdefault(text[p : p + LENGTH], i) < i:
+                gone[p : p + LENGTH] = b"\1" * LENGTH
+        yield text, gone
+
+
+def test_a_key_in_many_chunks(spark, documents):
+    """Passages around one frequent phrase, sorted in chunks far smaller than the phrase's share."""
+    draws = random.Random(8)
+    near = ["".join(draws.choice("abc") for _ in range(12)) for _ in range(40)]
+    texts = [draws.choice(near) * 3 + "the same frequent phrase" + draws.choice(near) * 3 + f"{i:05}" for i in range(400)] + ["ab" * 300, "ab" * 200]
+    rows = []
+    for i, text in enumerate(texts):
+        data = text.encode()
+        rows += [(0, i, at, data[at : at + LENGTH + 20]) for at in range(0, len(data) - LENGTH + 1, 21)]
+    names = ["key", "doc_id", "start", "passage"]
+    parts = [rows[at : at + 97] for at in range(0, len(rows), 97)]
+    batches = [repeated_passages.repeated_spans(*(np.array(c) for c in list(zip(*part))[:3]), [r[3] for r in part]) for part in parts]
+    assert names == [f.split()[0] for f in repeated_passages.RUNS.split(", ")]
+    found = pa.Table.from_batches(batches).sort_by([("string", "ascending"), ("doc_id", "ascending")])
+    got = [bytearray(len(t)) for t in texts]
+    for batch in repeated_passages.settle_batches(found.to_batches(max_chunksize=50)):
+        for row in batch.to_pylist():
+            got[row["doc_id"]][row["start"] : row["stop"]] = b"\1" * (row["stop"] - row["start"])
+    assert got == [gone for _, gone in repeated_bytes([t.encode() for t in texts])]
+
+
 def test_repeated_passages(documents, odd_texts):
     draws = random.Random(5)
     passage = "".join(draws.choice("abcdefgh ") for _ in range(400))
@@ -90,12 +145,7 @@ def test_repeated_passages(documents, odd_texts):
         noise = ["".join(draws.choice("ijklé ") for _ in range(draws.randint(0, 80))) for _ in "12"]
         texts.append(passage[a : a + draws.randint(45, 130)].join(noise))
     got = {r.doc_id: r for r in cut_repeated_passages(documents(texts)).collect()}
-    first = {}
-    for i, text in enumerate((t or "").encode() for t in texts):
-        gone = bytearray(len(text))
-        for p in range(len(text) - LENGTH + 1):
-            if first.setdefault(text[p : p + LENGTH], i) < i:
-                gone[p : p + LENGTH] = b"\1" * LENGTH
+    for i, (text, gone) in enumerate(repeated_bytes([(t or "").encode() for t in texts])):
         kept = bytes(b for b, g in zip(text, gone) if not g)
         assert (got[i].n_bytes, got[i].n_removed, bytes(got[i].kept)) == (len(text), sum(gone), kept)
         assert got[i].n_spans == sum(g and not before for g, before in zip(gone, b"\0" + bytes(gone)))
