@@ -314,8 +314,8 @@ def cut_repeated_passages(docs: DataFrame) -> DataFrame:
     found = found.repartition(F.coalesce("string", F.xxhash64("doc_id", "start"))).sortWithinPartitions("string", "doc_id")
     spans = found.mapInArrow(settle_batches, SPANS).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     marked = matched.join(spans, "doc_id", "left").join(copies, "doc_id", "left")
-    marked = marked.select("doc_id", "text", "whole", "spans", F.coalesce(F.array_contains("copied", digest), F.lit(False)).alias("is_copy"))
-    nothing = [F.lit(None).cast("array<bigint>"), F.lit(None).cast("array<struct<start:bigint,stop:bigint>>"), F.lit(False)]
+    marked = marked.select("doc_id", "text", "whole", "open", "spans", F.coalesce(F.array_contains("copied", digest), F.lit(False)).alias("is_copy"))
+    nothing = [F.lit(None).cast("array<bigint>"), F.lit(None).cast("array<int>"), F.lit(None).cast("array<struct<start:bigint,stop:bigint>>"), F.lit(False)]
     marked = marked.union(texts.where("doc_id is null").select("doc_id", "text", *nothing))
     return marked.mapInArrow(cut_batches, "doc_id bigint, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")
 
