@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewright.operators import features, profiling, regression, resale_index
+from pricewright.operators import features, neighbours, profiling, regression, resale_index
 from pricewright.plans import regression_job
 from pricewright.session import scratch_path
 from pricewright.sources.tables import read_table
@@ -126,3 +126,8 @@ def approx_zipcode_median_price(spark: SparkSession, tables_dir: str) -> DataFra
 def repeat_sales_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How house prices moved from year to year, judged only by houses that were sold again."""
     return resale_index.repeat_sales_index(prepared(spark, tables_dir))
+
+
+def neighbourhood_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every house with the mean living area and lot size of the 15 nearest houses, as the price model takes them."""
+    return neighbours.neighbourhood_means(sales(spark, tables_dir))
