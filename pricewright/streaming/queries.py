@@ -15,7 +15,7 @@ from pricewright.operators.validation import CLEAN, REJECTED
 from pricewright.schemas import LANDED_PRODUCT, PRICE
 from pricewright.session import scratch_path
 from pricewright.sources.tables import read_table, stream_glob
-from pricewright.streaming import catalogue, prices
+from pricewright.streaming import catalogue, followed_changes, prices
 from pricewright.streaming.common import file_stream, finish
 from pricewright.schemas import PRODUCT_CHANGE
 
@@ -77,3 +77,12 @@ def streaming_hourly_price_stats(spark: SparkSession, tables_dir: str) -> DataFr
     feed = file_stream(spark, stream_glob(tables_dir, "prices"), PRICE)
     finish(prices.start_hourly_stats(feed, log, f"{root}/checkpoint"))
     return prices.hourly_table(log)
+
+
+def streaming_unfollowed_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue changes that no price of their product followed within a week, reported as both feeds stream in."""
+    root = scratch_path(spark, "stream-unfollowed")
+    feed = file_stream(spark, stream_glob(tables_dir, "product_changes"), PRODUCT_CHANGE)
+    records = file_stream(spark, stream_glob(tables_dir, "prices"), PRICE)
+    finish(followed_changes.start_unfollowed_changes(feed, records, f"{root}/reports", f"{root}/checkpoint"))
+    return spark.read.schema(followed_changes.UNFOLLOWED).parquet(f"{root}/reports")
