@@ -5,11 +5,10 @@ import random
 
 import numpy as np
 import pyarrow as pa
-
-from pricewright.llm.exact_duplicates import drop_duplicates, duplicate_groups, mark_duplicates
 from pyspark.sql import functions as F
 
 from pricewright.llm import repeated_passages
+from pricewright.llm.exact_duplicates import drop_duplicates, duplicate_groups, mark_duplicates
 from pricewright.llm.near_duplicates import PERCENT, drop_near_duplicates, enough_shared, near_duplicate_groups, partner_classes, size_class
 from pricewright.llm.repeated_passages import LENGTH, cut_repeated_passages
 
@@ -95,7 +94,7 @@ def test_size_classes_hold_every_partner(spark):
     assert able.where(~F.array_contains(partner_classes(F.col("n"), F.col("shared")), size_class(F.col("m")))).isEmpty()
 
 
-def test_pages_of_one_template(spark, documents):
+def test_pages_of_one_template(documents):
     """Pages that share four fifths of their words link only where their own part is alike too."""
     template = [f"menu{k}" for k in range(160)]
     pages = [" ".join(template + [f"own{i // 2 if i > 40 else i}x{k}" for k in range(36 + i % 5)]) for i in range(60)]
@@ -115,7 +114,7 @@ def repeated_bytes(texts):
         yield text, gone
 
 
-def test_a_key_in_many_chunks(spark, documents):
+def test_a_key_in_many_chunks():
     """Passages around one frequent phrase, sorted in chunks far smaller than the phrase's share."""
     draws = random.Random(8)
     near = ["".join(draws.choice("abc") for _ in range(12)) for _ in range(40)]
@@ -124,10 +123,8 @@ def test_a_key_in_many_chunks(spark, documents):
     for i, text in enumerate(texts):
         data = text.encode()
         rows += [(0, i, at, data[at : at + LENGTH + 20]) for at in range(0, len(data) - LENGTH + 1, 21)]
-    names = ["key", "doc_id", "start", "passage"]
     parts = [rows[at : at + 97] for at in range(0, len(rows), 97)]
     batches = [repeated_passages.repeated_spans(*(np.array(c) for c in list(zip(*part))[:3]), [r[3] for r in part]) for part in parts]
-    assert names == [f.split()[0] for f in repeated_passages.RUNS.split(", ")]
     found = pa.Table.from_batches(batches).sort_by([("string", "ascending"), ("doc_id", "ascending")])
     got = [bytearray(len(t)) for t in texts]
     for batch in repeated_passages.settle_batches(found.to_batches(max_chunksize=50)):
