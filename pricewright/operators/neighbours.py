@@ -2,9 +2,10 @@
 
 Coordinates are whole numbers of 0.0001 degrees, so distances compare exactly.
 Square cells of doubling size cover the map. Each place looks around from its
-smallest cell that holds enough houses: their farthest possible distance says
-which cells near it can hold a nearer one. Dense and empty areas thus both
-compare a house with a few hundred others, however many houses there are.
+smallest cell that holds enough houses: their distances say how far the search
+must go, and only houses within that radius are passed on. Dense and empty
+areas thus both compare a house with some dozens of others, however many
+houses there are.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricewright.session import stored
+
 HOUSE = ["id", "lat", "long", "sqft_living", "sqft_lot"]
 NEIGHBOURS = 15
 # Length of a degree of longitude in percent of one of latitude, at the latitude of the houses.
@@ -21,16 +24,18 @@ LONGITUDE_PERCENT = 67
 # Cells have sides of 2^level steps of 0.0001 degrees; the single cell of the last level holds everything.
 LAST_LEVEL = 22
 SIZES = ["id", "sqft_living", "sqft_lot"]
+CELL = ["level", "cx", "cy"]
 
 
 def steps(degrees: str) -> Column:
     return F.round(F.round(degrees, 4) * 10_000).cast("long")
 
 
-def in_cells(places: DataFrame) -> DataFrame:
-    """Each row once per level, with its cell there."""
+def in_cells(places: DataFrame, levels: list[int] | None = None) -> DataFrame:
+    """Each row once per level (by default all levels), with its cell there."""
     cell = "if(level = {last}, 0L, shiftright({axis}, level))"
-    leveled = places.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(LAST_LEVEL))))
+    levels = range(LAST_LEVEL + 1) if levels is None else levels
+    leveled = places.withColumn("level", F.explode(F.array(*map(F.lit, levels)).cast("array<int>")))
     return leveled.withColumns({f"c{axis}": F.expr(cell.format(last=LAST_LEVEL, axis=axis)) for axis in "xy"})
 
 
@@ -45,21 +50,53 @@ def first_of_each_place(houses: DataFrame, order: list[str], count: int) -> Data
     return houses.withColumn("place", own).where(F.col("place") <= count).withColumn("place", all_).where(F.col("place") <= 2 * count).drop("place")
 
 
+def own_cells(offered: DataFrame, places: DataFrame, neighbours: int) -> DataFrame:
+    """(x, y, level, cx, cy): the smallest cell around each place that surely holds more than ``neighbours`` ids.
+
+    Each id counts at one of its places only, so that counts just add up.
+    """
+    once = offered.groupBy("id").agg(F.min(F.struct("x", "y")).alias("at")).groupBy("at.x", "at.y").agg(F.count("*").alias("ids"))
+    crowded = in_cells(once).groupBy(*CELL).agg(F.sum("ids").alias("ids")).where(F.col("ids") > neighbours)
+    # the last level always counts, so that every place has one
+    fitting = in_cells(places).join(crowded.hint("merge"), CELL, "left").where(F.col("ids").isNotNull() | (F.col("level") == LAST_LEVEL))
+    return fitting.groupBy("x", "y").agg(F.min(F.struct(*CELL)).alias("cell")).select("x", "y", "cell.*")
+
+
+def with_distance(met: DataFrame, longitude_percent: int) -> DataFrame:
+    """Add the squared distance between (x, y) and (other_x, other_y)."""
+    east, north = longitude_percent * (F.col("x") - F.col("other_x")), 100 * (F.col("y") - F.col("other_y"))
+    return met.withColumn("distance", east * east + north * north)
+
+
+def with_radius(own: DataFrame, offered: DataFrame, neighbours: int, longitude_percent: int) -> DataFrame:
+    """Add the squared distance within which a place's own cell has enough houses of other ids; NULL if it has too few."""
+    others = in_cells(offered.select("x", "y", "id").distinct(), used_levels(own)).withColumnsRenamed({"x": "other_x", "y": "other_y"})
+    met = with_distance(own.join(others.hint("merge"), CELL), longitude_percent)
+    # all by cell first: the pairs stay in the task that made them
+    nearest = met.groupBy(*CELL, "x", "y", "id").agg(F.min("distance").alias("distance"))
+    rank = F.row_number().over(Window.partitionBy(*CELL, "x", "y").orderBy("distance"))
+    nearest = nearest.withColumn("rank", rank).where(F.col("rank") <= neighbours + 1)
+    enough = F.max(F.when(F.col("rank") == neighbours + 1, F.col("distance")))
+    return nearest.groupBy(*CELL, "x", "y").agg(enough.alias("radius"))
+
+
+def used_levels(own: DataFrame) -> list[int]:
+    return sorted(row["level"] for row in own.select("level").distinct().collect())
+
+
 def cells_to_search(places: DataFrame, longitude_percent: int) -> DataFrame:
-    """(x, y, level, cx, cy): the cells that can hold a house as near as the farthest corner of the place's own cell."""
+    """(x, y, radius, level, cx, cy): the cells, as large as the place's own, that reach into its radius."""
     scale = {"x": longitude_percent, "y": 100}
     reach = math.ceil(math.hypot(*scale.values()) / min(scale.values()))
     around = F.when(F.col("level") == LAST_LEVEL, F.array(F.lit(0))).otherwise(F.sequence(F.lit(-reach), F.lit(reach)))
-    side = F.expr("shiftleft(1L, level)")
-    near, far = F.lit(0), F.lit(0)
+    side, near = F.expr("shiftleft(1L, level)"), F.lit(0)
     found = places.withColumn("dx", F.explode(around)).withColumn("dy", F.explode(around))
     for axis, weight in scale.items():
-        at, own, other = F.col(axis), F.col(f"c{axis}") * side, (F.col(f"c{axis}") + F.col(f"d{axis}")) * side
-        far += F.pow(weight * F.greatest(at - own, own + side - 1 - at), F.lit(2))
+        at, other = F.col(axis), (F.col(f"c{axis}") + F.col(f"d{axis}")) * side
         near += F.pow(weight * F.greatest(F.lit(0), other - at, at - other - side + 1), F.lit(2))
     # the slack covers rounding of large squares; a cell too many changes nothing
-    found = found.where((F.col("level") == LAST_LEVEL) | (near <= far * (1 + 1e-9)))
-    return found.select("x", "y", "level", (F.col("cx") + F.col("dx")).alias("cx"), (F.col("cy") + F.col("dy")).alias("cy"))
+    found = found.where((F.col("level") == LAST_LEVEL) | (near <= F.col("radius") * (1 + 1e-9)))
+    return found.select("x", "y", "radius", "level", (F.col("cx") + F.col("dx")).alias("cx"), (F.col("cy") + F.col("dy")).alias("cy"))
 
 
 def neighbourhood_means(sales: DataFrame, neighbours: int = NEIGHBOURS, longitude_percent: int = LONGITUDE_PERCENT) -> DataFrame:
@@ -68,27 +105,28 @@ def neighbourhood_means(sales: DataFrame, neighbours: int = NEIGHBOURS, longitud
     Rows with a NULL or NaN in what makes a house are left out. Equal distances
     go to the smaller id, living area and lot. If there are fewer other houses,
     all count; without any, the means are NULL.
+
+    Joins are merge joins throughout: a table with a row per level is many
+    times larger than its source, by which Spark would choose to broadcast it.
     """
     known = sales.select(*HOUSE).dropna().distinct()
     houses = known.withColumns({"x": steps("long"), "y": steps("lat")})
-    offered = first_of_each_place(houses.select("x", "y", *SIZES), SIZES, neighbours)
+    offered = stored(first_of_each_place(houses.select("x", "y", *SIZES), SIZES, neighbours), "houses-offered")
+    own = stored(own_cells(offered, offered.select("x", "y").distinct(), neighbours), "house-cells")
+    searches = stored(with_radius(own, offered, neighbours, longitude_percent), "house-searches")
 
-    cells = ["level", "cx", "cy"]
-    crowded = in_cells(offered.select("x", "y", "id").distinct()).groupBy(*cells).agg(F.count_distinct("id").alias("ids")).where(F.col("ids") > neighbours)
-    places = houses.select("x", "y").distinct()
-    # the last level always counts, so that every place has one
-    fitting = in_cells(places).join(crowded.withColumn("enough", F.lit(True)), cells, "left").where(F.col("enough") | (F.col("level") == LAST_LEVEL))
-    own = fitting.groupBy("x", "y").agg(F.min(F.struct(*cells)).alias("cell")).select("x", "y", "cell.*")
+    others = in_cells(offered, used_levels(own)).withColumnsRenamed({"x": "other_x", "y": "other_y"})
+    met = with_distance(cells_to_search(searches, longitude_percent).join(others.hint("merge"), CELL), longitude_percent)
+    met = met.where(F.col("radius").isNull() | (F.col("distance") <= F.col("radius"))).select("x", "y", "distance", *SIZES)
+    near = first_of_each_place(met.repartition("x", "y"), ["distance", *SIZES], neighbours)
+    near = near.groupBy("x", "y").agg(F.array_sort(F.collect_list(F.struct("distance", *SIZES))).alias("near"))
 
-    others = in_cells(offered).withColumnsRenamed({"x": "other_x", "y": "other_y"})
-    met = cells_to_search(own, longitude_percent).join(others, cells)
-    east, north = longitude_percent * (F.col("x") - F.col("other_x")), 100 * (F.col("y") - F.col("other_y"))
-    near = first_of_each_place(met.select("x", "y", *SIZES, (east * east + north * north).alias("distance")), ["distance", *SIZES], neighbours)
-
-    # houses of one id at one place have the same neighbours
-    near = near.withColumnRenamed("id", "other")
-    pairs = houses.select("x", "y", "id").distinct().join(near, ["x", "y"]).where("id <> other")
-    rank = F.row_number().over(Window.partitionBy("x", "y", "id").orderBy("distance", "other", "sqft_living", "sqft_lot"))
-    chosen = pairs.withColumn("rank", rank).where(F.col("rank") <= neighbours)
-    means = chosen.groupBy("x", "y", "id").agg(F.avg("sqft_living").alias("sqft_living15"), F.avg("sqft_lot").alias("sqft_lot15"))
-    return houses.join(means, ["x", "y", "id"], "left").select(*HOUSE, "sqft_living15", "sqft_lot15")
+    chosen = F.slice(F.filter("near", lambda other: other["id"] != F.col("id")), 1, neighbours)
+    found = houses.join(near.hint("merge"), ["x", "y"]).select(*HOUSE, chosen.alias("chosen"))
+    return found.select(*HOUSE, mean("sqft_living").alias("sqft_living15"), mean("sqft_lot").alias("sqft_lot15"))
+
+
+def mean(size: str) -> Column:
+    """The mean of one field of the chosen houses; NULL if there are none."""
+    total = F.aggregate(F.col("chosen")[size], F.lit(0).cast("long"), lambda so_far, value: so_far + value)
+    return F.when(F.size("chosen") > 0, total.cast("double") / F.size("chosen"))

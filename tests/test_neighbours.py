@@ -30,3 +30,11 @@ def test_few_houses(spark):
     one = [(1, 47.5, -122.3, 100, 10), (1, 47.6, -122.3, 120, 10)]
     assert {r[5:] for r in map(tuple, neighbourhood_means(spark.createDataFrame(one, SALES)).collect())} == {(None, None)}
     assert neighbourhood_means(spark.createDataFrame([], SALES)).count() == 0
+
+
+def test_tables_with_a_row_per_level_are_never_broadcast(spark, tmp_dir):
+    houses = [(i, 47.5 + i % 40 / 1e4, -122.3 + i // 40 / 1e4, 100 + i, i) for i in range(400)]
+    spark.createDataFrame(houses, SALES).write.parquet(f"{tmp_dir}/houses")
+    means = neighbourhood_means(spark.read.parquet(f"{tmp_dir}/houses"))
+    assert "Broadcast" not in means._jdf.queryExecution().executedPlan().toString()
+    assert means.count() == 400
