@@ -49,7 +49,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the documents and return the places of their pieces in the sequences."""
+    """Apply all stages to the documents and return the training sequences: the token ids of their pieces, in order."""
     tables = WorkTables(spark, "corpus-pipeline")
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     for k, (_, stage) in enumerate(STAGES):

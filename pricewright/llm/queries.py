@@ -55,7 +55,7 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document stands in training sequences of 2048 tokens."""
-    return sequence_packing.pack_documents(_table(spark, tables_dir, "documents"), tokenizer_path())
+    return sequence_packing.pack_documents(_table(spark, tables_dir, "documents"), tokenizer_path()).drop("ids")
 
 
 def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

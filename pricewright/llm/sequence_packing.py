@@ -181,7 +181,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     earlier = Window.partitionBy("length").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = pieces.groupBy("length", "block").agg(F.count("*").alias("n"))
     blocks = blocks.select("length", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    ranked = pieces.join(blocks, ["length", "block"]).withColumn("rank", F.col("before") + F.col("place"))
+    # one row of at most ``capacity`` numbers for each task that wrote pieces: the pieces, with their ids, stay where they are
+    blocks = blocks.groupBy("block").agg(F.map_from_entries(F.collect_list(F.struct("length", "before"))).alias("before"))
+    ranked = pieces.join(F.broadcast(blocks), "block").withColumn("rank", F.col("before")[F.col("length")] + F.col("place"))
     # the plan's size depends on the capacity alone
     here = (F.col("length") == F.col("of_length")) & (F.col("rank") >= F.col("first_rank")) & (F.col("rank") < F.col("first_rank") + F.col("pieces"))
     placed = ranked.join(F.broadcast(places), here)
@@ -190,8 +192,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
-    """Every piece with its checksum and its place; the ids themselves stay in the stored pieces."""
+    """The packed sequences, as rows of their pieces: each with its place, its token ids and their checksum.
+
+    ``ids`` holds little-endian unsigned 32-bit numbers. The pieces of a
+    sequence follow each other in one partition, so their ids, strung together
+    as they are read, are the sequence.
+    """
     tables = WorkTables(docs.sparkSession, "sequence-packing")
-    pieces = tables.write("pieces", tokenized_pieces(docs, tokenizer_path, capacity))
-    checked = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack_pieces(checked, capacity).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    pieces = tables.write("pieces", tokenized_pieces(docs, tokenizer_path, capacity), compression="zstd")
+    packed = pack_pieces(pieces, capacity).repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset", "ids")

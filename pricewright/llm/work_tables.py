@@ -23,9 +23,9 @@ class WorkTables:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def write(self, name: str, df: DataFrame) -> DataFrame:
+    def write(self, name: str, df: DataFrame, compression: str | None = None) -> DataFrame:
         """Compute ``df`` once, store it and return the stored table."""
-        df.write.parquet(self.path(name))
+        df.write.parquet(self.path(name), compression=compression)
         self._written.add(name)
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 

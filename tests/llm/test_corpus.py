@@ -67,6 +67,23 @@ def test_packed_ids_are_those_of_the_tokenizer(documents, odd_texts):
     assert pack_documents(documents([]), path).count() == 0
 
 
+def test_packed_sequences_hold_the_ids_of_all_documents(documents, odd_texts, tmp_dir):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = documents(odd_texts * 3)
+    pack_documents(docs, path).write.parquet(f"{tmp_dir}/packed")
+    sequences, texts = defaultdict(bytes), defaultdict(dict)
+    rows = docs.sparkSession.read.parquet(f"{tmp_dir}/packed").collect()
+    for r in rows:  # as they were written
+        assert r.offset * 4 == len(sequences[r.sequence_id])
+        sequences[r.sequence_id] += r.ids
+    for r in rows:
+        texts[r.doc_id][r.piece] = sequences[r.sequence_id][4 * r.offset : 4 * (r.offset + r.length)]
+    assert max(map(len, sequences.values())) <= 4 * 2048
+    tokenizer = WordTokenizer(path)
+    for doc_id, text in enumerate(odd_texts * 3):
+        assert b"".join(ids for _, ids in sorted(texts[doc_id].items())) == tokenizer.encode(text or "") + as_bytes([0])
+
+
 def test_word_ids_match_the_tokenizer_on_random_texts():
     tokenizer = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     draw = random.Random(5)
