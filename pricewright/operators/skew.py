@@ -13,7 +13,8 @@ third of the data. The operators here split such *hot* keys:
   (key, bucket), and the rows at bucket edges are completed from a small
   per-bucket summary. :func:`with_range_buckets` makes buckets of balanced
   size even when one key or one instant holds most rows.
-* :func:`with_running_max` carries the greatest value so far along such ranges.
+* :func:`with_running_max` carries the greatest value so far along such ranges,
+  and :func:`next_in_ranges` finds the next row.
 """
 
 from __future__ import annotations
@@ -164,13 +165,14 @@ def range_count(*inputs: DataFrame) -> int:
     return max(inputs[0].sparkSession.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_RANGE))
 
 
-def with_running_max(ranged: DataFrame, key: str, order: list[Column], values: list[str], parts: int) -> DataFrame:
+def with_running_max(ranged: DataFrame, key: str, order: list[Column], values: list[str], parts: int, previous: str | None = None) -> DataFrame:
     """Replace each of ``values`` by the greatest it has had so far within its ``key``, in ``order`` (NULL: none yet).
 
     ``ranged`` comes from :func:`with_range_buckets` with the same key, order
     and ``parts``. Each range is windowed on its own. A key that began in an
     earlier range takes over the greatest values from there; there is one such
-    key per range, so what is carried over range edges stays tiny.
+    key per range, so what is carried over range edges stays tiny. With
+    ``previous``, columns of that prefix add what each row's predecessor has.
     """
     greatest = [F.max(F.when(F.col(v).isNotNull(), F.struct(F.col(key).alias("of"), F.col(v).alias("value")))).alias(v) for v in values]
     by_range = ranged.groupBy("_rb").agg(*greatest)
@@ -180,15 +182,35 @@ def with_running_max(ranged: DataFrame, key: str, order: list[Column], values: l
     carried = ranges.join(by_range, F.col("_range") == F.col("_rb"), "left").select(
         "_range", *[F.max(v).over(earlier).alias(f"_carried_{i}") for i, v in enumerate(values)]
     )
-    so_far = Window.partitionBy(key, "_rb").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    within = ranged.withColumns({v: F.max(v).over(so_far) for v in values})
+    ordered = Window.partitionBy(key, "_rb").orderBy(*order)
+    ends = {"": 0} if previous is None else {"": 0, previous: -1}
+    within = ranged.withColumns({p + v: F.max(v).over(ordered.rowsBetween(Window.unboundedPreceding, end)) for p, end in ends.items() for v in values})
     joined = within.join(F.broadcast(carried), F.col("_rb") == F.col("_range"), "left")  # one row per range
 
     def total(i: int, v: str) -> Column:
         before = F.col(f"_carried_{i}")
         return F.greatest(v, F.when(before["of"].eqNullSafe(F.col(key)), before["value"]))
 
-    return joined.withColumns({v: total(i, v) for i, v in enumerate(values)}).select(*ranged.columns)
+    added = [previous + v for v in values] if previous else []
+    return joined.withColumns({p + v: total(i, p + v) for p in ends for i, v in enumerate(values)}).select(*ranged.columns, *added)
+
+
+def next_in_ranges(ranged: DataFrame, key: str, order: str, parts: int) -> DataFrame:
+    """Add ``_next``: the value of ``order`` in the next row of the same ``key`` (NULL: none).
+
+    ``ranged`` holds rows of the ranges of :func:`with_range_buckets`, by the
+    same key and order. The result is stored.
+    """
+    within = F.lead(order).over(Window.partitionBy(key, "_rb").orderBy(order))
+    rows = stored(ranged.withColumn("_next", within), "next-rows")
+    firsts = rows.groupBy("_rb").agg(F.min(F.struct(F.col(key).alias("of"), F.col(order).alias("value"))).alias("_first"))
+    ranges = ranged.sparkSession.range(parts).select(F.col("id").cast("int").alias("_range"))
+    # keys ascend from range to range: the smallest pair after a range belongs to its last key or to a later one
+    later = Window.orderBy("_range").rowsBetween(1, Window.unboundedFollowing)
+    following = ranges.join(firsts, F.col("_range") == F.col("_rb"), "left").select("_range", F.min("_first").over(later).alias("_after"))
+    joined = rows.join(F.broadcast(following), F.col("_rb") == F.col("_range"), "left")  # one row per range
+    after = F.when(F.col("_after.of").eqNullSafe(F.col(key)), F.col("_after.value"))
+    return joined.withColumn("_next", F.coalesce("_next", after)).select(*rows.columns)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.operators.price_history import distinct_records, record_order
-from pricewright.operators.skew import ordered_neighbours, range_count, with_range_buckets, with_running_max
-from pricewright.session import stored
+from pricewright.operators.price_history import record_order
+from pricewright.operators.skew import next_in_ranges, range_count, with_range_buckets, with_running_max
 
 
 def stale_price_periods(prices: DataFrame) -> DataFrame:
@@ -17,26 +16,24 @@ def stale_price_periods(prices: DataFrame) -> DataFrame:
     of the last one among those that have also landed. A record changes the
     due price when it takes effect and the shown price once it has landed too,
     so both are running maxima over a product's records, put in order in
-    ranges of balanced size.
+    ranges of balanced size. Copies of a record change no maximum.
     """
     record = record_order()
-    records = distinct_records(prices)
-    due = records.select("product_id", F.col("updated_time").alias("from_time"), record.alias("due"))
-    shown = records.select("product_id", F.greatest("updated_time", "landed_at").alias("from_time"), record.alias("shown"))
+    due = prices.select("product_id", F.col("updated_time").alias("from_time"), record.alias("due"))
+    shown = prices.select("product_id", F.greatest("updated_time", "landed_at").alias("from_time"), record.alias("shown"))
     events = due.unionByName(shown, allowMissingColumns=True).groupBy("product_id", "from_time")
     events = events.agg(F.max("due").alias("due"), F.max("shown").alias("shown"))
+    # of records that took effect together, the one shown later also landed later: the rest of the record order is settled here
+    brief = {c: F.when(F.col(c).isNotNull(), F.struct(F.col(c)["updated_time"], "from_time", F.col(c)["price"].alias("price"))) for c in ("due", "shown")}
 
     order, parts = [F.col("from_time")], range_count(prices)
-    ranged = with_range_buckets(events, "product_id", order, parts)
-    states = with_running_max(ranged, "product_id", order, ["due", "shown"], parts).select(
-        "product_id", "from_time", "_rb", F.col("due.price").alias("due_price"), F.col("shown.price").alias("shown_price")
-    )
-    both = ["due_price", "shown_price"]
-    states = ordered_neighbours(stored(states, "price-states"), "product_id", order, F.col("_rb"), ["from_time", *both])
-    same = F.col("_prev.from_time").isNotNull()
-    for c in both:
-        same = same & F.col(c).eqNullSafe(F.col(f"_prev.{c}"))
-    turns = stored(states.where(~same).select("product_id", "from_time", "_rb", *both), "price-turns")
-    periods = ordered_neighbours(turns, "product_id", order, F.col("_rb"), ["from_time"])
+    ranged = with_range_buckets(events.withColumns(brief), "product_id", order, parts)
+    states = with_running_max(ranged, "product_id", order, ["due", "shown"], parts, previous="last_")
+    # a product's first row has neither price before it
+    same = F.col("last_due").isNotNull() | F.col("last_shown").isNotNull()
+    for c in ("due", "shown"):
+        same = same & F.col(f"{c}.price").eqNullSafe(F.col(f"last_{c}.price"))
+    both = [F.col(f"{c}.price").alias(f"{c}_price") for c in ("due", "shown")]
+    periods = next_in_ranges(states.where(~same).select("product_id", "from_time", "_rb", *both), "product_id", "from_time", parts)
     stale = periods.where(~F.col("due_price").eqNullSafe(F.col("shown_price")))
-    return stale.select("product_id", "from_time", F.col("_next.from_time").alias("to_time"), *both)
+    return stale.select("product_id", "from_time", F.col("_next").alias("to_time"), "due_price", "shown_price")

@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import os
+import random
 from collections import Counter
 from decimal import Decimal
 
@@ -70,6 +71,26 @@ def test_periods_of_outdated_prices(spark):
     assert stale_price_periods(spark.createDataFrame([], PRICE)).count() == 0
 
 
+def test_outdated_prices_of_a_frequent_product(spark):
+    draws = random.Random(3)  # records made up for the test
+    hours = lambda most: draws.randrange(most) * HOUR
+    records = [price(draws.choice([1, 1, 1, 2]), draws.choice([None, "1.00", "2.00"]), at := T + hours(300), landed=at + hours(9), tag=draws.choice("ab")) for _ in range(400)]
+    expected = []
+    for pid in (1, 2):
+        own = sorted((r for r in records if r[0] == pid), key=lambda r: (r[2], r[5], r[4], r[1] is not None, r[1] or 0))
+        states = []
+        for t in sorted({t for r in own for t in (r[2], r[5])}):
+            due, shown = ([r[1] for r in own if r[k] <= t] for k in (2, 5))
+            state = (due[-1], shown[-1] if shown else None)
+            if not states or states[-1][1:] != state:
+                states.append((t, *state))
+        expected += [(pid, a[0], b[0], *a[1:]) for a, b in zip(states, states[1:]) if a[1] != a[2]]
+    periods = stale_price_periods(spark.createDataFrame(records + records[:50], PRICE))
+    assert sorted(map(tuple, periods.collect()), key=lambda r: r[:2]) == expected
+    # put in ranges once, the records of a product are not shuffled again for their neighbours
+    assert "hashpartitioning(product_id" not in periods._jdf.queryExecution().executedPlan().toString()
+
+
 def test_index_equals_least_squares_over_all_pairs(spark, data_dir):
     sales = features.prepared_sales(read_table(spark, os.path.join(data_dir, "sf0.01"), "house_sales"))
     days = {}
