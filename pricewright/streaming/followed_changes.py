@@ -1,8 +1,9 @@
 """Watches two feeds together: catalogue changes that no new price followed.
 
-Changes wait in the state of an outer join for a price of their product. The
-watermark is that of the feed which is further behind, so a change is only
-reported once no price can follow it any more.
+Changes wait for a price of their product in the state of a join, and for
+their report in that of an aggregation. The watermark is that of the feed which
+is further behind, so a change is only reported once no price can follow it any
+more.
 """
 
 from __future__ import annotations
@@ -27,8 +28,11 @@ def unfollowed_changes(changes: DataFrame, prices: DataFrame, follow_days: int =
     feeds are ``late_days`` past the end of the wait, to the millisecond.
 
     The join goes by product and period, so that a product with very many
-    records is spread over tasks. A change belongs to one period; a price is
-    offered to its own and to the one before, which is as far as it reaches.
+    records is spread over tasks. A price is kept once, in its own period; a
+    change looks in its own and in the next, which is as far as it waits. The
+    join is a semi join: a change comes out of it at its first price only,
+    however many follow. What is then known of a change, itself and that it was
+    followed, is put together by the aggregation.
     """
 
     def period(time: str) -> Column:
@@ -36,12 +40,15 @@ def unfollowed_changes(changes: DataFrame, prices: DataFrame, follow_days: int =
 
     lateness = f"{late_days} days"
     changed = changes.where(normalized_op().isin("insert", "update")).select("change_id", "product_id", "changed_at")
-    changed = changed.withWatermark("changed_at", lateness).dropDuplicates(["change_id", "changed_at"]).withColumn("period", period("changed_at"))
+    changed = changed.withWatermark("changed_at", lateness).dropDuplicates(["change_id", "changed_at"])
     priced = prices.where(F.col("landed_at") <= F.col("updated_time") + F.expr(f"interval {late_days * 24} hours"))
     priced = priced.select(F.col("product_id").alias("priced_id"), "updated_time").withWatermark("updated_time", lateness)
-    priced = priced.withColumn("reached", F.explode(F.array(period("updated_time") - 1, period("updated_time"))))
-    follows = F.expr(f"priced_id = product_id and reached = period and updated_time >= changed_at and updated_time <= changed_at + interval {follow_days * 24} hours")
-    return changed.join(priced, follows, "left_outer").where("priced_id is null").select("change_id", "product_id", "changed_at")
+    priced = priced.withColumn("priced_period", period("updated_time"))
+    waiting = changed.withColumn("period", F.explode(F.array(period("changed_at"), period("changed_at") + 1)))
+    follows = F.expr(f"priced_id = product_id and priced_period = period and updated_time >= changed_at and updated_time <= changed_at + interval {follow_days * 24} hours")
+    followed = waiting.join(priced, follows, "left_semi").drop("period").withColumn("followed", F.lit(True))
+    known = changed.withColumn("followed", F.lit(False)).unionByName(followed)
+    return known.groupBy(*changed.columns).agg(F.max("followed").alias("followed")).where("not followed").drop("followed")
 
 
 def start_unfollowed_changes(changes: DataFrame, prices: DataFrame, output: str, checkpoint: str, once: bool = True) -> StreamingQuery:
