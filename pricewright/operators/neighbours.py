neighbourhood_features: send houses only to the cell sizes that pay for it

Symptom: Over 0.02 GB of sales (576,000 houses) the job shuffles 729 MB.
Evidence: Each house was sent once to the cells of every size that any place uses, 13 sizes, though 4 of them served only 900 of 341,000 places. Counting went through all 23 sizes, though from some size on one cell holds every place. The distinct houses were worked out twice, with a shuffle each time.
Fix: The search leaves out a cell size while looking through more smaller cells takes fewer rows than sending every house there. Sizes that hold all places count once. The distinct houses are stored and read again.
Effect: at 1 GB of input CPU 1212 -> 1024 s, shuffle 5.39 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.46 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 1614 -> 1614 MB; at 6 GB of input CPU 2624 -> 2018 s, shuffle 17.69 -> 13.18 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 2.26 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 2551 -> 2551 MB; with hot keys, at 1 GB of input CPU 1128 -> 960 s, shuffle 5.39 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.46 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 1614 -> 1614 MB.

@@ -6,12 +6,14 @@ smallest cell that holds enough houses: their distances say how far the search
 must go, and only houses within that radius are passed on. Dense and empty
 areas thus both compare a house with some dozens of others, however many
 houses there are.
+
+To be found in cells of one size, every house must be sent there once. So the
+search uses only sizes that many places need; the few other places look through
+more cells of a smaller size.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,10 +33,9 @@ def steps(degrees: str) -> Column:
     return F.round(F.round(degrees, 4) * 10_000).cast("long")
 
 
-def in_cells(places: DataFrame, levels: list[int] | None = None) -> DataFrame:
-    """Each row once per level (by default all levels), with its cell there."""
+def in_cells(places: DataFrame, levels: list[int]) -> DataFrame:
+    """Each row once per level, with its cell there."""
     cell = "if(level = {last}, 0L, shiftright({axis}, level))"
-    levels = range(LAST_LEVEL + 1) if levels is None else levels
     leveled = places.withColumn("level", F.explode(F.array(*map(F.lit, levels)).cast("array<int>")))
     return leveled.withColumns({f"c{axis}": F.expr(cell.format(last=LAST_LEVEL, axis=axis)) for axis in "xy"})
 
@@ -50,15 +51,24 @@ def first_of_each_place(houses: DataFrame, order: list[str], count: int) -> Data
     return houses.withColumn("place", own).where(F.col("place") <= count).withColumn("place", all_).where(F.col("place") <= 2 * count).drop("place")
 
 
+def distinct_levels(places: DataFrame) -> list[int]:
+    """The levels that cut the map differently: from where one cell holds all places on, only the last counts."""
+    found = places.agg(*[f(axis).alias(f"{f.__name__}_{axis}") for axis in "xy" for f in (F.min, F.max)]).first()
+    if found["min_x"] is None:
+        return [LAST_LEVEL]
+    return [level for level in range(LAST_LEVEL) if any(found[f"min_{axis}"] >> level != found[f"max_{axis}"] >> level for axis in "xy")] + [LAST_LEVEL]
+
+
 def own_cells(offered: DataFrame, places: DataFrame, neighbours: int) -> DataFrame:
     """(x, y, level, cx, cy): the smallest cell around each place that surely holds more than ``neighbours`` ids.
 
     Each id counts at one of its places only, so that counts just add up.
     """
     once = offered.groupBy("id").agg(F.min(F.struct("x", "y")).alias("at")).groupBy("at.x", "at.y").agg(F.count("*").alias("ids"))
-    crowded = in_cells(once).groupBy(*CELL).agg(F.sum("ids").alias("ids")).where(F.col("ids") > neighbours)
+    levels = distinct_levels(places)
+    crowded = in_cells(once, levels).groupBy(*CELL).agg(F.sum("ids").alias("ids")).where(F.col("ids") > neighbours)
     # the last level always counts, so that every place has one
-    fitting = in_cells(places).join(crowded.hint("merge"), CELL, "left").where(F.col("ids").isNotNull() | (F.col("level") == LAST_LEVEL))
+    fitting = in_cells(places, levels).join(crowded.hint("merge"), CELL, "left").where(F.col("ids").isNotNull() | (F.col("level") == LAST_LEVEL))
     return fitting.groupBy("x", "y").agg(F.min(F.struct(*CELL)).alias("cell")).select("x", "y", "cell.*")
 
 
@@ -68,9 +78,9 @@ def with_distance(met: DataFrame, longitude_percent: int) -> DataFrame:
     return met.withColumn("distance", east * east + north * north)
 
 
-def with_radius(own: DataFrame, offered: DataFrame, neighbours: int, longitude_percent: int) -> DataFrame:
+def with_radius(own: DataFrame, offered: DataFrame, levels: list[int], neighbours: int, longitude_percent: int) -> DataFrame:
     """Add the squared distance within which a place's own cell has enough houses of other ids; NULL if it has too few."""
-    others = in_cells(offered.select("x", "y", "id").distinct(), used_levels(own)).withColumnsRenamed({"x": "other_x", "y": "other_y"})
+    others = in_cells(offered.select("x", "y", "id").distinct(), levels).withColumnsRenamed({"x": "other_x", "y": "other_y"})
     met = with_distance(own.join(others.hint("merge"), CELL), longitude_percent)
     # all by cell first: the pairs stay in the task that made them
     nearest = met.groupBy(*CELL, "x", "y", "id").agg(F.min("distance").alias("distance"))
@@ -80,23 +90,39 @@ def with_radius(own: DataFrame, offered: DataFrame, neighbours: int, longitude_p
     return nearest.groupBy(*CELL, "x", "y").agg(enough.alias("radius"))
 
 
-def used_levels(own: DataFrame) -> list[int]:
-    return sorted(row["level"] for row in own.select("level").distinct().collect())
+def places_by_level(own: DataFrame) -> dict[int, int]:
+    return {row["level"]: row["count"] for row in own.groupBy("level").count().collect()}
+
 
+def levels_to_search(places: dict[int, int], houses: int) -> dict[int, int]:
+    """For the places of each level, the level of the cells that they look through.
 
-def cells_to_search(places: DataFrame, longitude_percent: int) -> DataFrame:
-    """(x, y, radius, level, cx, cy): the cells, as large as the place's own, that reach into its radius."""
+    A place looks through about four cells, and through four times as many one
+    level below. A level is left out while that is less than every house once.
+    """
+    found, waiting, cells = {}, [], 0
+    for level in sorted(range(LAST_LEVEL), reverse=True):
+        cells = 4 * (cells + places.get(level, 0))
+        waiting += [level] if level in places else []
+        if 4 * cells > houses or level == 0:
+            found |= dict.fromkeys(waiting, level)
+            waiting, cells = [], 0
+    return found | ({LAST_LEVEL: LAST_LEVEL} if LAST_LEVEL in places else {})
+
+
+def cells_to_search(places: DataFrame, levels: dict[int, int], longitude_percent: int) -> DataFrame:
+    """(x, y, radius, level, cx, cy): the cells, of the level for the place's own, that reach into its radius."""
     scale = {"x": longitude_percent, "y": 100}
-    reach = math.ceil(math.hypot(*scale.values()) / min(scale.values()))
-    around = F.when(F.col("level") == LAST_LEVEL, F.array(F.lit(0))).otherwise(F.sequence(F.lit(-reach), F.lit(reach)))
-    side, near = F.expr("shiftleft(1L, level)"), F.lit(0)
-    found = places.withColumn("dx", F.explode(around)).withColumn("dy", F.explode(around))
+    level = F.coalesce(*[F.when(F.col("level") == own, F.lit(used)) for own, used in levels.items()], F.lit(LAST_LEVEL))
+    found, side, near = places.select("x", "y", "radius", level.alias("level")), F.expr("shiftleft(1L, level)"), F.lit(0)
     for axis, weight in scale.items():
-        at, other = F.col(axis), (F.col(f"c{axis}") + F.col(f"d{axis}")) * side
+        # a step more covers rounding, here and below; a cell too many changes nothing
+        reach = F.ceil(F.sqrt("radius") / weight) + 1
+        first, last = (F.floor((F.col(axis) + sign * reach) / side) for sign in (-1, 1))
+        found = found.withColumn(f"c{axis}", F.explode(F.when(F.col("level") == LAST_LEVEL, F.array(F.lit(0).cast("long"))).otherwise(F.sequence(first, last))))
+        at, other = F.col(axis), F.col(f"c{axis}") * side
         near += F.pow(weight * F.greatest(F.lit(0), other - at, at - other - side + 1), F.lit(2))
-    # the slack covers rounding of large squares; a cell too many changes nothing
-    found = found.where((F.col("level") == LAST_LEVEL) | (near <= F.col("radius") * (1 + 1e-9)))
-    return found.select("x", "y", "radius", "level", (F.col("cx") + F.col("dx")).alias("cx"), (F.col("cy") + F.col("dy")).alias("cy"))
+    return found.where((F.col("level") == LAST_LEVEL) | (near <= F.col("radius") * (1 + 1e-9))).select("x", "y", "radius", *CELL)
 
 
 def neighbourhood_means(sales: DataFrame, neighbours: int = NEIGHBOURS, longitude_percent: int = LONGITUDE_PERCENT) -> DataFrame:
@@ -110,13 +136,15 @@ def neighbourhood_means(sales: DataFrame, neighbours: int = NEIGHBOURS, longitud
     times larger than its source, by which Spark would choose to broadcast it.
     """
     known = sales.select(*HOUSE).dropna().distinct()
-    houses = known.withColumns({"x": steps("long"), "y": steps("lat")})
+    houses = stored(known.withColumns({"x": steps("long"), "y": steps("lat")}), "houses")
     offered = stored(first_of_each_place(houses.select("x", "y", *SIZES), SIZES, neighbours), "houses-offered")
     own = stored(own_cells(offered, offered.select("x", "y").distinct(), neighbours), "house-cells")
-    searches = stored(with_radius(own, offered, neighbours, longitude_percent), "house-searches")
+    places = places_by_level(own)
+    levels = levels_to_search(places, offered.count())
+    searches = stored(with_radius(own, offered, sorted(places), neighbours, longitude_percent), "house-searches")
 
-    others = in_cells(offered, used_levels(own)).withColumnsRenamed({"x": "other_x", "y": "other_y"})
-    met = with_distance(cells_to_search(searches, longitude_percent).join(others.hint("merge"), CELL), longitude_percent)
+    others = in_cells(offered, sorted(set(levels.values()))).withColumnsRenamed({"x": "other_x", "y": "other_y"})
+    met = with_distance(cells_to_search(searches, levels, longitude_percent).join(others.hint("merge"), CELL), longitude_percent)
     met = met.where(F.col("radius").isNull() | (F.col("distance") <= F.col("radius"))).select("x", "y", "distance", *SIZES)
     near = first_of_each_place(met.repartition("x", "y"), ["distance", *SIZES], neighbours)
     near = near.groupBy("x", "y").agg(F.array_sort(F.collect_list(F.struct("distance", *SIZES))).alias("near"))

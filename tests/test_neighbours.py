@@ -2,7 +2,7 @@
 
 import random
 
-from pricewright.operators.neighbours import neighbourhood_means
+from pricewright.operators.neighbours import LAST_LEVEL, distinct_levels, levels_to_search, neighbourhood_means
 
 SALES = "id long, lat double, long double, sqft_living int, sqft_lot int"
 
@@ -38,3 +38,24 @@ def test_tables_with_a_row_per_level_are_never_broadcast(spark, tmp_dir):
     means = neighbourhood_means(spark.read.parquet(f"{tmp_dir}/houses"))
     assert "Broadcast" not in means._jdf.queryExecution().executedPlan().toString()
     assert means.count() == 400
+
+
+def test_lone_places_look_through_smaller_cells():
+    """Levels that few places need cost more than they save: every house would be sent there."""
+    assert levels_to_search({4: 10_000, 5: 8_000, 9: 3, LAST_LEVEL: 1}, 30_000) == {4: 4, 5: 5, 9: 5, LAST_LEVEL: LAST_LEVEL}
+    assert levels_to_search({}, 0) == {}
+
+
+def test_levels_that_hold_all_places_count_once(spark):
+    places = spark.createDataFrame([(-1000, 8), (-990, 8), (-994, 9)], "x long, y long")
+    assert distinct_levels(places) == [0, 1, 2, 3, 4, 5, LAST_LEVEL]
+    assert distinct_levels(places.where("x > 0")) == [LAST_LEVEL]
+
+
+def test_lone_houses_beside_a_dense_town(spark):
+    """Enough houses, made up for the test, that the lone ones search in the small cells of the town."""
+    draws = random.Random(7)
+    town = [(i, round(47.5 + draws.gauss(0, 0.01), 4), round(-122.3 + draws.gauss(0, 0.01), 4), draws.randint(50, 400), i) for i in range(1200)]
+    lone = [(5000 + i, round(47.6 + i / 50, 4), -122.1, 80 + i, i) for i in range(8)]
+    houses = sorted(town + lone)
+    assert sorted(map(tuple, neighbourhood_means(spark.createDataFrame(houses, SALES)).collect())) == list(brute_means(houses, 15))
